@@ -1,0 +1,99 @@
+"""Growing regression trees on the rows of one shard, inside a task."""
+
+import numpy as np
+
+# Values closer than this count as equal, so rounding noise in a feature never becomes a split.
+_TOLERANCE = 1e-6
+_CHUNK_ROWS = 1024
+
+
+class BinnedShard:
+    """Training rows whose features are reduced to quantile bins once, for all of the shard's trees."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, max_bins: int):
+        thresholds = [_thresholds(column, max_bins) for column in features.T]
+        self._varying = [position for position, cuts in enumerate(thresholds) if cuts.size] or [0]
+        self._thresholds = [thresholds[position] for position in self._varying]
+        self._labels = labels.astype(np.float64)
+        self._shape = (max_bins, len(self._varying))
+
+        # A cell is the place of one bin of one feature in a flattened histogram.
+        self._cells = np.empty((len(labels), len(self._varying)), dtype=np.int32)
+        for column, position in enumerate(self._varying):
+            bins = thresholds[position].searchsorted(features[:, position])
+            self._cells[:, column] = bins * len(self._varying) + column
+
+    def grow_tree(self, draws: np.ndarray, max_depth: int, min_leaf_rows: int) -> dict[str, list]:
+        """The node lists of a least-squares tree in which every row counts `draws` times."""
+        nodes: list[dict] = []
+
+        def grow(rows: np.ndarray, histogram: np.ndarray | None, depth: int) -> int:
+            weights, labels = draws[rows], self._labels[rows]
+            weight = weights.sum()
+            mean = weights @ labels / weight
+            node = {
+                "split_feature": -1,
+                "split_threshold": 0.0,
+                "left_child": -1,
+                "right_child": -1,
+                "node_value": mean,
+                "node_weight": int(weight),
+                "node_impurity": weights @ (labels - mean) ** 2 / weight,
+            }
+            number = len(nodes)
+            nodes.append(node)
+            if depth == max_depth or weight < 2 * min_leaf_rows or not node["node_impurity"]:
+                return number
+            cell = _best_cell(histogram, weight, mean, min_leaf_rows)
+            if cell is None:
+                return number
+
+            last_bin, column = divmod(cell, len(self._varying))
+            goes_left = self._cells[rows, column] <= cell
+            sides = [rows[goes_left], rows[~goes_left]]
+            histograms = [None, None]
+            if depth + 1 < max_depth:
+                smaller = int(len(sides[1]) < len(sides[0]))
+                histograms[smaller] = self._histogram(sides[smaller], draws)
+                histograms[1 - smaller] = histogram - histograms[smaller]
+            node["split_feature"] = self._varying[column]
+            node["split_threshold"] = self._thresholds[column][last_bin]
+            node["left_child"] = grow(sides[0], histograms[0], depth + 1)
+            node["right_child"] = grow(sides[1], histograms[1], depth + 1)
+            return number
+
+        drawn = np.flatnonzero(draws)
+        grow(drawn, self._histogram(drawn, draws), 0)
+        return {field: [node[field] for node in nodes] for field in nodes[0]}
+
+    def _histogram(self, rows: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Weight (index 0) and label sum (index 1) of the rows at or below every cell."""
+        bins, width = self._shape
+        totals = np.zeros((2, bins * width))
+        for start in range(0, len(rows), _CHUNK_ROWS):
+            part = rows[start : start + _CHUNK_ROWS]
+            cells = self._cells.take(part, axis=0).astype(np.intp).ravel()
+            weights = draws[part]
+            totals[0] += np.bincount(cells, weights.repeat(width), bins * width)
+            totals[1] += np.bincount(cells, (weights * self._labels[part]).repeat(width), bins * width)
+        return totals.reshape(2, bins, width).cumsum(axis=1).reshape(2, -1)
+
+
+def _thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Under `max_bins` midpoints between neighbouring values, near evenly spaced quantiles."""
+    ordered = np.sort(values).astype(np.float64)
+    steps = np.flatnonzero(np.diff(ordered) > _TOLERANCE)
+    if len(steps) >= max_bins:
+        quantiles = np.arange(1, max_bins) * len(ordered) // max_bins
+        steps = np.unique(steps.take(steps.searchsorted(quantiles), mode="clip"))
+    return (ordered[steps] + ordered[steps + 1]) / 2
+
+
+def _best_cell(histogram: np.ndarray, weight: float, mean: float, min_leaf_rows: int) -> int | None:
+    """The cell after which a cut removes the most squared error, if any cut removes some."""
+    left_weight, left_sum = histogram
+    balance = left_weight * (weight - left_weight)
+    allowed = balance >= min_leaf_rows * (weight - min_leaf_rows)
+    gain = allowed * (left_sum - left_weight * mean) ** 2 / np.maximum(balance, 1)
+    best = int(gain.argmax())
+    return best if gain[best] > 0 else None
