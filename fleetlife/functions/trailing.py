@@ -14,15 +14,14 @@ def earlier(column: str, rows_back: int) -> str:
 
 def rolling_mean(column: str, window: int) -> str:
     """Mean of the last `window` rows, this one included."""
-    return f"({column} + ({' + '.join(_offsets(column, window))}) / {window})"
+    return f"({column} + ({' + '.join(_offsets(column, window))}) / {window}D)"
 
 
 def rolling_std(column: str, window: int) -> str:
     """Sample standard deviation of the last `window` rows, this one included."""
     offsets = _offsets(column, window)
-    total = f"({' + '.join(offsets)})"
-    squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
-    return f"sqrt(({squares} - {total} * {total} / {window}) / {window - 1})"
+    squares = " + ".join(f"pow({offset}, 2D)" for offset in offsets)
+    return f"sqrt(({squares} - pow({' + '.join(offsets)}, 2D) / {window}D) / {window - 1}D)"
 
 
 def delta(column: str) -> str:
@@ -32,7 +31,7 @@ def delta(column: str) -> str:
 
 def slope(column: str, window: int) -> str:
     """Change of the trailing `window`-row mean. All but its two end terms cancel."""
-    change = f"({column} - {earlier(column, window)}) / {window}"
+    change = f"({column} - {earlier(column, window)}) / {window}D"
     gaps = [f"{earlier(column, back)} IS NULL" for back in range(1, window)]
     return f"if({' OR '.join(gaps)}, NULL, {change})" if gaps else change
 

@@ -57,6 +57,8 @@ def _with_label(signatures: DataFrame, clusters: int, seed: int) -> DataFrame:
     points = signatures.withColumn("point", array_to_vector(F.col("features")))
     k_means = KMeans(
         k=clusters,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
         featuresCol="point",
         predictionCol="label",
         initSteps=3,

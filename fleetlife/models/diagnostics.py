@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.arrow import to_matrix
-from fleetlife.models.forest import Forest, Nodes, chunks
+from fleetlife.models.forest import Forest, Nodes, chunks, lookup
 from fleetlife.models.rul_model import RulModel
-from fleetlife.operators.cycles import channel_name
+from fleetlife.operators.cycles import channel_name, distinct_cycles
+from fleetlife.operators.labels import with_true_rul
 from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key
 from fleetlife.session import shuffle_width
-from fleetlife.sources.scratch import materialize
 
 # Cycles swap features within random groups of about this size.
 _SWAP_GROUP_ROWS = 2000
@@ -62,8 +63,9 @@ def channel_contributions(vectors: DataFrame, model: RulModel) -> DataFrame:
     )
 
 
-def forest_size_curve(labelled_vectors: DataFrame, forest: Forest) -> DataFrame:
-    """Error against `true_rul` when only the first 1, 2, ... trees vote."""
+def forest_size_curve(model: RulModel, log: DataFrame, truth: DataFrame) -> DataFrame:
+    """Error on the labelled cycles when only the first 1, 2, ... trees vote."""
+    forest = model.forest
     load_nodes, sizes = forest.node_loader(), np.arange(1, forest.size + 1, dtype=np.int32)
 
     def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,11 +81,10 @@ def forest_size_curve(labelled_vectors: DataFrame, forest: Forest) -> DataFrame:
         columns = [sizes, np.full(len(sizes), count), absolute, squared]
         yield pa.record_batch(columns, ["n_trees", "n", "absolute", "squared"])
 
-    every_size = labelled_vectors.sparkSession.range(1, forest.size + 1, 1, 1).selectExpr(
-        "int(id) AS n_trees", "0L AS n"
-    )
+    every_size = log.sparkSession.range(1, forest.size + 1, 1, 1).selectExpr("int(id) AS n_trees", "0L AS n")
     return (
-        labelled_vectors.select("features", "true_rul")
+        _labelled_vectors(model, log, truth)
+        .select("features", "true_rul")
         .mapInArrow(sum_errors, "n_trees int, n bigint, absolute double, squared double")
         .unionByName(every_size, allowMissingColumns=True)
         .groupBy("n_trees")
@@ -95,8 +96,8 @@ def forest_size_curve(labelled_vectors: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def permutation_importance(labelled_vectors: DataFrame, model: RulModel, seed: int = SEED) -> DataFrame:
-    """Per channel, how much the error against `true_rul` grows when its features are shuffled.
+def permutation_importance(model: RulModel, log: DataFrame, truth: DataFrame, seed: int = SEED) -> DataFrame:
+    """Per channel, how much the error on labelled cycles grows when its features are shuffled.
 
     Cycles are dealt at random into small groups, in random order, and each takes all features of
     the channel from the cycle before it. So its donor is uniform over the whole fleet, and one
@@ -120,11 +121,12 @@ def permutation_importance(labelled_vectors: DataFrame, model: RulModel, seed: i
         # Decimals add up the same in any order, so reruns agree to the last digit.
         return f"double(sum(CAST({column} AS decimal(38, 12)))) / sum(n)"
 
-    lot = F.xxhash64(F.lit(seed), *cycle_key(labelled_vectors)).alias("lot")
-    cycles = materialize(labelled_vectors.select(lot, "features", "true_rul"))
+    groups = distinct_cycles(log).count() // _SWAP_GROUP_ROWS + 1
     return (
-        cycles.withColumn("swap_group", F.pmod("lot", cycles.count() // _SWAP_GROUP_ROWS + 1))
-        .repartition(shuffle_width(cycles.sparkSession), "swap_group")
+        _labelled_vectors(model, log, truth)
+        .select(F.xxhash64(F.lit(seed), *cycle_key(log)).alias("lot"), "features", "true_rul")
+        .withColumn("swap_group", F.pmod("lot", groups).cast("int"))
+        .repartitionById(shuffle_width(log.sparkSession), "swap_group")
         .groupBy("swap_group")
         .applyInArrow(measure, "n bigint, base double, increases array<double>")
         .selectExpr("n", "base", "posexplode(increases) AS (position, increase)")
@@ -137,25 +139,31 @@ def permutation_importance(labelled_vectors: DataFrame, model: RulModel, seed: i
     )
 
 
+def _labelled_vectors(model: RulModel, log: DataFrame, truth: DataFrame) -> DataFrame:
+    return with_true_rul(model.vectors(log), log, truth).where("true_rul IS NOT NULL")
+
+
 def _swap_channels(
     nodes: Nodes, channel_of: np.ndarray, features: np.ndarray, donors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows' predictions, and per channel (axis 0) their change when it comes from the donor.
 
-    A row walks a tree again only if its path there would take a different turn.
+    A row walks a tree again only for the channels in which its donor would take another turn.
     """
-    paths = np.stack(nodes.paths(features))
-    votes, visited = nodes.value[paths[-1]], paths[:-1]
-    tested = nodes.feature[visited]
-    donor_turns = donors[np.arange(len(features))[:, None], tested] > nodes.threshold[visited]
-    diverges = nodes.children[2 * visited + donor_turns] != paths[1:]
-    affected = np.bitwise_or.reduce(diverges << channel_of[tested], axis=0)
-
-    shifts = np.zeros((len(CHANNELS), len(features)))
-    for channel in range(len(CHANNELS)):
-        rows, trees = np.nonzero(affected & (1 << channel))
-        if rows.size:
-            swapped = np.where(channel_of == channel, donors, features)
-            changes = nodes.value[nodes.descend(swapped, rows, nodes.roots[trees])[-1]] - votes[rows, trees]
-            shifts[channel] = np.bincount(rows, changes, len(features)) / len(nodes.roots)
-    return votes.mean(axis=1), shifts
+    count, trees = len(features), len(nodes.roots)
+    rows = np.arange(count).repeat(trees)
+    levels = [level.ravel() for level in nodes.paths(features)]
+    votes = lookup(nodes.value, levels[-1])
+
+    is_affected = np.zeros((len(CHANNELS), len(rows)), dtype=bool)
+    for at, taken in pairwise(levels):
+        walks = np.flatnonzero(nodes.step(donors.ravel(), rows * donors.shape[1], at) != taken)
+        is_affected[channel_of[nodes.feature[at[walks]]], walks] = True
+    channels, walks = np.divmod(np.flatnonzero(is_affected), len(rows))
+
+    from_donor = channel_of == np.arange(len(CHANNELS))[:, None, None]
+    variants = np.where(from_donor, donors, features).reshape(-1, features.shape[1])
+    variant_rows = channels * count + rows[walks]
+    changes = lookup(nodes.value, nodes.descend(variants, variant_rows, levels[0][walks])[-1]) - votes[walks]
+    shifts = np.bincount(variant_rows, changes, len(variants)).reshape(len(CHANNELS), count) / trees
+    return votes.reshape(count, trees).mean(axis=1), shifts

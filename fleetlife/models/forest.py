@@ -57,14 +57,17 @@ class Nodes(NamedTuple):
         threshold, value = _flat(trees, "split_threshold"), _flat(trees, "node_value")
         return cls(roots, feature.clip(min=0), threshold, children.ravel(), value, depth)
 
+    def step(self, values: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The next node of every walk, whose features begin at `row_starts` in the flat `values`."""
+        tested = lookup(values, row_starts + lookup(self.feature, at))
+        return lookup(self.children, at + at + (tested > lookup(self.threshold, at)))
+
     def descend(self, features: np.ndarray, rows: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
         """Move the given `rows` of `features` down from the nodes `at`; list every level's nodes."""
-        flat, row_starts = features.ravel(), rows * features.shape[1]
+        values, row_starts = features.ravel(), rows * features.shape[1]
         levels = [at]
         for _ in range(self.depth):
-            tested = _lookup(flat, row_starts + _lookup(self.feature, at))
-            at = _lookup(self.children, at + at + (tested > _lookup(self.threshold, at)))
-            levels.append(at)
+            levels.append(self.step(values, row_starts, levels[-1]))
         return levels
 
     def paths(self, features: np.ndarray) -> list[np.ndarray]:
@@ -75,7 +78,7 @@ class Nodes(NamedTuple):
 
     def leaf_values(self, features: np.ndarray) -> np.ndarray:
         """What every tree (axis 1) predicts for every row."""
-        return _lookup(self.value, self.paths(features)[-1])
+        return lookup(self.value, self.paths(features)[-1])
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The mean over all trees, for any number of rows."""
@@ -88,8 +91,8 @@ def _flat(trees: pa.Table, column: str) -> np.ndarray:
     return pc.list_flatten(trees[column]).to_numpy()
 
 
-def _lookup(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
-    # The indexes are always in range; this mode is only NumPy's fastest way to gather.
+def lookup(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
+    """`values[indexes]` for indexes that are in range; the mode is only NumPy's fastest."""
     return values.take(indexes, mode="wrap")
 
 

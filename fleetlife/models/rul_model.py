@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from fleetlife.models.forest import Forest, feature_importances
+from fleetlife.operators.cycles import clean_log
 from fleetlife.operators.features import FeatureSet, feature_vectors
 from fleetlife.operators.groups import newest_rows
 from fleetlife.operators.scaling import Scaler
@@ -24,17 +25,17 @@ class RulModel:
         if needed > given:
             raise ValueError(f"The forest tests {needed} features, but there are only {given}.")
 
-    def vectors(self, cycles: DataFrame) -> DataFrame:
-        """The feature vector of every complete cycle. Nothing is fitted on `cycles`."""
-        return feature_vectors(self.scaler.transform(cycles), self.feature_set)
+    def vectors(self, log: DataFrame) -> DataFrame:
+        """The feature vector of every complete cycle. Nothing is fitted on the `log`."""
+        return feature_vectors(self.scaler.transform(clean_log(log)), self.feature_set)
 
-    def latest_vectors(self, cycles: DataFrame) -> DataFrame:
+    def latest_vectors(self, log: DataFrame) -> DataFrame:
         """The feature vector of each engine's last complete cycle."""
-        return newest_rows(self.vectors(cycles), engine_key(cycles), "time")
+        return newest_rows(self.vectors(log), engine_key(log), "time")
 
-    def predict(self, cycles: DataFrame) -> DataFrame:
+    def predict(self, log: DataFrame) -> DataFrame:
         """Key and `predicted_rul` of every complete cycle."""
-        return self.score(self.vectors(cycles))
+        return self.score(self.vectors(log))
 
     def score(self, vectors: DataFrame) -> DataFrame:
         """Key and `predicted_rul` for feature vectors."""

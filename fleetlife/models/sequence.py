@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from fleetlife.functions.arrow import to_matrix
 from fleetlife.models import store
 from fleetlife.models.recurrent_cell import Network
+from fleetlife.operators.cycles import clean_log, current_cycles
 from fleetlife.operators.history import BLOCK, overlapping_blocks, own_block
+from fleetlife.operators.labels import with_rul
 from fleetlife.operators.scaling import Scaler
-from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key
+from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key, version_key
 from fleetlife.session import shuffle_width
-from fleetlife.sources.scratch import literal_table
+from fleetlife.sources.scratch import literal_table, materialize
 
 # Z-scores are clipped here, so that one spike cannot wipe out the state. A null enters as 0.
 _CLIP = 6
@@ -55,8 +57,9 @@ class SequenceModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, settings: SequenceSettings) -> "SequenceModel":
-        """Train on cycles with readings and `rul`, which are read several times."""
+    def fit(cls, log: DataFrame, settings: SequenceSettings) -> "SequenceModel":
+        """Train on every cycle of a run-to-failure log."""
+        labelled = materialize(with_rul(current_cycles(log), log).drop(*version_key(log)))
         scaler, network = Scaler.fit(labelled), Network(len(CHANNELS), settings.hidden)
         size, mean, scale = labelled.selectExpr("count(*)", "avg(rul)", "stddev_pop(rul)").first()
         scale = scale or 1.0
@@ -71,10 +74,10 @@ class SequenceModel:
             shards.unpersist()
         return cls(scaler, settings.length, settings.hidden, mean, scale, weights)
 
-    def predict(self, cycles: DataFrame) -> DataFrame:
+    def predict(self, log: DataFrame) -> DataFrame:
         """`predicted_rul` for every cycle, complete or not, from it and the cycles before it."""
         network, weights, length = Network(len(CHANNELS), self.hidden), self.weights, self.length
-        key = cycle_key(cycles)
+        key = cycle_key(log)
 
         def score(table: pa.Table) -> pa.Table:
             shard = _Shard(table, length, np.float64)
@@ -82,10 +85,10 @@ class SequenceModel:
             outputs = [network.predict(weights, *shard.sequences(ends)) for ends in batches]
             return shard.rows.select(key).take(shard.ends).append_column("output", outputs)
 
-        schema = cycles.select(*key, F.lit(None).cast("double").alias("output")).schema
+        schema = log.select(*key, F.lit(None).cast("double").alias("output")).schema
         rul = F.col("output") * self.rul_scale + F.lit(self.rul_mean)
         return (
-            _shards(self.scaler.transform(cycles), cycles.count(), length, [])
+            _shards(self.scaler.transform(clean_log(log)), log.count(), length, [])
             .groupBy("shard")
             .applyInArrow(score, schema)
             .select(*key, F.when(rul < 0, 0.0).otherwise(rul).alias("predicted_rul"))
@@ -128,7 +131,9 @@ class _Shard:
 def _shards(scaled: DataFrame, size: int, length: int, keep: list[str]) -> DataFrame:
     """Overlapping blocks, partitioned by `shard`. Sequences are cut from them only inside tasks."""
     clipped = ", ".join(f"greatest(-{_CLIP}, least({_CLIP}, zeroifnull({c})))" for c in CHANNELS)
-    inputs = scaled.selectExpr(*cycle_key(scaled), *keep, f"CAST(array({clipped}) AS array<float>) AS inputs")
+    inputs = scaled.selectExpr(
+        *cycle_key(scaled), *version_key(scaled), *keep, f"CAST(array({clipped}) AS array<float>) AS inputs"
+    )
     shard = F.pmod(F.xxhash64(*engine_key(scaled), BLOCK), size // _SHARD_ROWS + 1).cast("int")
     return (
         overlapping_blocks(inputs, engine_key(scaled), length - 1)

@@ -18,7 +18,7 @@ from fleetlife.models.forest import Forest
 from fleetlife.models.rul_model import RulModel
 from fleetlife.operators.features import FeatureSet
 from fleetlife.operators.scaling import Scaler
-from fleetlife.session import map_concurrently
+from fleetlife.session import map_concurrently, together
 from fleetlife.sources import folders
 from fleetlife.sources.scratch import literal_table
 from fleetlife.sources.tables import read_table
@@ -83,12 +83,13 @@ def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
 def load_model(spark: SparkSession, model_dir: str, version: int | None = None) -> RulModel:
     """Load a model, and fail if its parts do not fit together."""
     folder = model_folder(spark, model_dir, version)
-    loaders = [
+    scaler, feature_set, forest = together(
+        spark,
         lambda: Scaler.from_table(read_table(spark, folder, "saved_scaler")),
         lambda: _load_feature_set(spark, f"{folder}/{FEATURES_PART}"),
         lambda: Forest.from_table(read_table(spark, folder, "saved_forest")),
-    ]
-    return RulModel(*map_concurrently(spark, lambda load: load(), loaders))
+    )
+    return RulModel(scaler, feature_set, forest)
 
 
 def _describe(spark: SparkSession, features: FeatureSet) -> DataFrame:

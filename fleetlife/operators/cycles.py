@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.numeric import finite_or_null
 from fleetlife.operators.groups import newest_rows
-from fleetlife.schema import CHANNELS, cycle_key, version_column
+from fleetlife.schema import CHANNELS, cycle_key, version_key
 
 
 def has_key() -> Column:
@@ -15,21 +15,23 @@ def has_key() -> Column:
     return F.expr("unit IS NOT NULL AND time IS NOT NULL")
 
 
-def current_cycles(deliveries: DataFrame) -> DataFrame:
-    """The newest delivery of every cycle, with non-finite readings as null.
+def clean_log(log: DataFrame) -> DataFrame:
+    """The deliveries that have a key, with non-finite readings as null. Repeats stay."""
+    readings = [f"{finite_or_null(channel)} AS {channel}" for channel in CHANNELS]
+    return log.where(has_key()).selectExpr(*cycle_key(log), *version_key(log), *readings)
+
+
+def current_cycles(log: DataFrame) -> DataFrame:
+    """The newest clean delivery of every cycle.
 
     A newer delivery replaces the whole row, so it can also withdraw a reading.
     """
-    key, version = cycle_key(deliveries), version_column(deliveries)
-    readings = [f"{finite_or_null(channel)} AS {channel}" for channel in CHANNELS]
-    return newest_rows(deliveries.where(has_key()), key, version).selectExpr(
-        *key, version, *readings
-    )
+    return clean_log(newest_rows(log, cycle_key(log), *version_key(log)))
 
 
-def distinct_cycles(deliveries: DataFrame) -> DataFrame:
+def distinct_cycles(log: DataFrame) -> DataFrame:
     """The key of every cycle that was delivered, whatever its readings hold."""
-    return deliveries.where(has_key()).select(cycle_key(deliveries)).distinct()
+    return log.where(has_key()).select(cycle_key(log)).distinct()
 
 
 def long_readings(

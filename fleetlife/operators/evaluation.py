@@ -9,14 +9,11 @@ from fleetlife.functions import errors
 from fleetlife.functions.numeric import is_finite
 from fleetlife.operators.cycles import current_cycles, distinct_cycles, has_key
 from fleetlife.operators.groups import join_group_facts, newest_rows, settle, top_rows
-from fleetlife.operators.history import with_previous
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.ordering import with_rank
 from fleetlife.operators.splits import ticket
 from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key
 
-WARNING_RUL = 30.0
-
 
 def current_forecasts(forecast_log: DataFrame) -> DataFrame:
     """Each model's newest forecast per cycle. An older one never stands in for an unusable one."""
@@ -143,25 +140,6 @@ def worst_cycles(pairs: DataFrame, deliveries: DataFrame, count: int = 100) -> D
     )
 
 
-def warning_lead_times(pairs: DataFrame, threshold: float = WARNING_RUL) -> DataFrame:
-    """Per model and failed engine: how early a forecast first fell to `threshold`.
-
-    `retractions` counts the times that a warning was followed by a forecast above the threshold.
-    """
-    series = ["model", *engine_key(pairs)]
-    flagged = pairs.withColumn("warns", F.col("pred_rul") <= threshold)
-    return (
-        with_previous(flagged, series, ["warns"], 1)
-        .groupBy(series)
-        .agg(
-            F.expr("max(time + true_rul) AS lifetime"),
-            F.expr("min(time) FILTER (WHERE warns) AS first_warning"),
-            F.expr("max(true_rul) FILTER (WHERE warns) AS lead_cycles"),
-            F.expr("count_if(previous1.warns AND NOT warns) AS retractions"),
-        )
-    )
-
-
 def sample_pairs(pairs: DataFrame, size: int = 1000, seed: int = SEED) -> DataFrame:
     """A repeatable uniform sample of each model's pairs, with the extent of all of them."""
     drawn = pairs.withColumn("ticket", ticket(["model", *cycle_key(pairs)], seed))

@@ -13,10 +13,12 @@ SALTS = 1024
 
 
 def newest_rows(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
-    """Per key, the one row with the greatest `version`.
+    """Per key, the one row with the greatest `version`; without a version, the rows as they are.
 
     Spark applies the limit of one before the shuffle too, so piles of copies never travel.
     """
+    if not version:
+        return rows
     newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
@@ -35,29 +37,39 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 
 
 def settle(facts: DataFrame) -> DataFrame:
-    """Compute narrow per-group facts once: as part of the plan if they are few, else as a table."""
-    head = facts.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS:
-        return facts.sparkSession.createDataFrame(head)
-    return materialize(facts)
+    """Compute narrow facts once: as part of the plan if they are few, and else as a stored table."""
+    few = _if_few(facts)
+    return materialize(facts) if few is None else few
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join narrow `facts` on keys that are not hot: by broadcast if they are few, else by shuffle."""
+    few = _if_few(facts)
+    return rows.join(facts if few is None else F.broadcast(few), list(on), how)
 
 
 def join_group_facts(
-    rows: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[str] = ("unit", "time")
+    rows: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[Column | str] = ("unit", "time")
 ) -> DataFrame:
     """Put each group's one narrow row of `facts` beside its rows; groups without one are dropped.
 
-    Up to `BROADCAST_ROWS` facts are broadcast. More are joined by shuffle, with every group salted
-    on its `spread` columns. Without `by`, all rows are one group and its facts become literals.
+    Few facts are broadcast. More are joined by shuffle, with every group salted on its `spread`
+    columns. Without `by`, all rows are one group and its facts become literals.
     """
-    head = facts.limit(BROADCAST_ROWS + 1).toArrow()
     if not by:
-        values = head.to_pylist()[0] if head.num_rows else {}
-        literals = {f.name: F.lit(values.get(f.name)).cast(f.dataType) for f in facts.schema}
-        return (rows if head.num_rows else rows.limit(0)).withColumns(literals)
-    if head.num_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head)), list(by))
+        values = facts.first()
+        literals = {f.name: F.lit(values and values[f.name]).cast(f.dataType) for f in facts.schema}
+        return (rows if values else rows.limit(0)).withColumns(literals)
 
+    few = _if_few(facts)
+    if few is not None:
+        return rows.join(F.broadcast(few), list(by))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*by, *spread), SALTS))
     copies = salted.select(*by, "_salt").distinct().join(materialize(facts), list(by))
     return salted.join(copies, [*by, "_salt"]).drop("_salt")
+
+
+def _if_few(facts: DataFrame) -> DataFrame | None:
+    """The facts as a literal table, unless there are more than `BROADCAST_ROWS` of them."""
+    head = facts.limit(BROADCAST_ROWS + 1).toArrow()
+    return facts.sparkSession.createDataFrame(head) if head.num_rows <= BROADCAST_ROWS else None

@@ -14,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlife.operators.groups import join_facts, newest_rows
+from fleetlife.schema import version_key
+
 _BLOCK_BITS = 14
 _REGION_BITS = 28
 BLOCK_CYCLES = 1 << _BLOCK_BITS
@@ -35,26 +38,35 @@ def with_lane(rows: DataFrame) -> DataFrame:
 
 
 def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> DataFrame:
-    """Add `BLOCK`, and give every block copies of the `depth` rows before it.
+    """Shuffle rows into their blocks, each of which also gets copies of the `depth` rows before it.
 
-    `rows` must be unique on `series` and `time`. A copy has `BLOCK != own_block()`.
+    Adds `BLOCK` and `LANE`; a borrowed copy has `BLOCK != own_block()`. Of several deliveries of a
+    cycle only the newest is kept. That happens in the sort that windows need anyway, so the
+    readings are shuffled only once, unless a block is overfull with repeats.
     """
-    loans = _loans(rows, series, depth).hint("shuffle_hash")
-    blocks = F.array_append(F.coalesce("_borrowers", F.array()), own_block())
-    return (
-        rows.join(loans, [*series, "time"], "left")
-        .withColumn(BLOCK, F.explode(blocks))
-        .drop("_borrowers")
-    )
+    version = version_key(rows)
+    blocks = rows.groupBy(*series, own_block().alias(BLOCK)).count()
+    is_overfull, has_cuts = blocks.agg(F.max("count") > 2 * BLOCK_CYCLES, F.min(BLOCK) < F.max(BLOCK)).first()
+
+    placed = newest_rows(rows, [*series, "time"], *version) if is_overfull else rows
+    if has_cuts:
+        lent = join_facts(placed, _loans(rows, series, depth), [*series, "time"], "left")
+        targets = F.array_append(F.coalesce("_borrowers", F.array()), own_block())
+        placed = lent.withColumn(BLOCK, F.explode(targets)).drop("_borrowers")
+    else:
+        placed = placed.withColumn(BLOCK, own_block())
+
+    shuffled = placed.withColumn(LANE, F.pmod(BLOCK, LANES)).repartition(*series, LANE)
+    return newest_rows(shuffled, [*series, LANE, BLOCK, "time"], *version)
 
 
 def with_previous(
     rows: DataFrame, series: Sequence[str], columns: Sequence[str], depth: int
 ) -> DataFrame:
-    """Add `previous1` to `previous<depth>`: structs of `columns` from the series' earlier rows.
+    """One row per cycle, with `previous1` to `previous<depth>`: `columns` of the rows before it.
 
-    A struct is null where the series has no such row. The result keeps `LANE` and is partitioned
-    by series and lane.
+    Such a struct is null where the series has no such row. The result keeps `LANE` and is
+    partitioned by series and lane.
     """
     within_block = f"PARTITION BY {', '.join(series)}, {LANE}, {BLOCK} ORDER BY time"
     previous = [
@@ -63,8 +75,6 @@ def with_previous(
     ]
     return (
         overlapping_blocks(rows, series, depth)
-        .withColumn(LANE, F.pmod(BLOCK, LANES))
-        .repartition(*series, LANE)
         .selectExpr("*", f"struct({', '.join(columns)}) AS _values")
         .selectExpr("*", *previous)
         .where(F.col(BLOCK) == own_block())

@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.dates import utc_date
 from fleetlife.functions.numeric import sample_std
-from fleetlife.operators.cycles import channel_name, has_key, long_readings, with_every_channel
+from fleetlife.operators.cycles import (
+    channel_name,
+    current_cycles,
+    distinct_cycles,
+    has_key,
+    long_readings,
+    with_every_channel,
+)
+from fleetlife.operators.groups import settle
 from fleetlife.operators.ordering import with_running_totals
 from fleetlife.operators.quantiles import approx_quantiles, exact_medians
-from fleetlife.operators.scaling import fit_statistics, moments
+from fleetlife.operators.scaling import moments, pool_moments, scaler_statistics
 from fleetlife.schema import SENSORS, cycle_key, engine_key
+from fleetlife.sources.scratch import materialize
 
 TRACE_UNITS = (1, 15, 70)
 TRACE_SENSORS = ("s2", "s5")
@@ -31,11 +40,10 @@ def sensor_traces(
 
 def rolling_profiles(rolling: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """The columns of `features.rolling_statistics` as one row per sensor and cycle."""
-    rows = ", ".join(f"struct('{s}' sensor, {s} value, {s}_roll_mean roll_mean, {s}_roll_std roll_std)" for s in sensors)
-    key = cycle_key(rolling)
-    return rolling.selectExpr(*key, f"inline(array({rows}))").select(
-        "sensor", *key, "value", "roll_mean", "roll_std"
-    )
+    key, measures = cycle_key(rolling), ["value", "roll_mean", "roll_std"]
+    rows = ", ".join(f"'{sensor}', {sensor}, {sensor}_roll_mean, {sensor}_roll_std" for sensor in sensors)
+    stacked = rolling.selectExpr(*key, f"stack({len(sensors)}, {rows}) AS (sensor, {', '.join(measures)})")
+    return stacked.select("sensor", *key, *measures)
 
 
 def wear_curves(labelled: DataFrame) -> DataFrame:
@@ -52,20 +60,51 @@ def wear_curves(labelled: DataFrame) -> DataFrame:
     )
 
 
-def dataset_statistics(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Size of each named table of cycles, and missing readings, range and spread of its channels."""
-    readings, sizes = [], []
-    for name, cycles in datasets.items():
-        dataset = F.lit(name).alias("dataset")
-        readings.append(with_every_channel(long_readings(cycles)).select(dataset, "*"))
-        units = F.count_distinct(*engine_key(cycles)).alias("units")
-        sizes.append(cycles.agg(dataset, units, F.count("*").alias("cycles")))
+def sensor_suitability(failure_cycles: DataFrame, min_readings: int = 10) -> DataFrame:
+    """How fit each sensor is to predict life, over the engines with `min_readings` of it.
 
-    pooled = reduce(DataFrame.unionByName, readings)
+    An engine's trend is the correlation of the sensor with time, and 0 if it never moves.
+    `agreement` is 1 if all trends have the same sign. `prognosability` (Coble and Hines, 2009) nears
+    1 when engines fail at the same reading, measured against how far the reading travels.
+    """
+    engine = engine_key(failure_cycles)
+    trend = "try_divide(covar_pop(value, time), stddev_pop(value) * stddev_pop(time))"
+    lives = (
+        long_readings(failure_cycles, [*engine, "time"], SENSORS)
+        .where("value IS NOT NULL")
+        .groupBy(*engine, "position")
+        .agg(
+            F.expr("count(*) AS readings"),
+            F.expr(f"if(min(value) = max(value), 0D, {trend}) AS trend"),
+            F.expr("min_by(value, time) AS first"),
+            F.expr("max_by(value, time) AS last"),
+        )
+        .where(F.col("readings") >= min_readings)
+    )
+    return lives.groupBy(channel_name(SENSORS).alias("sensor")).agg(
+        F.expr("count(*) AS units"),
+        F.expr("avg(trend) AS mean_trend"),
+        F.expr("try_divide(abs(sum(trend)), sum(abs(trend))) AS agreement"),
+        F.expr("exp(-try_divide(stddev_pop(last), avg(abs(last - first)))) AS prognosability"),
+    )
+
+
+def dataset_statistics(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """Size of each named log, and the missing readings, range and spread of its channels."""
+    channel = ["dataset", "position"]
+    counts = _value_counts(logs)
+    sizes = [
+        distinct_cycles(log).agg(
+            F.lit(name).alias("dataset"),
+            F.count_distinct(*engine_key(log)).alias("units"),
+            F.count("*").alias("cycles"),
+        )
+        for name, log in logs.items()
+    ]
     return (
-        moments(pooled, ["dataset"])
-        .join(exact_medians(pooled, ["dataset", "position"], "value"), ["dataset", "position"], "left")
-        .join(reduce(DataFrame.unionByName, sizes), "dataset")
+        _moments_of_counts(counts)
+        .join(exact_medians(counts, channel), channel, "left")
+        .join(reduce(DataFrame.union, sizes), "dataset")
         .select(
             "dataset",
             channel_name().alias("channel"),
@@ -81,29 +120,29 @@ def dataset_statistics(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def sensor_drift(training: DataFrame, service: DataFrame) -> DataFrame:
+def sensor_drift(training_log: DataFrame, service_log: DataFrame) -> DataFrame:
     """How far each channel in service has moved from training.
 
     `mean_shift` is in training deviations, `ks_distance` is the exact Kolmogorov-Smirnov statistic,
     and `left_flat` marks a channel that was constant in training and no longer has that value.
     """
-    comparable = F.expr("train.n > 0 AND service.n > 0")
+    counts = _value_counts({"train": training_log, "service": service_log})
+    statistics = settle(scaler_statistics(_moments_of_counts(counts)))
+    train, service = (statistics.where(F.col("dataset") == name).alias(name) for name in ("train", "service"))
     left_flat = (
         "train.min_value = train.max_value"
         " AND (service.min_value != train.min_value OR service.max_value != train.max_value)"
     )
     return (
-        fit_statistics(training)
-        .alias("train")
-        .join(fit_statistics(service).alias("service"), "position")
-        .join(_ks_distances(training, service), "position", "left")
-        .select(
+        train.join(service, "position")
+        .join(_ks_distances(counts), "position", "left")
+        .selectExpr(
             "train.channel",
-            F.col("train.n").alias("n_train"),
-            F.col("service.n").alias("n_service"),
-            F.expr("(service.mean - train.mean) / train.scale AS mean_shift"),
+            "train.n AS n_train",
+            "service.n AS n_service",
+            "(service.mean - train.mean) / train.scale AS mean_shift",
             "ks_distance",
-            F.when(comparable, F.expr(left_flat)).alias("left_flat"),
+            f"if(train.n > 0 AND service.n > 0, {left_flat}, NULL) AS left_flat",
         )
     )
 
@@ -139,17 +178,35 @@ def approx_active_units(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _ks_distances(training: DataFrame, service: DataFrame) -> DataFrame:
-    """Per position, the greatest gap between the two cumulative distributions."""
-    sides = [
-        long_readings(cycles).withColumn("is_train", F.lit(is_train))
-        for cycles, is_train in ((training, True), (service, False))
+def _value_counts(logs: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each `value` occurs per `dataset` and channel; a null counts 0 times.
+
+    Sensors report with few digits, so this one pass leaves a table far smaller than the readings,
+    from which every exact statistic follows.
+    """
+    readings = [
+        with_every_channel(long_readings(current_cycles(log))).withColumn("log_no", F.lit(number))
+        for number, log in enumerate(logs.values())
     ]
-    counts = (
-        reduce(DataFrame.unionByName, sides)
-        .where("value IS NOT NULL")
-        .groupBy("position", "value")
-        .agg(F.expr("count_if(is_train) AS train"), F.expr("count_if(NOT is_train) AS service"))
+    return materialize(
+        reduce(DataFrame.union, readings)
+        .groupBy("log_no", "position", "value")
+        .agg(F.count("value").alias("n"))
+        .select(F.lit(list(logs))[F.col("log_no")].alias("dataset"), "position", "value", "n")
+    )
+
+
+def _moments_of_counts(counts: DataFrame) -> DataFrame:
+    parts = counts.selectExpr(
+        "*", "value AS mean", "0D AS variance", "value AS min_value", "value AS max_value"
+    )
+    return pool_moments(parts, ["dataset"])
+
+
+def _ks_distances(value_counts: DataFrame) -> DataFrame:
+    """Per position, the greatest gap between the cumulative distributions in training and service."""
+    counts = value_counts.groupBy("position", "value").agg(
+        *[F.expr(f"sum(if(dataset = '{name}', n, 0)) AS {name}") for name in ("train", "service")]
     )
     gap = (
         "try_divide(train_before + train, train_overall)"

@@ -11,17 +11,16 @@ from fleetlife.operators.ordering import with_running_totals
 ACCURACY = 4000
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """The `median` of every group's non-null values; of an even count, the mean of the middle two.
+def exact_medians(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's `median`, from the count `n` of every distinct `value`.
 
-    Equal values are counted before the shuffle, and no task ever holds a whole group.
+    Of an even number of values it is the mean of the middle two. No task holds a whole group.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).count()
     return (
-        with_running_totals(counts, by, [column], {"count": "sum"})
-        .where("2 * count_before <= count_overall AND 2 * (count_before + count) >= count_overall")
+        with_running_totals(counts.where("n > 0"), by, ["value"], {"n": "sum"})
+        .where("2 * n_before <= n_overall AND 2 * (n_before + n) >= n_overall")
         .groupBy(*by)
-        .agg(F.avg(column).alias("median"))
+        .agg(F.avg("value").alias("median"))
     )
 
 

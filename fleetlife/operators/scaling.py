@@ -13,7 +13,7 @@ from fleetlife.functions.numeric import (
     precise_mean,
     sample_std,
 )
-from fleetlife.operators.cycles import channel_name, long_readings, with_every_channel
+from fleetlife.operators.cycles import channel_name, current_cycles, long_readings, with_every_channel
 from fleetlife.operators.groups import join_group_facts
 from fleetlife.schema import CHANNELS, SCALER, SETTINGS
 from fleetlife.sources.scratch import literal_table
@@ -60,7 +60,7 @@ def scaler_statistics(channel_moments: DataFrame) -> DataFrame:
     """Add `channel`, `scale`, `raw_std`, `scaled_std` and `is_flat` to the moments of channels.
 
     The scale is the population deviation, or 1 for a constant channel, which thus scales to 0.
-    Flatness is judged after scaling, so a sensor that varies only slightly is not flat. Settings
+    Flatness is tested after scaling, so a sensor that varies only slightly is not flat. Settings
     never are.
     """
     variance = F.col("variance")
@@ -118,9 +118,9 @@ class Scaler:
     channels: tuple[ChannelScale, ...]
 
     @classmethod
-    def fit(cls, cycles: DataFrame) -> "Scaler":
-        """Fit on the non-null readings of `cycles`."""
-        return cls.from_table(fit_statistics(cycles))
+    def fit(cls, log: DataFrame) -> "Scaler":
+        """Fit on the finite readings of the log's current cycles."""
+        return cls.from_table(fit_statistics(current_cycles(log)))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fleetlife.models.forest import Forest
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import save_scaler
-from fleetlife.operators.cycles import current_cycles
+from fleetlife.operators.cycles import clean_log, current_cycles
 from fleetlife.operators.features import FeatureSet, feature_vectors
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.scaling import Scaler
@@ -34,10 +34,9 @@ class TrainingSet:
 
 def build_training_set(log: DataFrame) -> TrainingSet:
     """Fit the scaler, find the flat sensors, and build labelled features."""
-    cycles = current_cycles(log)
-    scaler = Scaler.fit(cycles)
+    scaler = Scaler.fit(log)
     feature_set = FeatureSet(scaler.flat_sensors)
-    vectors = feature_vectors(scaler.transform(cycles), feature_set)
+    vectors = feature_vectors(scaler.transform(clean_log(log)), feature_set)
     return TrainingSet(scaler, feature_set, labelled_vectors(vectors, log))
 
 
@@ -48,10 +47,9 @@ def labelled_vectors(vectors: DataFrame, log: DataFrame) -> DataFrame:
 
 def label_and_scale(log: DataFrame, model_dir: str) -> DataFrame:
     """Every cycle with `rul` and z-scores. The fitted scaler becomes current in `model_dir`."""
-    cycles = current_cycles(log)
-    scaler = Scaler.fit(cycles)
+    scaler = Scaler.fit(log)
     save_scaler(log.sparkSession, scaler, model_dir)
-    return with_rul(scaler.transform(cycles), log).select(*cycle_key(log), "rul", *CHANNELS)
+    return with_rul(scaler.transform(current_cycles(log)), log).select(*cycle_key(log), "rul", *CHANNELS)
 
 
 def design_matrix(log: DataFrame, model_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators import evaluation
+from fleetlife.operators.cycles import clean_log
 from fleetlife.operators.features import rolling_statistics
 from fleetlife.operators.profiling import rolling_profiles
 from fleetlife.operators.residuals import residual_density, residual_histogram
@@ -53,9 +54,9 @@ def evaluation_outputs(pairs: DataFrame) -> Outputs:
     }
 
 
-def profile_outputs(cycles: DataFrame, scaler: Scaler, sensors: Sequence[str] = SENSORS) -> Outputs:
+def profile_outputs(log: DataFrame, scaler: Scaler, sensors: Sequence[str] = SENSORS) -> Outputs:
     """One rolling profile per sensor. They share one pass over the histories."""
-    rolling = once(lambda: materialize(rolling_statistics(scaler.transform(cycles), sensors)))
+    rolling = once(lambda: materialize(rolling_statistics(scaler.transform(clean_log(log)), sensors)))
 
     def profile(sensor: str) -> DataFrame:
         return rolling_profiles(rolling(), [sensor])
@@ -69,13 +70,13 @@ def profile_name(sensor: str) -> str:
 
 
 def write_profiles(
-    report: ReportFolder, cycles: DataFrame, scaler: Scaler, sensors: Sequence[str] = SENSORS
+    report: ReportFolder, log: DataFrame, scaler: Scaler, sensors: Sequence[str] = SENSORS
 ) -> DataFrame:
     """Write the profiles that are not finished, and summarize each as it now is on storage."""
     missing = [sensor for sensor in sensors if report.missing(profile_name(sensor))]
-    report.write_missing(profile_outputs(cycles, scaler, missing))
+    report.write_missing(profile_outputs(log, scaler, missing))
 
-    every_sensor = literal_table(cycles.sparkSession, zip(sensors), "sensor string")
+    every_sensor = literal_table(log.sparkSession, zip(sensors), "sensor string")
     return (
         report.read(*map(profile_name, sensors))
         .unionByName(every_sensor, allowMissingColumns=True)

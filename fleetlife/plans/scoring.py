@@ -1,19 +1,18 @@
 """Applying a saved model to engines that are still running."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions import errors
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import load_model
-from fleetlife.operators.cycles import current_cycles
 from fleetlife.operators.evaluation import as_pairs, current_forecasts
-from fleetlife.operators.labels import last_times, with_true_rul
+from fleetlife.operators.labels import last_times, with_rul, with_true_rul
+from fleetlife.operators.maintenance import with_safe_rul
 from fleetlife.operators.ordering import with_rank
 from fleetlife.plans import reports
 from fleetlife.schema import cycle_key, engine_key
+from fleetlife.session import together
 from fleetlife.sources import prediction_csv
 from fleetlife.sources.data_files import TEST
 from fleetlife.sources.report_folder import ReportFolder
@@ -31,21 +30,23 @@ def run_scoring(spark: SparkSession, input_dir: str, model_dir: str, output_dir:
     Every complete cycle is scored, not only each engine's last. Shows the first predictions and
     returns all of them, as read back.
     """
-    _, predictions = _score_files(spark, input_dir, model_dir, output_dir)
-    prediction_csv.write_prediction_csv(predictions, output_dir, "source")
-    predictions.orderBy(cycle_key(predictions)).show(PREVIEW_ROWS)
+    _score_files(spark, input_dir, model_dir, output_dir)
     return prediction_csv.read_prediction_csv(spark, output_dir, "source")
 
 
 def run_scoring_with_truth(
     spark: SparkSession, input_dir: str, model_dir: str, output_dir: str
 ) -> DataFrame:
-    """Score `test` files, and write diagnostics if the folder's truth files label any cycle.
+    """Do as `run_scoring`, and write diagnostics if the folder's truth files label any cycle.
 
     Returns all predictions, with `true_rul` and `residual` where truth exists.
     """
-    log, predictions = _score_files(spark, input_dir, model_dir, output_dir)
-    labelled = materialize(with_true_rul(predictions, log, read_truth_files(spark, input_dir)))
+    (log, predictions), truth = together(
+        spark,
+        lambda: _score_files(spark, input_dir, model_dir, output_dir),
+        lambda: read_truth_files(spark, input_dir),
+    )
+    labelled = materialize(with_true_rul(predictions, log, truth))
     pairs = as_pairs(labelled, "saved")
     if not pairs.isEmpty():
         ReportFolder(spark, output_dir).write_missing(reports.diagnostic_outputs(pairs))
@@ -66,18 +67,13 @@ def export_forecasts(forecast_log: DataFrame, output_dir: str) -> DataFrame:
     return written
 
 
-def vectors_with_truth(model: RulModel, log: DataFrame, truth: DataFrame) -> DataFrame:
-    """The model's feature vectors with `true_rul`, for the cycles that have one."""
-    return with_true_rul(model.vectors(current_cycles(log)), log, truth).where("true_rul IS NOT NULL")
-
-
 def write_service_summary(
     model: RulModel, log: DataFrame, truth: DataFrame, report_dir: str
 ) -> DataFrame:
     """Write the report's front page for a model in service, unless it exists; return it as stored."""
 
     def summarize() -> DataFrame:
-        labelled = with_true_rul(model.predict(current_cycles(log)), log, truth)
+        labelled = with_true_rul(model.predict(log), log, truth)
         pairs = materialize(as_pairs(labelled, "saved"))
         return reports.summary(pairs, model.importances(), reports.timestamp())
 
@@ -93,7 +89,7 @@ def rank_by_urgency(model: RulModel, log: DataFrame) -> DataFrame:
     unranked.
     """
     engine = engine_key(log)
-    latest = materialize(model.score(model.latest_vectors(current_cycles(log))))
+    latest = materialize(model.score(model.latest_vectors(log)))
     return (
         last_times(log)
         .join(with_rank(latest, [], ["predicted_rul", *engine]), engine, "left")
@@ -101,6 +97,15 @@ def rank_by_urgency(model: RulModel, log: DataFrame) -> DataFrame:
     )
 
 
+def safe_remaining_life(model: RulModel, service_log: DataFrame, failure_log: DataFrame) -> DataFrame:
+    """Each running engine's latest prediction, with a cautious bound to plan maintenance by.
+
+    The bound is calibrated on `failure_log`, whose engines the model must not have been fitted on.
+    """
+    scored = with_rul(model.predict(failure_log), failure_log).withColumnRenamed("rul", "true_rul")
+    return with_safe_rul(model.score(model.latest_vectors(service_log)), materialize(scored))
+
+
 def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> DataFrame:
     """Per source, the error at each engine's last logged cycle, which is what truth describes.
 
@@ -108,7 +113,7 @@ def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> Data
     """
     engine = engine_key(log)
     graded = (
-        model.score(model.latest_vectors(current_cycles(log)))
+        model.score(model.latest_vectors(log))
         .join(truth.where("final_rul IS NOT NULL"), engine)
         .withColumnsRenamed({"time": "last_time", "predicted_rul": "pred_rul", "final_rul": "true_rul"})
     )
@@ -129,9 +134,15 @@ def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> Data
 def _score_files(
     spark: SparkSession, input_dir: str, model_dir: str, output_dir: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The accepted test lines and their stored predictions. Also writes the model's top features."""
+    """Write the CSV and the model's top features; return the accepted lines and the predictions."""
     model = load_model(spark, model_dir)
     log = read_telemetry_files(spark, input_dir, output_dir, TEST)
-    top_features = partial(reports.top_features, model.importances())
-    ReportFolder(spark, output_dir).write_missing({"top_features": top_features})
-    return log, materialize(model.predict(current_cycles(log)))
+    predictions = materialize(model.predict(log))
+    outputs = {"top_features": lambda: reports.top_features(model.importances())}
+    together(
+        spark,
+        lambda: prediction_csv.write_prediction_csv(predictions, output_dir, "source"),
+        lambda: ReportFolder(spark, output_dir).write_missing(outputs),
+    )
+    predictions.orderBy(cycle_key(predictions)).show(PREVIEW_ROWS)
+    return log, predictions

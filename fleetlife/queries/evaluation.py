@@ -1,8 +1,8 @@
-"""Queries that judge logged forecasts against the failures that followed."""
+"""Queries that measure logged forecasts against the failures that followed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.operators import evaluation, residuals
+from fleetlife.operators import evaluation, maintenance, residuals
 from fleetlife.plans.reports import run_evaluation
 from fleetlife.plans.scoring import export_forecasts
 from fleetlife.sources.scratch import materialize, new_folder
@@ -73,7 +73,17 @@ def worst_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cycles before each failure a model first warned, if it did."""
-    return evaluation.warning_lead_times(materialize(_pairs(spark, data_dir)))
+    return maintenance.warning_lead_times(materialize(_pairs(spark, data_dir)))
+
+
+def warning_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures caught in time against life given up, for every choice of warning threshold."""
+    return maintenance.warning_threshold_curve(_pairs(spark, data_dir))
+
+
+def prognostic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model under the measures of prognostics, in which a late forecast is worse than an early one."""
+    return maintenance.prognostic_scores(materialize(_pairs(spark, data_dir)))
 
 
 def sample_true_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

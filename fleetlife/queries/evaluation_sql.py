@@ -105,6 +105,30 @@ WARNING_LEAD_TIMES = f"""
            count(*) FILTER (earlier <= 30 AND pred_rul > 30) AS retractions
     FROM steps GROUP BY model, unit"""
 
+WARNING_THRESHOLD_CURVE = f"""
+    {PAIRS}, warnings AS (
+        SELECT model, unit, threshold, arg_min(true_rul, time) FILTER (pred_rul <= threshold) AS notice
+        FROM (SELECT *, unnest(range(5, 61, 5))::int AS threshold FROM pairs) GROUP BY ALL
+    )
+    SELECT model, threshold, count(*) AS units, count(*) FILTER (notice >= 10) AS in_time,
+           count(*) FILTER (notice < 10) AS too_late, count(*) - count(notice) AS missed,
+           avg(notice - 10) FILTER (notice >= 10) AS mean_wasted_cycles
+    FROM warnings GROUP BY ALL"""
+
+PROGNOSTIC_SCORES = f"""
+    {PAIRS}, settled AS (
+        SELECT *, max(abs_error) OVER (PARTITION BY model, unit ORDER BY time DESC) <= 10 AS stays_close
+        FROM pairs
+    ), horizons AS (
+        SELECT model, coalesce(max(true_rul) FILTER (stays_close), 0) AS horizon
+        FROM settled GROUP BY model, unit
+    )
+    SELECT model, count(*) AS n,
+           avg(exp(if(residual > 0, residual / 13, -residual / 10)) - 1) AS asymmetric_score,
+           avg((5 * abs_error <= true_rul)::int) AS relative_accuracy,
+           (SELECT avg(horizon) FROM horizons WHERE horizons.model = pairs.model) AS mean_horizon
+    FROM pairs GROUP BY model"""
+
 WRITE_PREDICTIONS = f"""
     WITH {_FORECASTS}
     SELECT model, unit, time, predicted_rul,

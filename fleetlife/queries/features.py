@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.models.store import load_model, load_scaler, save_scaler
 from fleetlife.operators import features, profiling
-from fleetlife.operators.cycles import current_cycles, distinct_cycles
+from fleetlife.operators.cycles import clean_log, current_cycles, distinct_cycles
 from fleetlife.operators.labels import with_rul, with_true_rul
 from fleetlife.operators.scaling import Scaler, fit_statistics
 from fleetlife.operators.splits import with_test_flag
@@ -17,33 +17,33 @@ from fleetlife.sources.tables import read_table
 
 def label_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cycle of a failed engine, with the engine's lifetime and the cycles remaining."""
-    log = read_table(spark, data_dir, "failure_cycles")
+    log = _failures(spark, data_dir)
     return with_rul(distinct_cycles(log), log).withColumnRenamed("last_time", "lifetime")
 
 
 def attach_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cycle in service, with its true remaining life where the unit's end is known."""
-    log = read_table(spark, data_dir, "service_cycles")
+    log = _service(spark, data_dir)
     return with_true_rul(distinct_cycles(log), log, read_table(spark, data_dir, "service_truth"))
 
 
 def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit mean and scale of all channels on failed engines, save them, and list them as reloaded."""
     model_dir = output_dir or new_folder(spark, "scaler")
-    save_scaler(spark, Scaler.fit(_failure_cycles(spark, data_dir)), model_dir)
+    save_scaler(spark, Scaler.fit(_failures(spark, data_dir)), model_dir)
     return load_scaler(spark, model_dir).to_table(spark).drop("is_flat")
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles in service as z-scores under the deployed scaler."""
-    scaled = load_scaler(spark, data_dir).transform(_service_cycles(spark, data_dir))
+    scaled = load_scaler(spark, data_dir).transform(current_cycles(_service(spark, data_dir)))
     return scaled.select("unit", "time", *CHANNELS)
 
 
 def flat_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's spread before and after scaling, and whether training would drop it."""
     return (
-        fit_statistics(_failure_cycles(spark, data_dir))
+        fit_statistics(current_cycles(_failures(spark, data_dir)))
         .where(F.col("channel").isin(*SENSORS))
         .selectExpr("channel AS sensor", "n", "raw_std", "scaled_std", "is_flat")
     )
@@ -51,47 +51,48 @@ def flat_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing mean and deviation of all unscaled sensors in service."""
-    return features.rolling_statistics(_service_cycles(spark, data_dir)).drop(*SENSORS)
+    return features.rolling_statistics(clean_log(_service(spark, data_dir))).drop(*SENSORS)
 
 
 def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta and slope of the unscaled sensors in service that are not flat."""
-    return features.sensor_trends(_service_cycles(spark, data_dir), KEPT_SENSORS).drop(*KEPT_SENSORS)
+    return features.sensor_trends(clean_log(_service(spark, data_dir)), KEPT_SENSORS).drop(*KEPT_SENSORS)
 
 
 def rolling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score, rolling mean and rolling deviation per sensor and cycle of the failed engines."""
-    cycles = _failure_cycles(spark, data_dir)
-    return profiling.rolling_profiles(features.rolling_statistics(Scaler.fit(cycles).transform(cycles)))
+    log = _failures(spark, data_dir)
+    scaled = Scaler.fit(log).transform(clean_log(log))
+    return profiling.rolling_profiles(features.rolling_statistics(scaled))
 
 
 def incomplete_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles in service that get no prediction, and why."""
-    return features.incomplete_cycles(_service_cycles(spark, data_dir))
+    return features.incomplete_cycles(clean_log(_service(spark, data_dir)))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: every complete failure cycle with `rul` and one column per feature."""
-    data = build_training_set(read_table(spark, data_dir, "failure_cycles"))
+    data = build_training_set(_failures(spark, data_dir))
     return features.feature_table(data.rows, data.feature_set, ["unit", "time", "rul"])
 
 
 def prepare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring table: every complete service cycle with the deployed model's features."""
     model = load_model(spark, data_dir)
-    vectors = model.vectors(_service_cycles(spark, data_dir))
+    vectors = model.vectors(_service(spark, data_dir))
     return features.feature_table(vectors, model.feature_set, ["unit", "time"])
 
 
 def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training table with the features as one vector, whose names are saved."""
-    log = read_table(spark, data_dir, "failure_cycles")
+    log = _failures(spark, data_dir)
     return design_matrix(log, output_dir or new_folder(spark, "features"))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete failure cycles, a random fifth of them marked for testing."""
-    complete = materialize(features.complete_cycles(_failure_cycles(spark, data_dir)))
+    complete = materialize(features.complete_cycles(clean_log(_failures(spark, data_dir))))
     return with_test_flag(complete, ["unit", "time"]).selectExpr(
         "unit", "time", "is_test", "train_size AS train_rows", "test_size AS test_rows"
     )
@@ -99,16 +100,16 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed units that have a complete cycle, a random fifth of them marked for testing."""
-    complete = features.complete_cycles(_failure_cycles(spark, data_dir))
+    complete = features.complete_cycles(clean_log(_failures(spark, data_dir)))
     units = materialize(complete.groupBy("unit").agg(F.count("*").alias("feature_rows")))
     return with_test_flag(units, ["unit"]).selectExpr(
         "unit", "feature_rows", "is_test", "test_size AS test_units"
     )
 
 
-def _failure_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_cycles(read_table(spark, data_dir, "failure_cycles"))
+def _failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "failure_cycles")
 
 
-def _service_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_cycles(read_table(spark, data_dir, "service_cycles"))
+def _service(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_cycles")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.models.store import load_scaler
 from fleetlife.operators import audits, profiling, sensor_faults
-from fleetlife.operators.cycles import current_cycles
+from fleetlife.operators.cycles import clean_log, current_cycles
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.survival import survival_curve
 from fleetlife.sources.data_files import TEST
@@ -34,13 +34,13 @@ def audit_unit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing readings, range and spread of each channel, for failed and running engines."""
     return profiling.dataset_statistics(
-        {name: _cycles(spark, data_dir, f"{name}_cycles") for name in ("failure", "service")}
+        {name: read_table(spark, data_dir, f"{name}_cycles") for name in ("failure", "service")}
     )
 
 
 def sensor_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled series of two sensors on three failed units, for a first look."""
-    return profiling.sensor_traces(_cycles(spark, data_dir, "failure_cycles"))
+    return profiling.sensor_traces(current_cycles(read_table(spark, data_dir, "failure_cycles")))
 
 
 def wear_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,22 +49,27 @@ def wear_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.wear_curves(with_rul(current_cycles(log), log))
 
 
+def sensor_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sensors follow wear on every engine alike, and end at a common level."""
+    return profiling.sensor_suitability(current_cycles(read_table(spark, data_dir, "failure_cycles")))
+
+
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the channels in service still look like those that a model was trained on."""
     return profiling.sensor_drift(
-        _cycles(spark, data_dir, "failure_cycles"), _cycles(spark, data_dir, "service_cycles")
+        read_table(spark, data_dir, "failure_cycles"), read_table(spark, data_dir, "service_cycles")
     )
 
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor that should vary is frozen on one unit."""
-    return sensor_faults.stuck_stretches(_cycles(spark, data_dir, "service_cycles"))
+    return sensor_faults.stuck_stretches(clean_log(read_table(spark, data_dir, "service_cycles")))
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that jump far from their unit's recent level."""
-    cycles = _cycles(spark, data_dir, "service_cycles")
-    return sensor_faults.spikes(cycles, load_scaler(spark, data_dir))
+    log = read_table(spark, data_dir, "service_cycles")
+    return sensor_faults.spikes(clean_log(log), load_scaler(spark, data_dir))
 
 
 def lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +81,9 @@ def lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of every channel in service."""
-    return profiling.approx_sensor_quantiles(_cycles(spark, data_dir, "service_cycles"))
+    return profiling.approx_sensor_quantiles(current_cycles(read_table(spark, data_dir, "service_cycles")))
 
 
 def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate numbers of units and cycles that reported, per month and overall."""
     return profiling.approx_active_units(read_table(spark, data_dir, "service_cycles"))
-
-
-def _cycles(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return current_cycles(read_table(spark, data_dir, table))

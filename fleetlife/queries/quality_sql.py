@@ -75,6 +75,18 @@ WEAR_CURVES = f"""
            min(value) AS min_value, max(value) AS max_value, {_SPREAD} AS std
     FROM failure_readings WHERE channel IN {SENSORS} AND value IS NOT NULL GROUP BY ALL"""
 
+SENSOR_SUITABILITY = f"""
+    WITH {FAILURE}, lives AS (
+        SELECT channel, if(min(value) = max(value), 0, corr(value, time)) AS trend,
+               first(value ORDER BY time) AS at_start, last(value ORDER BY time) AS at_end
+        FROM failure_readings WHERE channel IN {SENSORS} AND value IS NOT NULL
+        GROUP BY channel, unit HAVING count(*) >= 10
+    )
+    SELECT channel AS sensor, count(*) AS units, avg(trend) AS mean_trend,
+           abs(sum(trend)) / nullif(sum(abs(trend)), 0) AS agreement,
+           exp(-stddev_pop(at_end) / nullif(avg(abs(at_end - at_start)), 0)) AS prognosability
+    FROM lives GROUP BY channel"""
+
 SENSOR_DRIFT = f"""
     WITH {FAILURE}, {SERVICE}, pooled AS (
         SELECT channel, value, value AS t, NULL AS s FROM failure_readings

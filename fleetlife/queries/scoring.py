@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.models import diagnostics, forest
-from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import load_model
-from fleetlife.operators.cycles import current_cycles
 from fleetlife.operators.features import FeatureSet
 from fleetlife.plans import scoring
 from fleetlife.sources.data_files import TEST
@@ -18,13 +16,18 @@ from fleetlife.sources.truth_text import parse_truth_texts
 
 def predict_rul(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remaining life at every complete cycle of the fleet in service."""
-    return load_model(spark, data_dir).predict(_cycles(spark, data_dir))
+    return load_model(spark, data_dir).predict(_service(spark, data_dir))
 
 
 def latest_rul_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet in service by its latest prediction, most urgent first."""
-    log = read_table(spark, data_dir, "service_cycles")
-    return scoring.rank_by_urgency(load_model(spark, data_dir), log)
+    return scoring.rank_by_urgency(load_model(spark, data_dir), _service(spark, data_dir))
+
+
+def safe_rul_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's latest prediction, with the life that nine in ten such engines still reached."""
+    failures = read_table(spark, data_dir, "failure_cycles")
+    return scoring.safe_remaining_life(load_model(spark, data_dir), _service(spark, data_dir), failures)
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,25 +38,25 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prediction with an uncertainty band from the disagreement among the trees."""
     model = load_model(spark, data_dir)
-    return diagnostics.prediction_spread(model.vectors(_cycles(spark, data_dir)), model.forest)
+    return diagnostics.prediction_spread(model.vectors(_service(spark, data_dir)), model.forest)
 
 
 def explain_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each channel contributes to each unit's latest prediction."""
     model = load_model(spark, data_dir)
-    return diagnostics.channel_contributions(model.latest_vectors(_cycles(spark, data_dir)), model)
+    return diagnostics.channel_contributions(model.latest_vectors(_service(spark, data_dir)), model)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the error on real outcomes grows when one channel is shuffled."""
     model = load_model(spark, data_dir)
-    return diagnostics.permutation_importance(_labelled_vectors(spark, data_dir, model), model)
+    return diagnostics.permutation_importance(model, _service(spark, data_dir), _truth(spark, data_dir))
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error on real outcomes by the number of trees used."""
     model = load_model(spark, data_dir)
-    return diagnostics.forest_size_curve(_labelled_vectors(spark, data_dir, model), model.forest)
+    return diagnostics.forest_size_curve(model, _service(spark, data_dir), _truth(spark, data_dir))
 
 
 def last_cycle_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +73,15 @@ def report_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the report's front page: metrics, best and worst unit, and the top ten features."""
     return scoring.write_service_summary(
         load_model(spark, data_dir),
-        read_table(spark, data_dir, "service_cycles"),
-        read_table(spark, data_dir, "service_truth"),
+        _service(spark, data_dir),
+        _truth(spark, data_dir),
         output_dir or new_folder(spark, "report"),
     )
 
 
-def _cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_cycles(read_table(spark, data_dir, "service_cycles"))
+def _service(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_cycles")
 
 
-def _labelled_vectors(spark: SparkSession, data_dir: str, model: RulModel) -> DataFrame:
-    log = read_table(spark, data_dir, "service_cycles")
-    return scoring.vectors_with_truth(model, log, read_table(spark, data_dir, "service_truth"))
+def _truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "service_truth")

@@ -3,17 +3,17 @@
 from fleetlife.queries import common_sql as sql
 from fleetlife.queries.features_sql import SCORING_FEATURES
 
-_SERVICE_WALK = f"WITH RECURSIVE {SCORING_FEATURES}, {sql.forest_walk()}"
+SERVICE_WALK = f"WITH RECURSIVE {SCORING_FEATURES}, {sql.forest_walk()}"
 
 TEST_FILE_WALK = f"""
     WITH RECURSIVE {sql.LINES}, {sql.TRUTH}, {sql.text_cycles("test")},
     {sql.deployed_scaled("text_cycles")}, {sql.complete("source, unit")},
     {sql.forest_walk("source, unit")}"""
 
-PREDICT_RUL = f"{_SERVICE_WALK} SELECT unit, time, predicted_rul FROM predictions"
+PREDICT_RUL = f"{SERVICE_WALK} SELECT unit, time, predicted_rul FROM predictions"
 
 LATEST_RUL_RANKING = f"""
-    {_SERVICE_WALK}, latest AS (
+    {SERVICE_WALK}, latest AS (
         SELECT unit, max(time) AS scored_time, arg_max(predicted_rul, time) AS predicted_rul
         FROM predictions GROUP BY unit
     )
@@ -38,14 +38,14 @@ FEATURE_IMPORTANCES = f"""
     FROM importances"""
 
 PREDICTION_SPREAD = f"""
-    {_SERVICE_WALK}
+    {SERVICE_WALK}
     SELECT unit, time, avg(value) AS predicted_rul, stddev_pop(value) AS tree_std,
            list_sort(list(value))[ceil(count(*) / 10)::int] AS low_rul,
            list_sort(list(value))[ceil(9 * count(*) / 10)::int] AS high_rul
     FROM votes GROUP BY unit, time"""
 
 EXPLAIN_LATEST_PREDICTIONS = f"""
-    {_SERVICE_WALK}, credits AS (
+    {SERVICE_WALK}, credits AS (
         SELECT unit, time, split_part(feature, '_', 1) AS channel,
                sum(child.value - above.value) AS credit
         FROM walk JOIN nodes child USING (tree_id, node)
@@ -62,7 +62,7 @@ EXPLAIN_LATEST_PREDICTIONS = f"""
     FROM latest LEFT JOIN credits USING (unit, time, channel)"""
 
 FOREST_SIZE_CURVE = f"""
-    {_SERVICE_WALK}, misses AS (
+    {SERVICE_WALK}, misses AS (
         SELECT tree_id, final_rul + last_time - time
                - avg(value) OVER (PARTITION BY unit, time ORDER BY tree_id) AS miss
         FROM votes JOIN service_truth USING (unit)

@@ -45,6 +45,9 @@ def cycle_key(rows: DataFrame) -> list[str]:
     return [*engine_key(rows), "time"]
 
 
-def version_column(log: DataFrame) -> str:
-    """The column that is greatest in a cycle's newest delivery: a loader's id, or a line number."""
-    return "reading_id" if "reading_id" in log.columns else "line_no"
+def version_key(rows: DataFrame) -> list[str]:
+    """The column that is greatest in a cycle's newest delivery: a loader's id, or a line number.
+
+    Rows without one are taken to hold every cycle once.
+    """
+    return [column for column in ("reading_id", "line_no") if column in rows.columns]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from threading import Lock
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -49,6 +49,11 @@ def map_concurrently(
         return [job.result() for job in running]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent jobs side by side, and return their results in order."""
+    return map_concurrently(spark, lambda job: job(), jobs)
+
+
 def once(compute: Callable[[], Result]) -> Callable[[], Result]:
     """Defer `compute` until it is needed, and share its result among concurrent jobs."""
     lock, cached = Lock(), cache(compute)

@@ -7,7 +7,7 @@ is created last, so the scheme also holds on object stores.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
@@ -70,6 +70,18 @@ class Versions:
         yield number
         mark_finished(self._spark, self.path(number))
 
+    def write(self, rows: DataFrame) -> None:
+        """Add a version that is one Parquet table."""
+        with self.add() as number:
+            rows.write.parquet(self.path(number))
+
+    def read(self) -> DataFrame:
+        """The table that `write` added last."""
+        number = self.latest()
+        if number is None:
+            raise FileNotFoundError(f"{self._folder} has no finished version.")
+        return self._spark.read.parquet(self.path(number))
+
     def _begun(self) -> list[int]:
         return [int(name[1:]) for name in match_names(self._spark, f"{self._folder}/v{'[0-9]' * 8}")]
 

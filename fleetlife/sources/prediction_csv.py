@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.session import shuffle_width
+from fleetlife.sources import folders
 from fleetlife.sources.text_lines import number_lines, scan_lines
 
 HEADER = "unit,time,predicted_RUL"
@@ -38,6 +39,8 @@ def read_prediction_csv(spark: SparkSession, output_dir: str, per: str) -> DataF
 
 def read_numbered_prediction_csv(spark: SparkSession, output_dir: str, per: str) -> DataFrame:
     """The same rows with `row_no`, their place in their subfolder, headers not counted."""
+    if not folders.match_names(spark, f"{output_dir}/predictions/{per}=*"):
+        return read_prediction_csv(spark, output_dir, per).withColumn("row_no", F.lit(None).cast("bigint"))
     reader = spark.read.schema(f"value string, {per} string")
     lines = scan_lines(reader, [f"{output_dir}/predictions"], skip=HEADER)
     return (

@@ -10,8 +10,8 @@ from fleetlife.functions import errors
 from fleetlife.functions.dates import utc_date, utc_week_start
 from fleetlife.functions.numeric import is_finite
 from fleetlife.operators.cycles import channel_name, distinct_cycles, has_key, long_readings
-from fleetlife.operators.evaluation import WARNING_RUL
 from fleetlife.operators.labels import with_rul
+from fleetlife.operators.maintenance import WARNING_RUL
 from fleetlife.operators.scaling import Scaler
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.sources.scratch import materialize

@@ -1,6 +1,8 @@
-"""Running SQL on DuckDB, and comparing tables regardless of row order."""
+"""Helpers that compare results, plans and files with what is expected."""
 
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,18 @@ def assert_same_rows(
             assert not different, f"{name} differs in {len(different)} rows, such as {different[:3]}"
 
 
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     exact = [

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from fleetlife.models.store import load_model
+from fleetlife.operators import groups
 from fleetlife.session import local_session
+from fleetlife.sources.tables import read_table
 from tests import fleets
 
 
@@ -31,3 +34,45 @@ def awkward_fleet(tmp_path_factory, sample_fleet):
 @pytest.fixture(scope="session")
 def empty_fleet(tmp_path_factory, sample_fleet):
     return fleets.write_empty_fleet(tmp_path_factory.mktemp("empty"), sample_fleet)
+
+
+@pytest.fixture(scope="session")
+def failure_log(spark, awkward_fleet):
+    return read_table(spark, awkward_fleet, "failure_cycles")
+
+
+@pytest.fixture(scope="session")
+def service_log(spark, awkward_fleet):
+    return read_table(spark, awkward_fleet, "service_cycles")
+
+
+@pytest.fixture(scope="session")
+def service_truth(spark, awkward_fleet):
+    return read_table(spark, awkward_fleet, "service_truth")
+
+
+@pytest.fixture(scope="session")
+def deployed_model(spark, sample_fleet):
+    return load_model(spark, sample_fleet)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes a session setting until the test ends."""
+    originals = {}
+
+    def change(key, value):
+        originals.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch, configure):
+    """Runs a test as usual, and again as if every side table were too large to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+        configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,9 +8,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators.history import BLOCK_CYCLES, REGION_CYCLES
-from fleetlife.schema import CHANNELS, FLAT_SENSORS
+from fleetlife.schema import CHANNELS, DELIVERIES, FLAT_SENSORS
+from fleetlife.sources.scratch import literal_table
 
 START = datetime(2025, 1, 1, 23, tzinfo=UTC)
 
@@ -47,17 +49,38 @@ _BAD_LINES = [
     "1 2 inf",
     "1 2 47,25",
     "1 2 12.5d",
-    "1 2 ４２",
+    "1 2 \uff14\uff12",
     "1 2 -nan",
     "1 2 .",
     "1 2 1e",
-    "1 2 3 ",
+    "1 2 3\u2028",
     "1 2 3\x0b4",
     "1 2" + " 0" * 25,
 ]
 _UNUSUAL_LINES = ["90 1", "\t0090  2 nAn 1e999 -1e999 .5 5. +1E-3\r4 ", "123456789012345678 1 0"]
 
 
+def log_of(spark: SparkSession, **series: list) -> DataFrame:
+    """The log of unit 1 with the given channels' readings. All other channels read 1."""
+    steps = [dict(zip(series, values, strict=True)) for values in zip(*series.values(), strict=True)]
+    rows = [
+        (time, 1, time, *[step.get(channel, 1.0) for channel in CHANNELS], START)
+        for time, step in enumerate(steps, 1)
+    ]
+    return literal_table(spark, rows, DELIVERIES)
+
+
+def write_text_files(folder: Path, data_dir: str) -> str:
+    """The text tables of a fleet as the files that they describe."""
+    folder.mkdir(exist_ok=True)
+    lines = pq.read_table(f"{data_dir}/telemetry_lines.parquet").to_pandas().sort_values("line_no")
+    for (kind, source), file in lines.groupby(["kind", "source"]):
+        (folder / f"{kind}_{source}.txt").write_bytes("".join(file["line"] + "\n").encode())
+    for file in pq.read_table(f"{data_dir}/rul_texts.parquet").to_pylist():
+        (folder / f"RUL_{file['source']}.txt").write_bytes(file["content"].encode())
+    return str(folder)
+
+
 def write_empty_fleet(folder: Path, template_dir: str) -> str:
     """The deployed model of `template_dir`, with no data at all."""
     return _write(folder, template_dir, dict.fromkeys(_DATA_TABLES, []))
