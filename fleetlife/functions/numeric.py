@@ -1,5 +1,6 @@
 """Scalar and aggregate expressions for sensor readings."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -16,6 +17,15 @@ def finite_or_null(value: str) -> str:
     return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
+def all_finite(columns: Sequence[str]) -> str:
+    """SQL for whether all columns hold finite numbers, which are those that give 0 when multiplied by 0.
+
+    Unlike a comparison per column this has no branches, so the JVM compiles it several times faster.
+    """
+    zeros = " + ".join(f"{column} * 0D" for column in columns)
+    return f"({zeros} <=> 0D)"
+
+
 def double_literal(value: float | None) -> str:
     """SQL for exactly this double."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

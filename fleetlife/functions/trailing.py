@@ -1,44 +1,45 @@
 """SQL for statistics over a row and the rows before it.
 
-The expressions read the `previous1`, `previous2`, ... columns that `history.with_previous` adds.
-Null propagates through their arithmetic, so a statistic exists only where its whole window does.
-They are SQL text because a feature table needs about a hundred of them, and text reaches the JVM
-in one call.
+The expressions read the structs `previous0` (the row itself), `previous1`, ... that
+`history.with_previous` adds. Every row of a window enters the arithmetic, so a statistic is a finite
+number only if its whole window is. All are built from differences of readings, which lose no digits
+to the readings' size and are exactly 0 for equal ones.
+
+They are SQL text because a feature table needs about a hundred of them, and text reaches the JVM in
+one call.
 """
 
 
 def earlier(column: str, rows_back: int) -> str:
-    """The column's value `rows_back` rows earlier; 0 is the row itself."""
-    return f"previous{rows_back}.{column}" if rows_back else column
+    """The column's value `rows_back` rows earlier."""
+    return f"previous{rows_back}.{column}"
 
 
-def rolling_mean(column: str, window: int) -> str:
-    """Mean of the last `window` rows, this one included."""
-    return f"({column} + ({' + '.join(_offsets(column, window))}) / {window}D)"
+def mean_offset(column: str, window: int) -> str:
+    """How far the mean of the last `window` rows, this one included, lies above this row."""
+    return f"({' + '.join(_offsets(column, window - 1))}) / {window}D"
 
 
 def rolling_std(column: str, window: int) -> str:
     """Sample standard deviation of the last `window` rows, this one included."""
-    offsets = _offsets(column, window)
+    offsets = _offsets(column, window - 1)
     squares = " + ".join(f"pow({offset}, 2D)" for offset in offsets)
     return f"sqrt(({squares} - pow({' + '.join(offsets)}, 2D) / {window}D) / {window - 1}D)"
 
 
-def delta(column: str) -> str:
+def delta(column: str, rows_back: int = 0) -> str:
     """Change from the previous row."""
-    return f"({column} - {earlier(column, 1)})"
+    return f"({earlier(column, rows_back)} - {earlier(column, rows_back + 1)})"
 
 
 def slope(column: str, window: int) -> str:
-    """Change of the trailing `window`-row mean. All but its two end terms cancel."""
-    change = f"({column} - {earlier(column, window)}) / {window}D"
-    gaps = [f"{earlier(column, back)} IS NULL" for back in range(1, window)]
-    return f"if({' OR '.join(gaps)}, NULL, {change})" if gaps else change
+    """Change of the trailing `window`-row mean, which is the mean of the last `window` deltas."""
+    return f"({' + '.join(delta(column, back) for back in range(window))}) / {window}D"
 
 
-def preceding_mean(column: str, window: int) -> str:
-    """Mean of the `window` rows before this one."""
-    return f"(({' + '.join(earlier(column, back) for back in range(1, window + 1))}) / {window})"
+def jump(column: str, window: int) -> str:
+    """How far this row lies above the mean of the `window` rows before it."""
+    return f"-({' + '.join(_offsets(column, window))}) / {window}D"
 
 
 def all_true(flag: str, window: int) -> str:
@@ -51,6 +52,5 @@ def any_true(flag: str, window: int) -> str:
     return f"coalesce({' OR '.join(earlier(flag, back) for back in range(window))}, false)"
 
 
-def _offsets(column: str, window: int) -> list[str]:
-    """Earlier values relative to the current one: no cancellation, and 0 for equal readings."""
-    return [f"({earlier(column, back)} - {column})" for back in range(1, window)]
+def _offsets(column: str, rows: int) -> list[str]:
+    return [f"({earlier(column, back)} - {column})" for back in range(1, rows + 1)]

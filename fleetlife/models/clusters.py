@@ -5,21 +5,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlife.operators.features import FeatureSet, feature_vectors
+from fleetlife.operators.features import ALL_FEATURES, feature_vectors
 from fleetlife.operators.groups import join_group_facts, newest_rows, settle
+from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import SEED, SENSORS, cycle_key, engine_key
 from fleetlife.sources.scratch import materialize
 
-SIGNATURE = FeatureSet(selected=tuple(f"{sensor}_roll_mean" for sensor in SENSORS))
+SIGNATURE = [ALL_FEATURES[f"{sensor}_roll_mean"] for sensor in SENSORS]
 
 # Lloyd's iteration goes on until no centre moves further than this.
 _TOLERANCE = 1e-5
 _MAX_ITERATIONS = 2000
 
 
-def end_of_life_signatures(scaled: DataFrame) -> DataFrame:
+def end_of_life_signatures(windows: DataFrame, scaler: Scaler) -> DataFrame:
     """Each engine's last complete cycle, with the rolling means of all sensors as `features`."""
-    return newest_rows(feature_vectors(scaled, SIGNATURE), engine_key(scaled), "time")
+    return newest_rows(feature_vectors(windows, SIGNATURE, scaler), engine_key(windows), "time")
 
 
 def cluster_signatures(
@@ -31,7 +32,7 @@ def cluster_signatures(
     `mean_signature`, and are numbered from 1 in the order of their least engine.
     """
     labelled = _with_label(materialize(signatures), clusters, seed)
-    means = F.array(*[F.avg(F.col("features")[place]) for place in range(len(SIGNATURE.names))])
+    means = F.array(*[F.avg(F.col("features")[place]) for place in range(len(SIGNATURE))])
     summary = settle(
         labelled.groupBy("label")
         .agg(

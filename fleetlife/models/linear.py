@@ -6,10 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.functions.numeric import double_literal
+from fleetlife.functions.numeric import all_finite, double_literal
 from fleetlife.operators.covariance import Scatter, scatter_matrix
+from fleetlife.operators.cycles import newest_deliveries
+from fleetlife.operators.labels import with_rul
+from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import KEPT_SENSORS, cycle_key
-from fleetlife.sources.scratch import literal_table
+from fleetlife.session import together
+from fleetlife.sources.scratch import literal_table, materialize
 
 # A correlation matrix with an eigenvalue below this is singular but for rounding.
 _SINGULAR = 1e-12
@@ -44,44 +48,54 @@ def ridge_weights(vectors: DataFrame, names: Sequence[str], penalty: float = 0.0
     return literal_table(vectors.sparkSession, terms, "term string, weight double")
 
 
-def health_index(scaled: DataFrame, sensors: Sequence[str] = KEPT_SENSORS) -> DataFrame:
-    """The first principal component of the sensors, signed to rise with `rul`.
+def health_index(failure_log: DataFrame, sensors: Sequence[str] = KEPT_SENSORS) -> DataFrame:
+    """Per cycle, the first principal component of the sensors' z-scores, signed to rise with `rul`.
 
     Cycles that lack one of the sensors are left out.
     """
-    usable = scaled.dropna(subset=list(sensors))
+    labelled = with_rul(_usable(failure_log, sensors), failure_log)
+    scaler, usable = together(
+        failure_log.sparkSession,
+        lambda: Scaler.fit(failure_log),
+        lambda: materialize(labelled.select(*cycle_key(labelled), "rul", *sensors)),
+    )
     _, mean, scatter = _with_label(usable, f"array({', '.join(sensors)})", len(sensors))
-    direction = np.linalg.eigh(scatter[:-1, :-1]).eigenvectors[:, -1]
-    if direction @ scatter[:-1, -1] < 0:
-        direction = -direction
-    health = _projection(sensors, mean, direction)
-    return usable.selectExpr(*cycle_key(scaled), "rul", f"{health} AS health")
+    scales = np.array([scaler[sensor].scale or 1 for sensor in sensors])
+    weights = np.linalg.eigh(scatter[:-1, :-1] / np.outer(scales, scales)).eigenvectors[:, -1] / scales
+    if weights @ scatter[:-1, -1] < 0:
+        weights = -weights
+    health = f"{_weighted_sum(sensors, weights)} AS health"
+    return _centred(usable, sensors, mean).selectExpr(*cycle_key(usable), "rul", health)
 
 
 def anomaly_scores(
-    failed: DataFrame,
-    service: DataFrame,
+    failure_log: DataFrame,
+    service_log: DataFrame,
     sensors: Sequence[str] = KEPT_SENSORS,
     threshold: float = 50.0,
 ) -> DataFrame:
-    """Squared Mahalanobis distance of service cycles from healthy ones.
+    """Squared Mahalanobis distance of service cycles from the first quarter of failed engines' lives.
 
-    Healthy is the first quarter of life of the `failed` cycles, which need `last_time`. Cycles that
-    lack one of the sensors are left out. If the healthy covariance is singular, scores are null.
+    Cycles that lack one of the sensors are left out. If the healthy covariance is singular, scores
+    are null.
     """
-    healthy = failed.where("time <= last_time / 4").dropna(subset=list(sensors))
+    healthy = with_rul(_usable(failure_log, sensors), failure_log).where("time <= last_time / 4")
     summary = scatter_matrix(healthy, f"array({', '.join(sensors)})", len(sensors))
     whitening = _whitening(summary)
     score = double_literal(None)
     if whitening is not None:
-        score = " + ".join(f"pow({_projection(sensors, summary.mean, row)}, 2)" for row in whitening)
+        score = " + ".join(f"pow({_weighted_sum(sensors, row)}, 2)" for row in whitening)
     return (
-        service.dropna(subset=list(sensors))
-        .selectExpr(*cycle_key(service), f"{score} AS score")
+        _centred(_usable(service_log, sensors), sensors, summary.mean)
+        .selectExpr(*cycle_key(service_log), f"{score} AS score")
         .withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))
     )
 
 
+def _usable(log: DataFrame, sensors: Sequence[str]) -> DataFrame:
+    return newest_deliveries(log).where(all_finite(sensors))
+
+
 def _with_label(rows: DataFrame, vector: str, width: int) -> Scatter:
     return scatter_matrix(rows, f"concat({vector}, array(double(rul)))", width + 1)
 
@@ -97,9 +111,12 @@ def _whitening(summary: Scatter) -> np.ndarray | None:
     return np.tril(np.linalg.inv(np.linalg.cholesky(correlation))) / spreads * np.sqrt(summary.n - 1)
 
 
-def _projection(columns: Sequence[str], centre: np.ndarray, weights: np.ndarray) -> str:
-    return " + ".join(
-        f"({column} - {double_literal(centre[i])}) * {double_literal(weights[i])}"
-        for i, column in enumerate(columns)
-        if weights[i]
-    )
+def _centred(usable: DataFrame, columns: Sequence[str], centre: np.ndarray) -> DataFrame:
+    """Subtract the centre. `coalesce` tells Spark that there is no null, which shrinks the generated code."""
+    shifted = {name: f"coalesce({name} - {double_literal(centre[i])}, 0D)" for i, name in enumerate(columns)}
+    return usable.withColumns({name: F.expr(sql) for name, sql in shifted.items()})
+
+
+def _weighted_sum(columns: Sequence[str], weights: np.ndarray) -> str:
+    terms = zip(columns, weights, strict=True)
+    return " + ".join(f"{column} * {double_literal(weight)}" for column, weight in terms if weight)

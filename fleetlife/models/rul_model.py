@@ -2,11 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from fleetlife.models.forest import Forest, feature_importances
-from fleetlife.operators.cycles import clean_log
-from fleetlife.operators.features import FeatureSet, feature_vectors
+from fleetlife.operators.features import FeatureSet, feature_table, feature_vectors, vector_sql, with_windows
 from fleetlife.operators.groups import newest_rows
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import cycle_key, engine_key
@@ -14,7 +13,7 @@ from fleetlife.schema import cycle_key, engine_key
 
 @dataclass(frozen=True)
 class RulModel:
-    """Everything that turns raw readings into remaining life."""
+    """Everything that turns raw readings into remaining life. Nothing is fitted on the logs it is given."""
 
     scaler: Scaler
     feature_set: FeatureSet
@@ -25,22 +24,35 @@ class RulModel:
         if needed > given:
             raise ValueError(f"The forest tests {needed} features, but there are only {given}.")
 
+    def predict(self, log: DataFrame) -> DataFrame:
+        """Key and `predicted_rul` of every complete cycle."""
+        return self._score(self.vectors(log))
+
+    def predict_latest(self, log: DataFrame) -> DataFrame:
+        """The same for each engine's last complete cycle. No other goes through the forest."""
+        return self._score(self.latest_vectors(log))
+
+    def prediction(self) -> Column:
+        """The prediction for complete rows of `with_windows`, which several models can share."""
+        return self.forest.predict(vector_sql(self.feature_set.features.values(), self.scaler))
+
     def vectors(self, log: DataFrame) -> DataFrame:
-        """The feature vector of every complete cycle. Nothing is fitted on the `log`."""
-        return feature_vectors(self.scaler.transform(clean_log(log)), self.feature_set)
+        """The feature vector of every complete cycle."""
+        windows = with_windows(log, self.feature_set.lookback)
+        return feature_vectors(windows, self.feature_set.features.values(), self.scaler)
 
     def latest_vectors(self, log: DataFrame) -> DataFrame:
         """The feature vector of each engine's last complete cycle."""
         return newest_rows(self.vectors(log), engine_key(log), "time")
 
-    def predict(self, log: DataFrame) -> DataFrame:
-        """Key and `predicted_rul` of every complete cycle."""
-        return self.score(self.vectors(log))
-
-    def score(self, vectors: DataFrame) -> DataFrame:
-        """Key and `predicted_rul` for feature vectors."""
-        return vectors.select(*cycle_key(vectors), self.forest.predict().alias("predicted_rul"))
+    def table(self, log: DataFrame) -> DataFrame:
+        """The features of every complete cycle, as one named column each."""
+        windows = with_windows(log, self.feature_set.lookback)
+        return feature_table(windows, self.feature_set.features, self.scaler)
 
     def importances(self) -> DataFrame:
         """The features by name, with importance and rank."""
         return feature_importances(self.forest.to_table(), self.feature_set.names)
+
+    def _score(self, vectors: DataFrame) -> DataFrame:
+        return vectors.select(*cycle_key(vectors), self.forest.predict().alias("predicted_rul"))

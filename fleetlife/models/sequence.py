@@ -6,7 +6,7 @@ and Spark averages the results.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from fleetlife.functions.arrow import to_matrix
 from fleetlife.models import store
 from fleetlife.models.recurrent_cell import Network
-from fleetlife.operators.cycles import clean_log, current_cycles
-from fleetlife.operators.history import BLOCK, overlapping_blocks, own_block
+from fleetlife.operators.cycles import distinct_cycles, has_key
+from fleetlife.operators.history import BLOCK, LANE, overlapping_blocks, own_block
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.scaling import Scaler
-from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key, version_key
-from fleetlife.session import shuffle_width
-from fleetlife.sources.scratch import literal_table, materialize
+from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key
+from fleetlife.session import shuffle_width, together
+from fleetlife.sources.scratch import literal_table
 
-# Z-scores are clipped here, so that one spike cannot wipe out the state. A null enters as 0.
+# Z-scores are clipped here, so that one spike cannot wipe out the state. A missing one enters as 0.
 _CLIP = 6
 _SHARD_ROWS = 4000
 _SCORING_BATCH = 256
@@ -59,36 +59,39 @@ class SequenceModel:
     @classmethod
     def fit(cls, log: DataFrame, settings: SequenceSettings) -> "SequenceModel":
         """Train on every cycle of a run-to-failure log."""
-        labelled = materialize(with_rul(current_cycles(log), log).drop(*version_key(log)))
-        scaler, network = Scaler.fit(labelled), Network(len(CHANNELS), settings.hidden)
-        size, mean, scale = labelled.selectExpr("count(*)", "avg(rul)", "stddev_pop(rul)").first()
-        scale = scale or 1.0
-        targeted = labelled.withColumn("target", (F.col("rul") - F.lit(mean)) / scale)
-        shards = _shards(scaler.transform(targeted), size, settings.length, ["target"]).persist()
-
-        weights = network.initial_weights(settings.seed)
+        blocks, scaler = together(
+            log.sparkSession, lambda: _blocks(log, settings.length), lambda: Scaler.fit(log)
+        )
+        shards = _deal(with_rul(blocks, log), log).persist()
         try:
-            for epoch in range(settings.epochs if size else 0):
-                weights = _run_epoch(shards, network, weights, epoch, settings)
+            mean, scale = shards.where("is_own").selectExpr("avg(rul)", "stddev_pop(rul)").first()
+            weights = Network(len(CHANNELS), settings.hidden).initial_weights(settings.seed)
+            model = cls(scaler, settings.length, settings.hidden, mean, scale or 1.0, weights)
+            for epoch in range(0 if mean is None else settings.epochs):
+                model = replace(model, weights=_run_epoch(shards, model, epoch, settings))
+            return model
         finally:
             shards.unpersist()
-        return cls(scaler, settings.length, settings.hidden, mean, scale, weights)
+
+    @property
+    def network(self) -> Network:
+        """The layers that `weights` belong to."""
+        return Network(len(CHANNELS), self.hidden)
 
     def predict(self, log: DataFrame) -> DataFrame:
         """`predicted_rul` for every cycle, complete or not, from it and the cycles before it."""
-        network, weights, length = Network(len(CHANNELS), self.hidden), self.weights, self.length
         key = cycle_key(log)
 
         def score(table: pa.Table) -> pa.Table:
-            shard = _Shard(table, length, np.float64)
+            shard = _Shard(table, self, np.float64)
             batches = np.array_split(shard.ends, len(shard.ends) // _SCORING_BATCH + 1)
-            outputs = [network.predict(weights, *shard.sequences(ends)) for ends in batches]
+            outputs = [self.network.predict(self.weights, *shard.sequences(ends)) for ends in batches]
             return shard.rows.select(key).take(shard.ends).append_column("output", outputs)
 
         schema = log.select(*key, F.lit(None).cast("double").alias("output")).schema
         rul = F.col("output") * self.rul_scale + F.lit(self.rul_mean)
         return (
-            _shards(self.scaler.transform(clean_log(log)), log.count(), length, [])
+            _deal(_blocks(log, self.length), log)
             .groupBy("shard")
             .applyInArrow(score, schema)
             .select(*key, F.when(rul < 0, 0.0).otherwise(rul).alias("predicted_rul"))
@@ -114,13 +117,16 @@ class SequenceModel:
 class _Shard:
     """The blocks of one shard in time order. `ends` are the rows that are not borrowed copies."""
 
-    def __init__(self, table: pa.Table, length: int, dtype: type):
+    def __init__(self, table: pa.Table, model: SequenceModel, dtype: type):
         block = [name for name in ("source", "unit", BLOCK) if name in table.column_names]
         self.rows = table.sort_by([(name, "ascending") for name in (*block, "time")])
         self.ends = np.flatnonzero(self.rows["is_own"].to_numpy())
-        self._inputs = to_matrix(self.rows["inputs"]).astype(dtype)
         self._earlier_rows = self.rows.select(block).to_pandas().groupby(block).cumcount().to_numpy()
-        self._rows_back = np.arange(length)[::-1, None]
+        self._rows_back = np.arange(model.length)[::-1, None]
+
+        means, scales = np.array([(entry.mean, entry.scale) for entry in model.scaler.channels], float).T
+        z_scores = (to_matrix(self.rows["readings"]) - means) / scales
+        self._inputs = np.nan_to_num(z_scores, posinf=0, neginf=0).clip(-_CLIP, _CLIP).astype(dtype)
 
     def sequences(self, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The steps that lead up to the rows `ends`, and which of them exist."""
@@ -128,33 +134,36 @@ class _Shard:
         return self._inputs[ends - self._rows_back * present], present.astype(self._inputs.dtype)
 
 
-def _shards(scaled: DataFrame, size: int, length: int, keep: list[str]) -> DataFrame:
-    """Overlapping blocks, partitioned by `shard`. Sequences are cut from them only inside tasks."""
-    clipped = ", ".join(f"greatest(-{_CLIP}, least({_CLIP}, zeroifnull({c})))" for c in CHANNELS)
-    inputs = scaled.selectExpr(
-        *cycle_key(scaled), *version_key(scaled), *keep, f"CAST(array({clipped}) AS array<float>) AS inputs"
-    )
-    shard = F.pmod(F.xxhash64(*engine_key(scaled), BLOCK), size // _SHARD_ROWS + 1).cast("int")
-    return (
-        overlapping_blocks(inputs, engine_key(scaled), length - 1)
-        .withColumns({"is_own": F.col(BLOCK) == own_block(), "shard": shard})
-        .repartitionById(shuffle_width(scaled.sparkSession), "shard")
+def _blocks(log: DataFrame, length: int) -> DataFrame:
+    """The log in overlapping blocks. Sequences are cut from them only inside tasks."""
+    blocks = overlapping_blocks(log.where(has_key()), engine_key(log), length - 1)
+    return blocks.select(
+        *cycle_key(log),
+        LANE,
+        BLOCK,
+        (F.col(BLOCK) == own_block()).alias("is_own"),
+        F.array(*CHANNELS).alias("readings"),
     )
 
 
-def _run_epoch(
-    shards: DataFrame, network: Network, weights: np.ndarray, epoch: int, settings: SequenceSettings
-) -> np.ndarray:
-    """Let every shard run Adam from `weights`; return the results' mean, weighted by cycles."""
+def _deal(blocks: DataFrame, log: DataFrame) -> DataFrame:
+    """Partition whole blocks by `shard`."""
+    shards = distinct_cycles(log).count() // _SHARD_ROWS + 1
+    shard = F.pmod(F.xxhash64(*engine_key(log), BLOCK), shards).cast("int")
+    return blocks.withColumn("shard", shard).repartitionById(shuffle_width(log.sparkSession), "shard")
+
+
+def _run_epoch(shards: DataFrame, model: SequenceModel, epoch: int, settings: SequenceSettings) -> np.ndarray:
+    """Let every shard run Adam from the model's weights; return the results' mean, weighted by cycles."""
     rate = settings.learning_rate * (1 - epoch / settings.epochs)
 
     def improve(table: pa.Table) -> pa.Table:
-        shard = _Shard(table, settings.length, np.float32)
-        targets = shard.rows["target"].to_numpy().astype(np.float32)
+        shard = _Shard(table, model, np.float32)
+        targets = ((shard.rows["rul"].to_numpy() - model.rul_mean) / model.rul_scale).astype(np.float32)
         random = np.random.default_rng([settings.seed, epoch, table["shard"][0].as_py()])
-        local, momentum, energy = weights.astype(np.float32), 0.0, 0.0
+        local, momentum, energy = model.weights.astype(np.float32), 0.0, 0.0
         for step, ends in enumerate(_batches(shard.ends, random, settings), 1):
-            gradient = network.gradient(local, *shard.sequences(ends), targets[ends])
+            gradient = model.network.gradient(local, *shard.sequences(ends), targets[ends])
             momentum = 0.9 * momentum + 0.1 * gradient
             energy = 0.99 * energy + 0.01 * gradient**2
             local -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)

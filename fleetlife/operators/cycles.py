@@ -1,4 +1,4 @@
-"""From raw deliveries to one current row per cycle."""
+"""From a log of deliveries to one current row per cycle."""
 
 from collections.abc import Sequence
 
@@ -15,18 +15,15 @@ def has_key() -> Column:
     return F.expr("unit IS NOT NULL AND time IS NOT NULL")
 
 
-def clean_log(log: DataFrame) -> DataFrame:
-    """The deliveries that have a key, with non-finite readings as null. Repeats stay."""
-    readings = [f"{finite_or_null(channel)} AS {channel}" for channel in CHANNELS]
-    return log.where(has_key()).selectExpr(*cycle_key(log), *version_key(log), *readings)
+def newest_deliveries(log: DataFrame) -> DataFrame:
+    """The newest delivery of every cycle. It replaces the whole row, so it can withdraw a reading."""
+    return newest_rows(log.where(has_key()), cycle_key(log), *version_key(log))
 
 
 def current_cycles(log: DataFrame) -> DataFrame:
-    """The newest clean delivery of every cycle.
-
-    A newer delivery replaces the whole row, so it can also withdraw a reading.
-    """
-    return clean_log(newest_rows(log, cycle_key(log), *version_key(log)))
+    """Key, version and readings of the `newest_deliveries`, with non-finite readings as null."""
+    readings = [f"{finite_or_null(channel)} AS {channel}" for channel in CHANNELS]
+    return newest_deliveries(log).selectExpr(*cycle_key(log), *version_key(log), *readings)
 
 
 def distinct_cycles(log: DataFrame) -> DataFrame:
@@ -34,14 +31,13 @@ def distinct_cycles(log: DataFrame) -> DataFrame:
     return log.where(has_key()).select(cycle_key(log)).distinct()
 
 
-def long_readings(
-    cycles: DataFrame, keep: Sequence[str] = (), channels: Sequence[str] = CHANNELS
-) -> DataFrame:
-    """One row per cycle and channel: `position` among `channels`, and `value`, null or not.
+def long_readings(rows: DataFrame, keep: Sequence[str] = (), channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """One row per row and channel: its `position` among `channels`, and a finite or null `value`.
 
     Grouping by a small number is much cheaper than by a name; `channel_name` restores the name.
     """
-    return cycles.selectExpr(*keep, f"posexplode(array({', '.join(channels)})) AS (position, value)")
+    readings = rows.selectExpr(*keep, f"posexplode(array({', '.join(channels)})) AS (position, value)")
+    return readings.withColumn("value", F.expr(finite_or_null("value")))
 
 
 def channel_name(channels: Sequence[str] = CHANNELS) -> Column:
@@ -50,6 +46,6 @@ def channel_name(channels: Sequence[str] = CHANNELS) -> Column:
 
 
 def with_every_channel(readings: DataFrame) -> DataFrame:
-    """Add a null reading per channel, so that aggregates list all channels even without cycles."""
+    """Add a row of nulls per position, so that aggregates list all channels even without cycles."""
     blanks = readings.sparkSession.range(0, len(CHANNELS), 1, 1).selectExpr("int(id) AS position")
     return readings.unionByName(blanks, allowMissingColumns=True)

@@ -1,37 +1,71 @@
-"""Rolling and trend features. Training and scoring share this one definition."""
+"""Rolling and trend features. Training and scoring share this one definition.
 
-from collections.abc import Sequence
+Windows are built on raw readings, and scaling is folded into the features' formulas. So one pass over
+the histories serves any number of scalers and models.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions import trailing
+from fleetlife.functions.numeric import all_finite, double_literal, finite_or_null
+from fleetlife.operators.cycles import has_key
 from fleetlife.operators.history import LANE, with_previous
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import CHANNELS, FLAT_SENSORS, SENSORS, SETTINGS, cycle_key, engine_key
 
 ROLL_WINDOW = 5
 SLOPE_WINDOW = 3
+LOOKBACK = max(ROLL_WINDOW - 1, SLOPE_WINDOW)
+
+
+class Feature(NamedTuple):
+    """A number made from one channel: the current reading if `is_level`, plus the SQL `change`.
+
+    Under scaling, the reading becomes its z-score, while a change is only divided by the scale.
+    `lookback` is the number of earlier rows that the change reads.
+    """
+
+    channel: str
+    is_level: bool
+    change: str | None = None
+    lookback: int = 0
+
+    def sql(self, scaler: Scaler | None) -> str:
+        """SQL for the feature in z units, or without a scaler in the channel's own."""
+        terms = [self.change] if self.change else []
+        if self.is_level:
+            terms.append(scaler.centred(self.channel) if scaler else self.channel)
+        total = f"({' + '.join(terms)})"
+        return f"{total} / {double_literal(scaler[self.channel].scale)}" if scaler else total
+
 
+def level_features(channels: Sequence[str]) -> dict[str, Feature]:
+    """The channels' own readings."""
+    return {channel: Feature(channel, True) for channel in channels}
 
-def rolling_columns(sensors: Sequence[str], window: int) -> dict[str, str]:
-    """Names and SQL of each sensor's rolling mean and rolling deviation."""
-    statistics = {"roll_mean": trailing.rolling_mean, "roll_std": trailing.rolling_std}
-    return {
-        f"{sensor}_{suffix}": statistic(sensor, window)
-        for sensor in sensors
-        for suffix, statistic in statistics.items()
-    }
+
+def rolling_features(sensors: Sequence[str], window: int = ROLL_WINDOW) -> dict[str, Feature]:
+    """Each sensor's mean and sample deviation over the last `window` rows."""
+    features = {}
+    for sensor in sensors:
+        offset, spread = trailing.mean_offset(sensor, window), trailing.rolling_std(sensor, window)
+        features[f"{sensor}_roll_mean"] = Feature(sensor, True, offset, window - 1)
+        features[f"{sensor}_roll_std"] = Feature(sensor, False, spread, window - 1)
+    return features
 
 
-def trend_columns(sensors: Sequence[str], window: int) -> dict[str, str]:
-    """Names and SQL of each sensor's delta and slope."""
-    columns = {}
+def trend_features(sensors: Sequence[str], window: int = SLOPE_WINDOW) -> dict[str, Feature]:
+    """Each sensor's change from the previous row, and that of its `window`-row mean."""
+    features = {}
     for sensor in sensors:
-        columns[f"{sensor}_delta"] = trailing.delta(sensor)
-        columns[f"{sensor}_slope"] = trailing.slope(sensor, window)
-    return columns
+        features[f"{sensor}_delta"] = Feature(sensor, False, trailing.delta(sensor), 1)
+        features[f"{sensor}_slope"] = Feature(sensor, False, trailing.slope(sensor, window), window)
+    return features
 
 
 @dataclass(frozen=True)
@@ -56,128 +90,119 @@ class FeatureSet:
             raise ValueError(f"Unknown sensors or features: {sorted(unknown)}")
 
     @property
-    def columns(self) -> dict[str, str]:
-        """Names and SQL of the features, over the columns that `with_windows` gives."""
+    def features(self) -> dict[str, Feature]:
+        """The features by name, in model order."""
         available = self._available()
         return {name: available[name] for name in self.selected or available}
 
     @property
     def names(self) -> list[str]:
         """Feature names in model order."""
-        return list(self.columns)
+        return list(self.features)
 
     @property
     def channel_positions(self) -> list[int]:
         """For each feature, the position of the channel that it is made from."""
-        return [CHANNELS.index(name.partition("_")[0]) for name in self.names]
+        return [CHANNELS.index(feature.channel) for feature in self.features.values()]
 
     @property
     def lookback(self) -> int:
         """Number of earlier rows that a cycle's features depend on."""
         return max(self.roll_window - 1, self.slope_window)
 
-    @property
-    def vector(self) -> str:
-        """SQL for the array of all features."""
-        return f"array({', '.join(self.columns.values())})"
-
-    def _available(self) -> dict[str, str]:
+    def _available(self) -> dict[str, Feature]:
         kept = [sensor for sensor in SENSORS if sensor not in self.flat_sensors]
-        return {
-            **{channel: channel for channel in (*SETTINGS, *kept)},
-            **rolling_columns(SENSORS, self.roll_window),
-            **trend_columns(kept, self.slope_window),
-        }
+        return (
+            level_features([*SETTINGS, *kept])
+            | rolling_features(SENSORS, self.roll_window)
+            | trend_features(kept, self.slope_window)
+        )
 
 
-ALL_FEATURES = FeatureSet(flat_sensors=())
+ALL_FEATURES = FeatureSet(flat_sensors=()).features
 
 
-def with_windows(cycles: DataFrame, lookback: int, carry: Sequence[str] = SENSORS) -> DataFrame:
-    """Add the `carry` columns of each cycle's `lookback` earlier rows, and `is_complete`.
+def with_windows(log: DataFrame, lookback: int = LOOKBACK, carry: Sequence[str] = SENSORS) -> DataFrame:
+    """The log's current cycles, with the `carry` columns of `lookback` earlier rows and `is_complete`.
 
     A cycle is complete if it has its settings, and it and those earlier rows exist with every
-    sensor, flat ones too. Only complete cycles have features.
+    sensor, flat ones too. Only complete cycles are trained on and scored.
     """
-    flagged = cycles.selectExpr("*", f"{_null_count(SENSORS)} = 0 AS has_sensors")
-    complete = f"{_null_count(SETTINGS)} = 0 AND {trailing.all_true('has_sensors', lookback + 1)}"
-    return with_previous(flagged, engine_key(cycles), ["has_sensors", *carry], lookback).selectExpr(
-        "*", f"{complete} AS is_complete"
-    )
-
+    carried = [f"{all_finite(SENSORS)} AS has_sensors", *carry]
+    is_complete = f"{all_finite(SETTINGS)} AND {trailing.all_true('has_sensors', lookback + 1)}"
+    windows = with_previous(log.where(has_key()), engine_key(log), carried, lookback)
+    return windows.withColumn("is_complete", F.expr(is_complete))
 
-def feature_vectors(scaled: DataFrame, feature_set: FeatureSet) -> DataFrame:
-    """Key, lane and the array `features` of every complete cycle."""
-    complete = with_windows(scaled, feature_set.lookback).where("is_complete")
-    return complete.selectExpr(*cycle_key(scaled), LANE, f"{feature_set.vector} AS features")
 
+def vector_sql(features: Iterable[Feature], scaler: Scaler | None) -> str:
+    """SQL for the array of the features."""
+    return f"array({', '.join(feature.sql(scaler) for feature in features)})"
 
-def feature_table(vectors: DataFrame, feature_set: FeatureSet, keep: Sequence[str]) -> DataFrame:
-    """Spread `features` into one named column each, after the `keep` columns."""
-    named = [f"features[{position}] AS {name}" for position, name in enumerate(feature_set.names)]
-    return vectors.selectExpr(*keep, *named)
 
+def feature_vectors(windows: DataFrame, features: Iterable[Feature], scaler: Scaler | None) -> DataFrame:
+    """From `with_windows`: key, lane and the array `features` of every complete cycle."""
+    vector = f"{vector_sql(features, scaler)} AS features"
+    return windows.where("is_complete").selectExpr(*cycle_key(windows), LANE, vector)
 
-def pick_features(vectors: DataFrame, available: Sequence[str], wanted: Sequence[str]) -> DataFrame:
-    """Narrow `features`, which holds the `available` entries, to the `wanted` ones."""
-    picked = ", ".join(f"features[{available.index(name)}]" for name in wanted)
-    return vectors.withColumn("features", F.expr(f"array({picked})"))
 
+def feature_table(
+    windows: DataFrame, features: Mapping[str, Feature], scaler: Scaler, keep: Sequence[str] = ()
+) -> DataFrame:
+    """From `with_windows`: key, `keep` and one named column per feature, for every complete cycle."""
+    columns = [f"{feature.sql(scaler)} AS {name}" for name, feature in features.items()]
+    return windows.where("is_complete").selectExpr(*cycle_key(windows), *keep, *columns)
 
-def scale_features(raw_vectors: DataFrame, scaler: Scaler, feature_set: FeatureSet) -> DataFrame:
-    """Turn vectors of `ALL_FEATURES` over unscaled readings into those of z-scores.
 
-    Levels shift and stretch with their channel, while spreads and changes only stretch. One pass
-    over the histories can therefore serve any number of scalers.
-    """
-    available, scaled = ALL_FEATURES.names, []
-    for name in feature_set.names:
-        channel, _, statistic = name.partition("_")
-        raw = f"features[{available.index(name)}]"
-        is_level = statistic in ("", "roll_mean")
-        scaled.append(scaler.z_score(channel, raw) if is_level else scaler.z_change(channel, raw))
-    return raw_vectors.withColumn("features", F.expr(f"array({', '.join(scaled)})"))
+def sensor_statistics(
+    log: DataFrame, features: Mapping[str, Feature], scaler: Scaler | None = None
+) -> DataFrame:
+    """The features of all cycles, complete or not. Each is null where its own window lacks a reading."""
+    channels = list(dict.fromkeys(feature.channel for feature in features.values()))
+    columns = [f"{finite_or_null(feature.sql(scaler))} AS {name}" for name, feature in features.items()]
+    lookback = max(feature.lookback for feature in features.values())
+    windows = with_previous(log.where(has_key()), engine_key(log), channels, lookback)
+    return windows.selectExpr(*cycle_key(log), *columns)
 
 
-def complete_cycles(cycles: DataFrame, lookback: int = ROLL_WINDOW - 1) -> DataFrame:
-    """The keys of complete cycles, found without carrying their readings along."""
-    return with_windows(cycles, lookback, carry=()).where("is_complete").select(cycle_key(cycles))
+def pick_features(vectors: DataFrame, available: Iterable[Feature], wanted: Iterable[Feature]) -> DataFrame:
+    """Narrow `features`, which holds the `available` entries, to the `wanted` ones."""
+    positions = ", ".join(map(str, map(list(available).index, wanted)))
+    return vectors.withColumn("features", F.expr(f"transform(array({positions}), i -> features[i])"))
 
 
-def incomplete_cycles(cycles: DataFrame, lookback: int = ROLL_WINDOW - 1) -> DataFrame:
-    """The cycles that get no features, each with the first `reason` that fits."""
-    counted = cycles.selectExpr("*", f"{_null_count(CHANNELS)} AS null_channels")
-    reason = (
-        F.when(F.expr(trailing.earlier("has_sensors", lookback)).isNull(), "warm_up")
-        .when(F.col("null_channels") > 0, "own_reading")
-        .otherwise("earlier_reading")
-    )
-    return (
-        with_windows(counted, lookback, carry=())
-        .where("NOT is_complete")
-        .select(*cycle_key(cycles), reason.alias("reason"), "null_channels")
-    )
+def scale_features(raw_vectors: DataFrame, wanted: Iterable[Feature], scaler: Scaler) -> DataFrame:
+    """Turn stored, unscaled vectors of `ALL_FEATURES` into scaled ones of the `wanted` features."""
+    available, rules = list(ALL_FEATURES.values()), []
+    for feature in wanted:
+        shift = double_literal(scaler[feature.channel].mean if feature.is_level else 0)
+        scale = double_literal(scaler[feature.channel].scale)
+        rules.append(f"struct({available.index(feature)} AS i, {shift} AS shift, {scale} AS scale)")
+    scaled = f"transform(array({', '.join(rules)}), rule -> (features[rule.i] - rule.shift) / rule.scale)"
+    return raw_vectors.withColumn("features", F.expr(scaled))
 
 
-def rolling_statistics(
-    cycles: DataFrame, sensors: Sequence[str] = SENSORS, window: int = ROLL_WINDOW
-) -> DataFrame:
-    """Every cycle with its `sensors` and their rolling means and deviations."""
-    return _windowed(cycles, sensors, window - 1, rolling_columns(sensors, window))
+def complete_cycles(log: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """The keys of the complete cycles."""
+    return _completeness(log, lookback).where("reason IS NULL").select(cycle_key(log))
 
 
-def sensor_trends(cycles: DataFrame, sensors: Sequence[str], window: int = SLOPE_WINDOW) -> DataFrame:
-    """Every cycle with its `sensors` and their deltas and slopes."""
-    return _windowed(cycles, sensors, window, trend_columns(sensors, window))
+def incomplete_cycles(log: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
+    """The cycles that get no features, with the first `reason` that fits and their `null_channels`."""
+    return _completeness(log, lookback).where("reason IS NOT NULL")
 
 
-def _windowed(
-    cycles: DataFrame, sensors: Sequence[str], lookback: int, columns: dict[str, str]
-) -> DataFrame:
-    return with_previous(cycles, engine_key(cycles), sensors, lookback).selectExpr(
-        *cycle_key(cycles), *sensors, *[f"{sql} AS {name}" for name, sql in columns.items()]
+def _completeness(log: DataFrame, lookback: int) -> DataFrame:
+    """Readings are reduced to two small numbers first, so only those are shuffled."""
+    missing = f"size(filter(array({', '.join(CHANNELS)}), reading -> NOT {all_finite(['reading'])}))"
+    flagged = log.where(has_key()).selectExpr(
+        "*",
+        f"{all_finite(SENSORS)} AS has_sensors",
+        f"if({all_finite(SENSORS)} AND {all_finite(SETTINGS)}, 0, {missing}) AS null_channels",
     )
-
-
-def _null_count(channels: Sequence[str]) -> str:
-    return "(" + " + ".join(f"int({channel} IS NULL)" for channel in channels) + ")"
+    reason = (
+        F.when(F.expr(trailing.earlier("has_sensors", lookback)).isNull(), "warm_up")
+        .when(F.col("null_channels") > 0, "own_reading")
+        .when(~F.expr(trailing.all_true("has_sensors", lookback + 1)), "earlier_reading")
+    )
+    windows = with_previous(flagged, engine_key(log), ["has_sensors"], lookback)
+    return windows.select(*cycle_key(log), reason.alias("reason"), "null_channels")

@@ -43,9 +43,12 @@ def settle(facts: DataFrame) -> DataFrame:
 
 
 def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join narrow `facts` on keys that are not hot: by broadcast if they are few, else by shuffle."""
+    """Join narrow `facts` on keys that are not hot.
+
+    Few facts are broadcast. More are stored, so that Spark picks the join by their true size.
+    """
     few = _if_few(facts)
-    return rows.join(facts if few is None else F.broadcast(few), list(on), how)
+    return rows.join(materialize(facts) if few is None else F.broadcast(few), list(on), how)
 
 
 def join_group_facts(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlife.operators.groups import join_facts, newest_rows
 from fleetlife.schema import version_key
 
-_BLOCK_BITS = 14
+_BLOCK_BITS = 12
 _REGION_BITS = 28
 BLOCK_CYCLES = 1 << _BLOCK_BITS
 REGION_CYCLES = 1 << _REGION_BITS
@@ -63,22 +63,22 @@ def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> Da
 def with_previous(
     rows: DataFrame, series: Sequence[str], columns: Sequence[str], depth: int
 ) -> DataFrame:
-    """One row per cycle, with `previous1` to `previous<depth>`: `columns` of the rows before it.
+    """One row per cycle, with `previous0` to `previous<depth>`: structs of the SQL `columns`.
 
-    Such a struct is null where the series has no such row. The result keeps `LANE` and is
-    partitioned by series and lane.
+    `previous0` is made from the row itself, and the others from the rows before it; they are null
+    where the series has no such row. The result keeps `LANE` and is partitioned by series and lane.
     """
     within_block = f"PARTITION BY {', '.join(series)}, {LANE}, {BLOCK} ORDER BY time"
     previous = [
-        f"lag(_values, {back}) OVER ({within_block}) AS previous{back}"
+        f"lag(previous0, {back}) OVER ({within_block}) AS previous{back}"
         for back in range(1, depth + 1)
     ]
     return (
         overlapping_blocks(rows, series, depth)
-        .selectExpr("*", f"struct({', '.join(columns)}) AS _values")
+        .selectExpr("*", f"struct({', '.join(columns)}) AS previous0")
         .selectExpr("*", *previous)
         .where(F.col(BLOCK) == own_block())
-        .drop("_values", BLOCK)
+        .drop(BLOCK)
     )
 
 

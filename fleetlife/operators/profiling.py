@@ -14,12 +14,15 @@ from fleetlife.operators.cycles import (
     distinct_cycles,
     has_key,
     long_readings,
+    newest_deliveries,
     with_every_channel,
 )
+from fleetlife.operators.features import level_features, rolling_features, sensor_statistics
 from fleetlife.operators.groups import settle
+from fleetlife.operators.labels import with_rul
 from fleetlife.operators.ordering import with_running_totals
 from fleetlife.operators.quantiles import approx_quantiles, exact_medians
-from fleetlife.operators.scaling import moments, pool_moments, scaler_statistics
+from fleetlife.operators.scaling import Scaler, moments, pool_moments, scaler_statistics
 from fleetlife.schema import SENSORS, cycle_key, engine_key
 from fleetlife.sources.scratch import materialize
 
@@ -31,23 +34,29 @@ _SKETCH_BITS = 14
 
 
 def sensor_traces(
-    cycles: DataFrame, units: Sequence[int] = TRACE_UNITS, sensors: Sequence[str] = TRACE_SENSORS
+    log: DataFrame, units: Sequence[int] = TRACE_UNITS, sensors: Sequence[str] = TRACE_SENSORS
 ) -> DataFrame:
     """The series of chosen sensors for chosen units, null readings included."""
-    chosen = cycles.where(F.col("unit").isin(*units))
-    return chosen.unpivot(cycle_key(cycles), list(sensors), "sensor", "value")
+    chosen = current_cycles(log.where(F.col("unit").isin(*units)))
+    return chosen.unpivot(cycle_key(log), list(sensors), "sensor", "value")
+
+
+def rolling_columns(log: DataFrame, scaler: Scaler, sensors: Sequence[str] = SENSORS) -> DataFrame:
+    """Every cycle with z-score, rolling mean and rolling deviation of each sensor, flat or not."""
+    return sensor_statistics(log, level_features(sensors) | rolling_features(sensors), scaler)
 
 
 def rolling_profiles(rolling: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
-    """The columns of `features.rolling_statistics` as one row per sensor and cycle."""
+    """The `rolling_columns` as one row per sensor and cycle."""
     key, measures = cycle_key(rolling), ["value", "roll_mean", "roll_std"]
     rows = ", ".join(f"'{sensor}', {sensor}, {sensor}_roll_mean, {sensor}_roll_std" for sensor in sensors)
     stacked = rolling.selectExpr(*key, f"stack({len(sensors)}, {rows}) AS (sensor, {', '.join(measures)})")
     return stacked.select("sensor", *key, *measures)
 
 
-def wear_curves(labelled: DataFrame) -> DataFrame:
+def wear_curves(failure_log: DataFrame) -> DataFrame:
     """Fleet-wide level and spread of every sensor at every number of cycles before failure."""
+    labelled = with_rul(newest_deliveries(failure_log), failure_log)
     readings = long_readings(labelled, ["rul"], SENSORS).where("value IS NOT NULL")
     return moments(readings, ["rul"]).select(
         channel_name(SENSORS).alias("sensor"),
@@ -60,17 +69,17 @@ def wear_curves(labelled: DataFrame) -> DataFrame:
     )
 
 
-def sensor_suitability(failure_cycles: DataFrame, min_readings: int = 10) -> DataFrame:
+def sensor_suitability(failure_log: DataFrame, min_readings: int = 10) -> DataFrame:
     """How fit each sensor is to predict life, over the engines with `min_readings` of it.
 
     An engine's trend is the correlation of the sensor with time, and 0 if it never moves.
     `agreement` is 1 if all trends have the same sign. `prognosability` (Coble and Hines, 2009) nears
     1 when engines fail at the same reading, measured against how far the reading travels.
     """
-    engine = engine_key(failure_cycles)
+    engine = engine_key(failure_log)
     trend = "try_divide(covar_pop(value, time), stddev_pop(value) * stddev_pop(time))"
     lives = (
-        long_readings(failure_cycles, [*engine, "time"], SENSORS)
+        long_readings(newest_deliveries(failure_log), [*engine, "time"], SENSORS)
         .where("value IS NOT NULL")
         .groupBy(*engine, "position")
         .agg(
@@ -148,20 +157,21 @@ def sensor_drift(training_log: DataFrame, service_log: DataFrame) -> DataFrame:
 
 
 def approx_sensor_quantiles(
-    cycles: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
+    log: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
     """Percentiles of every channel: the fleet's normal operating range."""
-    found = approx_quantiles(with_every_channel(long_readings(cycles)), ["position"], "value", percents)
+    readings = with_every_channel(long_readings(newest_deliveries(log)))
+    found = approx_quantiles(readings, ["position"], "value", percents)
     return found.select(channel_name().alias("channel"), "percent", "n", "value")
 
 
-def approx_active_units(deliveries: DataFrame) -> DataFrame:
+def approx_active_units(log: DataFrame) -> DataFrame:
     """Rows, and estimates of distinct units and cycles, per UTC month and for period `all`.
 
     The table is read once: the overall figures come from merging the monthly sketches.
     """
     months = (
-        deliveries.where(has_key())
+        log.where(has_key())
         .groupBy(F.trunc(utc_date("received_at"), "month").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -185,7 +195,7 @@ def _value_counts(logs: Mapping[str, DataFrame]) -> DataFrame:
     from which every exact statistic follows.
     """
     readings = [
-        with_every_channel(long_readings(current_cycles(log))).withColumn("log_no", F.lit(number))
+        with_every_channel(long_readings(newest_deliveries(log))).withColumn("log_no", F.lit(number))
         for number, log in enumerate(logs.values())
     ]
     return materialize(

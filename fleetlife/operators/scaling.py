@@ -13,7 +13,7 @@ from fleetlife.functions.numeric import (
     precise_mean,
     sample_std,
 )
-from fleetlife.operators.cycles import channel_name, current_cycles, long_readings, with_every_channel
+from fleetlife.operators.cycles import channel_name, long_readings, newest_deliveries, with_every_channel
 from fleetlife.operators.groups import join_group_facts
 from fleetlife.schema import CHANNELS, SCALER, SETTINGS
 from fleetlife.sources.scratch import literal_table
@@ -80,23 +80,24 @@ def scaler_statistics(channel_moments: DataFrame) -> DataFrame:
     )
 
 
-def fit_statistics(cycles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`scaler_statistics` of every channel in one pass, for the whole table or per group."""
-    readings = long_readings(cycles, by)
+def fit_statistics(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`scaler_statistics` of every channel over the current cycles, for the whole log or per group."""
+    readings = long_readings(newest_deliveries(log), by)
     return scaler_statistics(moments(readings if by else with_every_channel(readings), by))
 
 
-def standardize_groups(cycles: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
+def standardize_groups(rows: DataFrame, statistics: DataFrame, by: Sequence[str]) -> DataFrame:
     """Replace readings by z-scores under their own group's statistics."""
-    channels = F.sort_array(F.collect_list(F.struct("position", "mean", "scale")))
     scalers = statistics.groupBy(*by).agg(
-        channels["mean"].alias("_means"), channels["scale"].alias("_scales")
+        F.sort_array(F.collect_list(F.struct("position", "mean", "scale"))).alias("_scaler")
+    )
+    z_scores = f"zip_with(array({', '.join(CHANNELS)}), _scaler, (x, own) -> (x - own.mean) / own.scale)"
+    return (
+        join_group_facts(rows, scalers, by)
+        .withColumn("_z", F.expr(z_scores))
+        .withColumns({channel: F.expr(f"_z[{position}]") for position, channel in enumerate(CHANNELS)})
+        .drop("_scaler", "_z")
     )
-    z_scores = {
-        channel: F.expr(f"({channel} - _means[{position}]) / _scales[{position}]")
-        for position, channel in enumerate(CHANNELS)
-    }
-    return join_group_facts(cycles, scalers, by).withColumns(z_scores).drop("_means", "_scales")
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ class Scaler:
     @classmethod
     def fit(cls, log: DataFrame) -> "Scaler":
         """Fit on the finite readings of the log's current cycles."""
-        return cls.from_table(fit_statistics(current_cycles(log)))
+        return cls.from_table(fit_statistics(log))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -148,17 +149,14 @@ class Scaler:
         """One row per channel, with the columns of `SCALER`."""
         return literal_table(spark, map(astuple, self.channels), SCALER)
 
-    def z_score(self, channel: str, value: str | None = None) -> str:
-        """SQL for the z-score of `value`, by default the channel's own column."""
-        mean = self.channels[CHANNELS.index(channel)].mean
-        return self.z_change(channel, f"({value or channel} - {double_literal(mean)})")
+    def __getitem__(self, channel: str) -> ChannelScale:
+        return self.channels[CHANNELS.index(channel)]
 
-    def z_change(self, channel: str, difference: str) -> str:
-        """SQL for a difference of the channel's readings, in z units."""
-        return f"{difference} / {double_literal(self.channels[CHANNELS.index(channel)].scale)}"
+    def centred(self, channel: str) -> str:
+        """SQL for a channel's column less its mean."""
+        return f"({channel} - {double_literal(self[channel].mean)})"
 
-    def transform(self, cycles: DataFrame) -> DataFrame:
+    def transform(self, rows: DataFrame) -> DataFrame:
         """Replace readings by z-scores. Other columns and null readings stay as they are."""
-        return cycles.selectExpr(
-            *[f"{self.z_score(c)} AS {c}" if c in CHANNELS else f"`{c}`" for c in cycles.columns]
-        )
+        z_scores = {c: f"{self.centred(c)} / {double_literal(self[c].scale)} AS {c}" for c in CHANNELS}
+        return rows.selectExpr(*[z_scores.get(column, f"`{column}`") for column in rows.columns])

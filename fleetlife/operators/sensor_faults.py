@@ -6,32 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions import trailing
-from fleetlife.operators.cycles import channel_name
+from fleetlife.functions.numeric import is_finite
+from fleetlife.operators.cycles import channel_name, has_key
 from fleetlife.operators.history import with_previous
 from fleetlife.operators.ordering import with_running_totals
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import KEPT_SENSORS, SENSORS, cycle_key, engine_key
 
+_READING = "readings[position]"
+
 
 def stuck_stretches(
-    cycles: DataFrame, sensors: Sequence[str] = KEPT_SENSORS, min_rows: int = 10
+    log: DataFrame, sensors: Sequence[str] = KEPT_SENSORS, min_rows: int = 10
 ) -> DataFrame:
     """Maximal runs of at least `min_rows` exactly equal readings. A null ends a run.
 
     Only a run's rows from the `min_rows`-th on are shuffled further. The first of them knows when
     the run began and hands that down to the others, however many there are.
     """
-    engine, reading = engine_key(cycles), "readings[position]"
-    packed = cycles.selectExpr("*", f"array({', '.join(sensors)}) AS readings")
-    is_frozen = " AND ".join(f"value = {trailing.earlier(reading, back)}" for back in range(min_rows))
+    engine = engine_key(log)
+    is_frozen = " AND ".join(f"value = {trailing.earlier(_READING, back)}" for back in range(min_rows))
     start_time = (
-        f"if(value = {trailing.earlier(reading, min_rows)},"
+        f"if(value = {trailing.earlier(_READING, min_rows)},"
         f" NULL, {trailing.earlier('time', min_rows - 1)})"
     )
     frozen = (
-        with_previous(packed, engine, ["time", "readings"], min_rows)
-        .selectExpr("*", "posexplode(readings) AS (position, value)")
+        _each_sensor(log, sensors, min_rows)
         .where(is_frozen)
+        .where(is_finite("value"))
         .selectExpr(*engine, "position", "time", "value", f"{start_time} AS start")
     )
     return (
@@ -49,14 +51,19 @@ def stuck_stretches(
     )
 
 
-def spikes(cycles: DataFrame, scaler: Scaler, window: int = 5, threshold: float = 4.0) -> DataFrame:
+def spikes(log: DataFrame, scaler: Scaler, window: int = 5, threshold: float = 4.0) -> DataFrame:
     """Readings whose z-score is more than `threshold` from the mean of the `window` before them."""
-    z_scores = ", ".join(scaler.z_score(sensor) for sensor in SENSORS)
-    packed = cycles.selectExpr("*", f"array({z_scores}) AS z")
+    scale = F.lit([scaler[sensor].scale for sensor in SENSORS])[F.col("position")]
     return (
-        with_previous(packed, engine_key(cycles), ["z"], window)
-        .selectExpr("*", f"posexplode(array({', '.join(SENSORS)})) AS (position, value)")
-        .withColumn("jump", F.expr(f"z[position] - {trailing.preceding_mean('z[position]', window)}"))
-        .where(F.abs("jump") > threshold)
-        .select(*cycle_key(cycles), channel_name(SENSORS).alias("sensor"), "value", "jump")
+        _each_sensor(log, SENSORS, window)
+        .withColumn("jump", F.expr(trailing.jump(_READING, window)) / scale)
+        .where((F.abs("jump") > threshold) & is_finite("jump"))
+        .select(*cycle_key(log), channel_name(SENSORS).alias("sensor"), "value", "jump")
     )
+
+
+def _each_sensor(log: DataFrame, sensors: Sequence[str], lookback: int) -> DataFrame:
+    """One row per current cycle and sensor. They are told apart only after the shuffle and the window."""
+    packed = log.where(has_key()).withColumn("readings", F.array(*sensors))
+    windows = with_previous(packed, engine_key(log), ["time", "readings"], lookback)
+    return windows.selectExpr("*", "posexplode(readings) AS (position, value)")

@@ -1,43 +1,51 @@
 """From a run-to-failure log to rows that a model can learn from."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from fleetlife.models.forest import Forest
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import save_scaler
-from fleetlife.operators.cycles import clean_log, current_cycles
-from fleetlife.operators.features import FeatureSet, feature_vectors
+from fleetlife.operators.cycles import current_cycles
+from fleetlife.operators.features import FeatureSet, feature_table, feature_vectors, with_windows
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import CHANNELS, cycle_key
-from fleetlife.sources.scratch import materialize
+from fleetlife.session import together
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`rows` has the key, `rul` and `features` of every complete cycle."""
+    """A run-to-failure log, its windows, and the scaler that was fitted on it."""
 
+    log: DataFrame
+    windows: DataFrame
     scaler: Scaler
-    feature_set: FeatureSet
-    rows: DataFrame
 
-    def stored(self) -> "TrainingSet":
-        """The same, with rows that are cheap to read again and again."""
-        return replace(self, rows=materialize(self.rows))
+    @classmethod
+    def of(cls, log: DataFrame) -> "TrainingSet":
+        """Fit the scaler, which also finds the flat sensors."""
+        return cls(log, *together(log.sparkSession, lambda: with_windows(log), lambda: Scaler.fit(log)))
 
-    def model(self, forest: Forest) -> RulModel:
-        """Bundle a forest that was fitted on these rows with their scaler and feature set."""
-        return RulModel(self.scaler, self.feature_set, forest)
+    @property
+    def feature_set(self) -> FeatureSet:
+        """All features but the readings and trends of flat sensors."""
+        return FeatureSet(self.scaler.flat_sensors)
 
+    def vectors(self) -> DataFrame:
+        """Key, `rul` and the array `features` of every complete cycle."""
+        vectors = feature_vectors(self.windows, self.feature_set.features.values(), self.scaler)
+        return labelled_vectors(vectors, self.log)
 
-def build_training_set(log: DataFrame) -> TrainingSet:
-    """Fit the scaler, find the flat sensors, and build labelled features."""
-    scaler = Scaler.fit(log)
-    feature_set = FeatureSet(scaler.flat_sensors)
-    vectors = feature_vectors(scaler.transform(clean_log(log)), feature_set)
-    return TrainingSet(scaler, feature_set, labelled_vectors(vectors, log))
+    def table(self) -> DataFrame:
+        """The same rows, with one named column per feature."""
+        labelled = with_rul(self.windows, self.log)
+        return feature_table(labelled, self.feature_set.features, self.scaler, keep=["rul"])
+
+    def model(self, forest: Forest) -> RulModel:
+        """Bundle a forest that was fitted on the `vectors` with their scaler and feature set."""
+        return RulModel(self.scaler, self.feature_set, forest)
 
 
 def labelled_vectors(vectors: DataFrame, log: DataFrame) -> DataFrame:
@@ -53,7 +61,7 @@ def label_and_scale(log: DataFrame, model_dir: str) -> DataFrame:
 
 
 def design_matrix(log: DataFrame, model_dir: str) -> DataFrame:
-    """Training rows for use elsewhere. Feature names and scaler are saved to `model_dir`."""
-    data = build_training_set(log)
+    """Training vectors for use elsewhere. Feature names and scaler are saved to `model_dir`."""
+    data = TrainingSet.of(log)
     save_scaler(log.sparkSession, data.scaler, model_dir, data.feature_set)
-    return data.rows
+    return data.vectors()

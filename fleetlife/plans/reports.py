@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators import evaluation
-from fleetlife.operators.cycles import clean_log
-from fleetlife.operators.features import rolling_statistics
-from fleetlife.operators.profiling import rolling_profiles
+from fleetlife.operators.profiling import rolling_columns, rolling_profiles
 from fleetlife.operators.residuals import residual_density, residual_histogram
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import SENSORS, engine_key
@@ -56,7 +54,7 @@ def evaluation_outputs(pairs: DataFrame) -> Outputs:
 
 def profile_outputs(log: DataFrame, scaler: Scaler, sensors: Sequence[str] = SENSORS) -> Outputs:
     """One rolling profile per sensor. They share one pass over the histories."""
-    rolling = once(lambda: materialize(rolling_statistics(scaler.transform(clean_log(log)), sensors)))
+    rolling = once(lambda: materialize(rolling_columns(log, scaler, sensors)))
 
     def profile(sensor: str) -> DataFrame:
         return rolling_profiles(rolling(), [sensor])

@@ -85,11 +85,10 @@ def write_service_summary(
 def rank_by_urgency(model: RulModel, log: DataFrame) -> DataFrame:
     """Every engine with its latest prediction, ranked from the least remaining life.
 
-    Only one cycle per engine goes through the forest. Engines without a complete cycle stay,
-    unranked.
+    Engines without a complete cycle stay, unranked.
     """
     engine = engine_key(log)
-    latest = materialize(model.score(model.latest_vectors(log)))
+    latest = materialize(model.predict_latest(log))
     return (
         last_times(log)
         .join(with_rank(latest, [], ["predicted_rul", *engine]), engine, "left")
@@ -103,7 +102,7 @@ def safe_remaining_life(model: RulModel, service_log: DataFrame, failure_log: Da
     The bound is calibrated on `failure_log`, whose engines the model must not have been fitted on.
     """
     scored = with_rul(model.predict(failure_log), failure_log).withColumnRenamed("rul", "true_rul")
-    return with_safe_rul(model.score(model.latest_vectors(service_log)), materialize(scored))
+    return with_safe_rul(model.predict_latest(service_log), materialize(scored))
 
 
 def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> Data
     """
     engine = engine_key(log)
     graded = (
-        model.score(model.latest_vectors(log))
+        model.predict_latest(log)
         .join(truth.where("final_rul IS NOT NULL"), engine)
         .withColumnsRenamed({"time": "last_time", "predicted_rul": "pred_rul", "final_rul": "true_rul"})
     )

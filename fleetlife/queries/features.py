@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetlife.models.store import load_model, load_scaler, save_scaler
 from fleetlife.operators import features, profiling
-from fleetlife.operators.cycles import clean_log, current_cycles, distinct_cycles
+from fleetlife.operators.cycles import current_cycles, distinct_cycles
 from fleetlife.operators.labels import with_rul, with_true_rul
 from fleetlife.operators.scaling import Scaler, fit_statistics
 from fleetlife.operators.splits import with_test_flag
-from fleetlife.plans.preparation import build_training_set, design_matrix
+from fleetlife.plans.preparation import TrainingSet, design_matrix
 from fleetlife.schema import CHANNELS, KEPT_SENSORS, SENSORS
 from fleetlife.sources.scratch import materialize, new_folder
 from fleetlife.sources.tables import read_table
@@ -43,7 +43,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's spread before and after scaling, and whether training would drop it."""
     return (
-        fit_statistics(current_cycles(_failures(spark, data_dir)))
+        fit_statistics(_failures(spark, data_dir))
         .where(F.col("channel").isin(*SENSORS))
         .selectExpr("channel AS sensor", "n", "raw_std", "scaled_std", "is_flat")
     )
@@ -51,37 +51,33 @@ def flat_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing mean and deviation of all unscaled sensors in service."""
-    return features.rolling_statistics(clean_log(_service(spark, data_dir))).drop(*SENSORS)
+    return features.sensor_statistics(_service(spark, data_dir), features.rolling_features(SENSORS))
 
 
 def sensor_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta and slope of the unscaled sensors in service that are not flat."""
-    return features.sensor_trends(clean_log(_service(spark, data_dir)), KEPT_SENSORS).drop(*KEPT_SENSORS)
+    return features.sensor_statistics(_service(spark, data_dir), features.trend_features(KEPT_SENSORS))
 
 
 def rolling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score, rolling mean and rolling deviation per sensor and cycle of the failed engines."""
     log = _failures(spark, data_dir)
-    scaled = Scaler.fit(log).transform(clean_log(log))
-    return profiling.rolling_profiles(features.rolling_statistics(scaled))
+    return profiling.rolling_profiles(profiling.rolling_columns(log, Scaler.fit(log)))
 
 
 def incomplete_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cycles in service that get no prediction, and why."""
-    return features.incomplete_cycles(clean_log(_service(spark, data_dir)))
+    return features.incomplete_cycles(_service(spark, data_dir))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: every complete failure cycle with `rul` and one column per feature."""
-    data = build_training_set(_failures(spark, data_dir))
-    return features.feature_table(data.rows, data.feature_set, ["unit", "time", "rul"])
+    return TrainingSet.of(_failures(spark, data_dir)).table()
 
 
 def prepare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring table: every complete service cycle with the deployed model's features."""
-    model = load_model(spark, data_dir)
-    vectors = model.vectors(_service(spark, data_dir))
-    return features.feature_table(vectors, model.feature_set, ["unit", "time"])
+    return load_model(spark, data_dir).table(_service(spark, data_dir))
 
 
 def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +88,7 @@ def assemble_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete failure cycles, a random fifth of them marked for testing."""
-    complete = materialize(features.complete_cycles(clean_log(_failures(spark, data_dir))))
+    complete = materialize(features.complete_cycles(_failures(spark, data_dir)))
     return with_test_flag(complete, ["unit", "time"]).selectExpr(
         "unit", "time", "is_test", "train_size AS train_rows", "test_size AS test_rows"
     )
@@ -100,7 +96,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failed units that have a complete cycle, a random fifth of them marked for testing."""
-    complete = features.complete_cycles(clean_log(_failures(spark, data_dir)))
+    complete = features.complete_cycles(_failures(spark, data_dir))
     units = materialize(complete.groupBy("unit").agg(F.count("*").alias("feature_rows")))
     return with_test_flag(units, ["unit"]).selectExpr(
         "unit", "feature_rows", "is_test", "test_size AS test_units"

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetlife.models.store import load_scaler
 from fleetlife.operators import audits, profiling, sensor_faults
-from fleetlife.operators.cycles import clean_log, current_cycles
-from fleetlife.operators.labels import with_rul
 from fleetlife.operators.survival import survival_curve
 from fleetlife.sources.data_files import TEST
 from fleetlife.sources.tables import read_table
@@ -40,18 +38,17 @@ def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled series of two sensors on three failed units, for a first look."""
-    return profiling.sensor_traces(current_cycles(read_table(spark, data_dir, "failure_cycles")))
+    return profiling.sensor_traces(read_table(spark, data_dir, "failure_cycles"))
 
 
 def wear_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor against the cycles left to failure, over all failed engines."""
-    log = read_table(spark, data_dir, "failure_cycles")
-    return profiling.wear_curves(with_rul(current_cycles(log), log))
+    return profiling.wear_curves(read_table(spark, data_dir, "failure_cycles"))
 
 
 def sensor_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors follow wear on every engine alike, and end at a common level."""
-    return profiling.sensor_suitability(current_cycles(read_table(spark, data_dir, "failure_cycles")))
+    return profiling.sensor_suitability(read_table(spark, data_dir, "failure_cycles"))
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +60,12 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor that should vary is frozen on one unit."""
-    return sensor_faults.stuck_stretches(clean_log(read_table(spark, data_dir, "service_cycles")))
+    return sensor_faults.stuck_stretches(read_table(spark, data_dir, "service_cycles"))
 
 
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that jump far from their unit's recent level."""
-    log = read_table(spark, data_dir, "service_cycles")
-    return sensor_faults.spikes(clean_log(log), load_scaler(spark, data_dir))
+    return sensor_faults.spikes(read_table(spark, data_dir, "service_cycles"), load_scaler(spark, data_dir))
 
 
 def lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +77,7 @@ def lifetime_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sensor_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of every channel in service."""
-    return profiling.approx_sensor_quantiles(current_cycles(read_table(spark, data_dir, "service_cycles")))
+    return profiling.approx_sensor_quantiles(read_table(spark, data_dir, "service_cycles"))
 
 
 def approx_active_units(spark: SparkSession, data_dir: str) -> DataFrame:

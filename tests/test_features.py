@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlife.operators import features
-from fleetlife.operators.cycles import clean_log, current_cycles, long_readings
+from fleetlife.operators.cycles import current_cycles, long_readings
 from fleetlife.operators.features import ALL_FEATURES, FeatureSet
 from fleetlife.operators.profiling import sensor_traces
 from fleetlife.operators.scaling import Scaler, moments, pool_moments
@@ -20,25 +20,31 @@ def column(rows, name):
     return [row[name] for row in rows.orderBy("time").collect()]
 
 
+def statistics_of(log):
+    wanted = features.rolling_features(["s2"]) | features.trend_features(["s2"])
+    return features.sensor_statistics(log, wanted)
+
+
 def test_windows_must_be_full(spark):
-    log = clean_log(log_of(spark, s2=[1, 2, 4, 7, 11, 16, 22]))
-    rolling, trends = features.rolling_statistics(log, ["s2"]), features.sensor_trends(log, ["s2"])
-    assert column(rolling, "s2_roll_mean") == [None] * 4 + [5, 8, 12]
-    assert column(rolling, "s2_roll_std")[4:] == pytest.approx([4.062019, 5.612486, 7.176350])
-    assert column(trends, "s2_delta") == [None, 1, 2, 3, 4, 5, 6]
-    assert column(trends, "s2_slope") == [None] * 3 + [2, 3, 4, 5]
-
-
-def test_no_window_reaches_across_a_missing_reading(spark):
-    log = clean_log(log_of(spark, s2=[1, 2, 4, math.nan, 11, 16, 22, 29, 37]))
-    assert column(features.sensor_trends(log, ["s2"]), "s2_slope") == [None] * 7 + [6, 7]
-    assert column(features.rolling_statistics(log, ["s2"]), "s2_roll_mean") == [None] * 8 + [23]
+    found = statistics_of(log_of(spark, s2=[1, 2, 4, 7, 11, 16, 22]))
+    assert column(found, "s2_roll_mean") == [None] * 4 + [5, 8, 12]
+    assert column(found, "s2_roll_std")[4:] == pytest.approx([4.062019, 5.612486, 7.176350])
+    assert column(found, "s2_delta") == [None, 1, 2, 3, 4, 5, 6]
+    assert column(found, "s2_slope") == [None] * 3 + [2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("missing", [None, math.nan, math.inf])
+def test_no_window_reaches_across_a_missing_reading(spark, missing):
+    log = log_of(spark, s2=[1, 2, 4, missing, 11, 16, 22, 29, 37])
+    assert column(statistics_of(log), "s2_slope") == [None] * 7 + [6, 7]
+    assert column(statistics_of(log), "s2_roll_mean") == [None] * 8 + [23]
     assert column(features.complete_cycles(log), "time") == [9]
+    assert column(features.with_windows(log).where("is_complete"), "time") == [9]
 
 
 def test_equal_readings_have_exactly_no_spread(spark):
-    rolling = features.rolling_statistics(clean_log(log_of(spark, s2=[7721.37] * 5)), ["s2"])
-    assert rolling.where("time = 5").select("s2_roll_mean", "s2_roll_std").first() == (7721.37, 0)
+    found = statistics_of(log_of(spark, s2=[7721.37] * 5))
+    assert found.where("time = 5").select("s2_roll_mean", "s2_roll_std").first() == (7721.37, 0)
 
 
 def test_scaling_and_flatness(spark):
@@ -71,7 +77,7 @@ def test_a_scaler_must_cover_every_channel(spark, deployed_model):
 
 def test_feature_order():
     assert FeatureSet().names == list(FEATURES)
-    assert len(ALL_FEATURES.names) == 108
+    assert len(ALL_FEATURES) == 108
     assert len(FeatureSet(("s9",)).names) == 105
     assert FeatureSet(selected=("s4_slope", "op1")).channel_positions == [6, 0]
 
@@ -85,13 +91,13 @@ def test_impossible_feature_sets_are_refused(options):
 
 
 def test_scaling_after_windows_equals_scaling_before(deployed_model, service_log):
-    raw = features.feature_vectors(clean_log(service_log), ALL_FEATURES)
-    scaled = features.scale_features(raw, deployed_model.scaler, deployed_model.feature_set)
+    raw = features.feature_vectors(features.with_windows(service_log), ALL_FEATURES.values(), scaler=None)
+    scaled = features.scale_features(raw, deployed_model.feature_set.features.values(), deployed_model.scaler)
     assert_same_rows(scaled, deployed_model.vectors(service_log))
 
 
 def test_traces_read_only_their_units_and_sensors(failure_log):
-    scan = physical_plan(sensor_traces(current_cycles(failure_log))).rpartition("FileScan")[2]
+    scan = physical_plan(sensor_traces(failure_log)).rpartition("FileScan")[2]
     assert "In(unit, [1,15,70])" in scan
     assert "s2#" in scan
     assert "s3#" not in scan

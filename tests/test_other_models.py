@@ -9,8 +9,6 @@ from fleetlife.models import linear
 from fleetlife.models.clusters import cluster_signatures
 from fleetlife.models.recurrent_cell import Network
 from fleetlife.models.sequence import SequenceModel
-from fleetlife.operators.cycles import current_cycles
-from fleetlife.operators.labels import with_rul
 from fleetlife.queries import common_sql, features_sql, modelling
 from fleetlife.schema import CHANNELS, KEPT_SENSORS
 from fleetlife.sources.folders import Versions
@@ -64,8 +62,8 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, awkward_fleet):
 
 @pytest.mark.parametrize("degenerate", ["1D", "3 * s3 - s4"])
 def test_a_singular_covariance_gives_no_scores(failure_log, degenerate):
-    cycles = with_rul(current_cycles(failure_log), failure_log).withColumn("s2", F.expr(degenerate))
-    scores = linear.anomaly_scores(cycles, cycles).select("score", "is_anomaly")
+    log = failure_log.withColumn("s2", F.expr(degenerate))
+    scores = linear.anomaly_scores(log, log).select("score", "is_anomaly")
     assert scores.distinct().collect() == [(None, False)]
 
 
@@ -121,7 +119,7 @@ def test_a_sequence_is_exactly_the_last_thirty_cycles(deployed_model, service_lo
 
     expected = []
     for _, history in frame(features_sql.STANDARDIZE, awkward_fleet).groupby("unit"):
-        inputs = history[list(CHANNELS)].fillna(0).clip(-6, 6).to_numpy(np.float32)
+        inputs = history[list(CHANNELS)].fillna(0).clip(-6, 6).to_numpy()
         for end in range(1, len(inputs) + 1):
             steps = inputs[max(0, end - 30) : end, None]
             expected.append(100 + network.predict(weights, steps, np.ones((len(steps), 1)))[0])
