@@ -121,7 +121,8 @@ def permutation_importance(model: RulModel, log: DataFrame, truth: DataFrame, se
         # Decimals add up the same in any order, so reruns agree to the last digit.
         return f"double(sum(CAST({column} AS decimal(38, 12)))) / sum(n)"
 
-    groups = distinct_cycles(log).count() // _SWAP_GROUP_ROWS + 1
+    labelled = with_true_rul(distinct_cycles(log), log, truth).where("true_rul IS NOT NULL")
+    groups = labelled.count() // _SWAP_GROUP_ROWS + 1
     return (
         _labelled_vectors(model, log, truth)
         .select(F.xxhash64(F.lit(seed), *cycle_key(log)).alias("lot"), "features", "true_rul")

@@ -51,9 +51,11 @@ class Nodes(NamedTuple):
         itself = np.arange(len(feature))[:, None]
         children = np.where(is_split[:, None], linked + roots.repeat(sizes)[:, None], itself)
 
-        depth, level = 0, roots
+        depth, level, reached = 0, roots, len(roots)
         while (level := children[level[is_split[level]]].ravel()).size:
-            depth += 1
+            depth, reached = depth + 1, reached + level.size
+            if reached > len(feature):
+                raise ValueError("The nodes do not form trees: one of them is reached twice.")
         threshold, value = _flat(trees, "split_threshold"), _flat(trees, "node_value")
         return cls(roots, feature.clip(min=0), threshold, children.ravel(), value, depth)
 

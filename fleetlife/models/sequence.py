@@ -5,8 +5,9 @@ histories into shards. In every epoch each shard improves the current weights on
 and Spark averages the results.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -81,11 +82,12 @@ class SequenceModel:
     def predict(self, log: DataFrame) -> DataFrame:
         """`predicted_rul` for every cycle, complete or not, from it and the cycles before it."""
         key = cycle_key(log)
+        network, weights, unpack = self.network, self.weights, _unpacker(self, np.float64)
 
         def score(table: pa.Table) -> pa.Table:
-            shard = _Shard(table, self, np.float64)
+            shard = unpack(table)
             batches = np.array_split(shard.ends, len(shard.ends) // _SCORING_BATCH + 1)
-            outputs = [self.network.predict(self.weights, *shard.sequences(ends)) for ends in batches]
+            outputs = [network.predict(weights, *shard.sequences(ends)) for ends in batches]
             return shard.rows.select(key).take(shard.ends).append_column("output", outputs)
 
         schema = log.select(*key, F.lit(None).cast("double").alias("output")).schema
@@ -117,14 +119,12 @@ class SequenceModel:
 class _Shard:
     """The blocks of one shard in time order. `ends` are the rows that are not borrowed copies."""
 
-    def __init__(self, table: pa.Table, model: SequenceModel, dtype: type):
+    def __init__(self, table: pa.Table, length: int, means: np.ndarray, scales: np.ndarray, dtype: type):
         block = [name for name in ("source", "unit", BLOCK) if name in table.column_names]
         self.rows = table.sort_by([(name, "ascending") for name in (*block, "time")])
         self.ends = np.flatnonzero(self.rows["is_own"].to_numpy())
         self._earlier_rows = self.rows.select(block).to_pandas().groupby(block).cumcount().to_numpy()
-        self._rows_back = np.arange(model.length)[::-1, None]
-
-        means, scales = np.array([(entry.mean, entry.scale) for entry in model.scaler.channels], float).T
+        self._rows_back = np.arange(length)[::-1, None]
         z_scores = (to_matrix(self.rows["readings"]) - means) / scales
         self._inputs = np.nan_to_num(z_scores, posinf=0, neginf=0).clip(-_CLIP, _CLIP).astype(dtype)
 
@@ -134,6 +134,12 @@ class _Shard:
         return self._inputs[ends - self._rows_back * present], present.astype(self._inputs.dtype)
 
 
+def _unpacker(model: SequenceModel, dtype: type) -> Callable[[pa.Table], _Shard]:
+    """What a task needs to turn its rows into the model's inputs."""
+    means, scales = np.array([(entry.mean, entry.scale) for entry in model.scaler.channels], float).T
+    return partial(_Shard, length=model.length, means=means, scales=scales, dtype=dtype)
+
+
 def _blocks(log: DataFrame, length: int) -> DataFrame:
     """The log in overlapping blocks. Sequences are cut from them only inside tasks."""
     blocks = overlapping_blocks(log.where(has_key()), engine_key(log), length - 1)
@@ -156,21 +162,23 @@ def _deal(blocks: DataFrame, log: DataFrame) -> DataFrame:
 def _run_epoch(shards: DataFrame, model: SequenceModel, epoch: int, settings: SequenceSettings) -> np.ndarray:
     """Let every shard run Adam from the model's weights; return the results' mean, weighted by cycles."""
     rate = settings.learning_rate * (1 - epoch / settings.epochs)
+    network, weights, unpack = model.network, model.weights, _unpacker(model, np.float32)
 
     def improve(table: pa.Table) -> pa.Table:
-        shard = _Shard(table, model, np.float32)
-        targets = ((shard.rows["rul"].to_numpy() - model.rul_mean) / model.rul_scale).astype(np.float32)
+        shard = unpack(table)
+        targets = shard.rows["target"].to_numpy().astype(np.float32)
         random = np.random.default_rng([settings.seed, epoch, table["shard"][0].as_py()])
-        local, momentum, energy = model.weights.astype(np.float32), 0.0, 0.0
+        local, momentum, energy = weights.astype(np.float32), 0.0, 0.0
         for step, ends in enumerate(_batches(shard.ends, random, settings), 1):
-            gradient = model.network.gradient(local, *shard.sequences(ends), targets[ends])
+            gradient = network.gradient(local, *shard.sequences(ends), targets[ends])
             momentum = 0.9 * momentum + 0.1 * gradient
             energy = 0.99 * energy + 0.01 * gradient**2
             local -= rate * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-6)
         return pa.table({"cycles": [len(shard.ends)], "weights": [local.astype(np.float64)]})
 
     means = (
-        shards.groupBy("shard")
+        shards.withColumn("target", (F.col("rul") - model.rul_mean) / model.rul_scale)
+        .groupBy("shard")
         .applyInArrow(improve, "cycles bigint, weights array<double>")
         .selectExpr("cycles", "posexplode(weights) AS (position, weight)")
         .groupBy("position")

@@ -13,6 +13,7 @@ from fleetlife.operators.labels import with_rul
 from fleetlife.operators.ordering import with_rank
 from fleetlife.operators.splits import ticket
 from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key
+from fleetlife.sources.scratch import materialize
 
 
 def current_forecasts(forecast_log: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def unit_errors(pairs: DataFrame) -> DataFrame:
 
 def rank_units(pairs: DataFrame) -> DataFrame:
     """`unit_errors` with `rank`, lowest error first, and the model's number of engines in `group_size`."""
-    return with_rank(unit_errors(pairs), ["model"], ["mae", *engine_key(pairs)])
+    # A recomputed mean can differ in its last digit, so a retried task must find the means stored.
+    return with_rank(materialize(unit_errors(pairs)), ["model"], ["mae", *engine_key(pairs)])
 
 
 def representative_units(ranking: DataFrame) -> DataFrame:

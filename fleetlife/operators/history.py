@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetlife.operators.groups import join_facts, newest_rows
+from fleetlife.operators.groups import join_facts, join_group_facts, newest_rows, settle
 from fleetlife.schema import version_key
 
 _BLOCK_BITS = 12
@@ -45,16 +45,19 @@ def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> Da
     readings are shuffled only once, unless a block is overfull with repeats.
     """
     version = version_key(rows)
-    blocks = rows.groupBy(*series, own_block().alias(BLOCK)).count()
-    is_overfull, has_cuts = blocks.agg(F.max("count") > 2 * BLOCK_CYCLES, F.min(BLOCK) < F.max(BLOCK)).first()
+    awkward = _awkward_series(rows, series)
+    long_series = awkward.where("is_long").select(*series)
 
-    placed = newest_rows(rows, [*series, "time"], *version) if is_overfull else rows
-    if has_cuts:
-        lent = join_facts(placed, _loans(rows, series, depth), [*series, "time"], "left")
+    placed = rows
+    if not awkward.where("is_overfull").isEmpty():
+        placed = newest_rows(rows, [*series, "time"], *version)
+    if long_series.isEmpty():
+        placed = placed.withColumn(BLOCK, own_block())
+    else:
+        loans = _loans(join_group_facts(rows, long_series, series, [own_block()]), series, depth)
         targets = F.array_append(F.coalesce("_borrowers", F.array()), own_block())
+        lent = join_facts(placed, loans, [*series, "time"], "left")
         placed = lent.withColumn(BLOCK, F.explode(targets)).drop("_borrowers")
-    else:
-        placed = placed.withColumn(BLOCK, own_block())
 
     shuffled = placed.withColumn(LANE, F.pmod(BLOCK, LANES)).repartition(*series, LANE)
     return newest_rows(shuffled, [*series, LANE, BLOCK, "time"], *version)
@@ -82,6 +85,17 @@ def with_previous(
     )
 
 
+def _awkward_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The series that span several blocks, or have a block with far more rows than cycles."""
+    return settle(
+        rows.groupBy(*series, own_block())
+        .count()
+        .groupBy(*series)
+        .agg((F.count("*") > 1).alias("is_long"), (F.max("count") > 4 * BLOCK_CYCLES).alias("is_overfull"))
+        .where("is_long OR is_overfull")
+    )
+
+
 def _loans(rows: DataFrame, series: Sequence[str], depth: int) -> DataFrame:
     """The keys of rows that later blocks need, with those blocks in `_borrowers`.
 

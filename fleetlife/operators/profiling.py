@@ -29,7 +29,8 @@ from fleetlife.sources.scratch import materialize
 TRACE_UNITS = (1, 15, 70)
 TRACE_SENSORS = ("s2", "s5")
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
+# A theta sketch keeps the 2^14 least hashes. Its standard error is 0.8%, and unlike that of a
+# HyperLogLog sketch its estimate does not depend on the order of the rows.
 _SKETCH_BITS = 14
 
 
@@ -175,16 +176,19 @@ def approx_active_units(log: DataFrame) -> DataFrame:
         .groupBy(F.trunc(utc_date("received_at"), "month").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.hll_sketch_agg("unit", _SKETCH_BITS).alias("units"),
-            F.hll_sketch_agg(F.xxhash64("unit", "time"), _SKETCH_BITS).alias("cycles"),
+            F.theta_sketch_agg("unit", _SKETCH_BITS).alias("units"),
+            F.theta_sketch_agg(F.xxhash64("unit", "time"), _SKETCH_BITS).alias("cycles"),
         )
         .select(F.date_format("month", "yyyy-MM").alias("period"), "n_rows", "units", "cycles")
     )
     overall = months.agg(
-        F.lit("all"), F.zeroifnull(F.sum("n_rows")), F.hll_union_agg("units"), F.hll_union_agg("cycles")
+        F.lit("all"),
+        F.zeroifnull(F.sum("n_rows")),
+        F.theta_union_agg("units", _SKETCH_BITS),
+        F.theta_union_agg("cycles", _SKETCH_BITS),
     )
     return months.union(overall).withColumns(
-        {sketch: F.hll_sketch_estimate(sketch) for sketch in ("units", "cycles")}
+        {sketch: F.theta_sketch_estimate(sketch) for sketch in ("units", "cycles")}
     )
 
 

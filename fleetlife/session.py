@@ -14,18 +14,25 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 6
 
+# Jobs on one machine are many and short, so most of their time goes into planning and compiling.
+_LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
     """A session for one machine. On a cluster, `spark-submit` supplies the settings instead."""
-    spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("fleetlife")
-        .config("spark.driver.memory", memory)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("fleetlife")
+    spark = builder.config(map=_LOCAL_SETTINGS).config("spark.driver.memory", memory).getOrCreate()
     spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -102,7 +102,7 @@ def write_awkward_fleet(folder: Path, template_dir: str) -> str:
         "forecast_log": builder.forecasts(failures),
         "telemetry_lines": [
             line
-            for source in ("A", "a", "B 1+%/x", "007")
+            for source in ("A", "a", "B 1+%/x", "007", "", "_\u00e9:* ")
             for kind in ("train", "test")
             for line in builder.lines(source, kind, dict(enumerate(lives[:3] + _AWKWARD_TIMES[:5], 1)))
         ]
@@ -150,7 +150,7 @@ class _Builder:
         keys = list(dict.fromkeys((row["unit"], row["time"]) for row in failures))
         rows = [
             (model, unit, time, self.random.uniform(-5, 70))
-            for model in ("m", "M", "x/1=2")
+            for model in ("m", "M", "x/1=2", "", "\u00e9:* ")
             for unit, time in self.random.sample(keys, 400) + [(5000, 1), (1, 5000), (None, 1)]
         ]
         rows += [(*self.random.choice(rows)[:3], value) for value in (None, math.nan, -math.inf, 30.0) * 5]

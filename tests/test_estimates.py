@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from fleetlife.operators.profiling import approx_active_units
 from fleetlife.queries import common_sql, evaluation, evaluation_sql, features_sql, quality, scoring
 from tests.comparison import assert_same_rows, run_sql
 
@@ -51,6 +52,14 @@ def test_distinct_counts(spark, fleet):
     np.testing.assert_allclose(found[["units", "cycles"]], exact[["units", "cycles"]], rtol=0.03)
 
 
+def test_distinct_counts_beyond_the_sketch_size_ignore_order_and_repeats(spark):
+    log = spark.range(0, 200_000, 1, 1).selectExpr("id div 4 AS unit", "id AS time", "now() AS received_at")
+    (estimates,) = approx_active_units(log).select("units", "cycles").distinct().collect()
+    assert estimates == pytest.approx((50_000, 200_000), rel=0.03)
+    repeated = approx_active_units(log.union(log).repartition(5))
+    assert repeated.select("units", "cycles").distinct().collect() == [estimates]
+
+
 def test_binned_density(spark, fleet):
     exact = run_sql(evaluation_sql.RESIDUAL_DENSITY, fleet).to_pandas().set_index(["model", "point"])
     found = evaluation.approx_residual_density(spark, fleet).toPandas().set_index(["model", "point"])

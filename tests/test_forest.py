@@ -91,6 +91,12 @@ def test_a_feature_at_the_threshold_goes_left(spark):
     assert dict(importances.select("feature", "importance").collect()) == {"used": 1, "unused": 0}
 
 
+def test_a_tree_with_a_loop_is_refused(spark):
+    looped = (0, [0, -1], [0, 0], [0, -1], [1, -1], [0, 0], [1, 1], [0, 0])
+    with pytest.raises(ValueError, match="reached twice"):
+        Forest.from_table(literal_table(spark, [looped], TREES)).predict()
+
+
 def test_an_oversized_forest_is_not_broadcast(deployed_model, monkeypatch):
     monkeypatch.setattr("fleetlife.models.forest.MAX_NODES", 100)
     with pytest.raises(ValueError, match="at most 100"):

@@ -63,7 +63,7 @@ def test_one_long_history_is_spread_over_tasks(spark):
 
 
 def test_a_pile_of_deliveries_is_reduced_before_it_is_shuffled(spark):
-    size = 3 * BLOCK_CYCLES
+    size = 10 * BLOCK_CYCLES
     log = spark.range(size).selectExpr("1L AS unit", "least(id, 1) AS time", "id AS reading_id")
     found = with_previous(log, ["unit"], ["reading_id"], 1)
     assert "Partial" in physical_plan(found).rpartition("Exchange")[2]

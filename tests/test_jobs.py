@@ -13,8 +13,9 @@ from fleetlife.models import store
 from fleetlife.models.forest import Forest
 from fleetlife.models.forest_training import ForestSettings
 from fleetlife.plans import experiments, per_source, reports, training
+from fleetlife.plans.preparation import TrainingSet
 from fleetlife.plans.promotion import promote_if_better
-from fleetlife.queries import common_sql, features_sql, scoring, scoring_sql
+from fleetlife.queries import common_sql, evaluation, features_sql, scoring, scoring_sql
 from fleetlife.schema import FLAT_SENSORS, SENSORS
 from fleetlife.sources.report_folder import ReportFolder
 from fleetlife.sources.telemetry_text import read_telemetry_files
@@ -79,6 +80,13 @@ def test_queries_from_the_command_line(spark, awkward_fleet, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), run_sql(features_sql.LABEL_RUL, awkward_fleet))
 
 
+def test_a_second_evaluation_changes_nothing(spark, awkward_fleet, empty_fleet, tmp_path):
+    first = evaluation.evaluation_run(spark, awkward_fleet, str(tmp_path)).toArrow()
+    written = file_times(tmp_path)
+    assert_same_rows(evaluation.evaluation_run(spark, empty_fleet, str(tmp_path)), first)
+    assert file_times(tmp_path) == written
+
+
 def test_the_summary_is_written_once(spark, awkward_fleet, empty_fleet, tmp_path):
     pairs = """
         SELECT final_rul + last_time - time AS true_rul, true_rul - predicted_rul AS residual
@@ -166,7 +174,7 @@ def test_sources_are_trained_apart(spark, input_dir, tmp_path):
         assert row.mae < 0.6 * row.baseline_mae
 
     own = frozen.where("source = 'F000002'")
-    alone, _ = training.train_forest(own, QUICK)
+    alone, _ = training.train_forest(TrainingSet.of(own), QUICK)
     loaded = per_source.load_source_model(spark, f"{tmp_path}/all", "F000002")
     assert len(loaded.feature_set.names) == 87
     assert_same_rows(loaded.predict(own), alone.predict(own))
