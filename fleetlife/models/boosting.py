@@ -18,8 +18,9 @@ class BoostingSettings:
 
     trees: int = 16
     max_depth: int = 4
-    min_leaf_rows: int = 10
-    step_size: float = 0.2
+    min_leaf_rows: int = 20
+    step_size: float = 0.1
+    feature_subset: str = "onethird"
     seed: int = SEED
 
 
@@ -38,6 +39,7 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings) -> Forest:
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         stepSize=settings.step_size,
+        featureSubsetStrategy=settings.feature_subset,
         seed=settings.seed,
     ).fit(mllib.labelled_points(rows))
     weights = boosted.treeWeights

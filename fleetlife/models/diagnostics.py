@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.arrow import to_matrix
-from fleetlife.models.forest import Forest, Nodes, chunks, lookup
+from fleetlife.models.forest import Forest
 from fleetlife.models.rul_model import RulModel
+from fleetlife.models.tree_walk import Nodes, chunks, lookup
 from fleetlife.operators.cycles import channel_name, distinct_cycles
 from fleetlife.operators.labels import with_true_rul
 from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key

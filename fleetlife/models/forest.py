@@ -7,97 +7,27 @@ predicts the mean `node_value` of the leaves reached.
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.arrow import to_lists, to_matrix
+from fleetlife.models.tree_walk import Nodes, chunks
 from fleetlife.operators.groups import join_group_facts
 from fleetlife.schema import cycle_key
 from fleetlife.session import shuffle_width
-from fleetlife.sources.scratch import literal_table, materialize
+from fleetlife.sources.scratch import materialize
 
 # Every task gets the whole ensemble, at 40 bytes per node.
 MAX_NODES = 10_000_000
-TOP_FEATURES = 10
 
-# Cycles that are walked together; their working arrays stay in the processor's cache.
-_CHUNK_ROWS = 96
+# Rows of a group that share one copy of its forest in `predict_per_group`.
 _PART_ROWS = 50_000
 
 
-class Nodes(NamedTuple):
-    """The nodes of all trees in flat arrays. A leaf is both of its own children."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
-    depth: int
-
-    @classmethod
-    def of(cls, trees: pa.Table) -> "Nodes":
-        """Flatten the rows of a tree table, in the order given."""
-        sizes = pc.list_value_length(trees["split_feature"]).to_numpy().astype(np.intp)
-        roots = sizes.cumsum() - sizes
-        feature = _flat(trees, "split_feature").astype(np.intp)
-        is_split = feature >= 0
-        linked = np.column_stack([_flat(trees, "left_child"), _flat(trees, "right_child")])
-        itself = np.arange(len(feature))[:, None]
-        children = np.where(is_split[:, None], linked + roots.repeat(sizes)[:, None], itself)
-
-        depth, level, reached = 0, roots, len(roots)
-        while (level := children[level[is_split[level]]].ravel()).size:
-            depth, reached = depth + 1, reached + level.size
-            if reached > len(feature):
-                raise ValueError("The nodes do not form trees: one of them is reached twice.")
-        threshold, value = _flat(trees, "split_threshold"), _flat(trees, "node_value")
-        return cls(roots, feature.clip(min=0), threshold, children.ravel(), value, depth)
-
-    def step(self, values: np.ndarray, row_starts: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The next node of every walk, whose features begin at `row_starts` in the flat `values`."""
-        tested = lookup(values, row_starts + lookup(self.feature, at))
-        return lookup(self.children, at + at + (tested > lookup(self.threshold, at)))
-
-    def descend(self, features: np.ndarray, rows: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-        """Move the given `rows` of `features` down from the nodes `at`; list every level's nodes."""
-        values, row_starts = features.ravel(), rows * features.shape[1]
-        levels = [at]
-        for _ in range(self.depth):
-            levels.append(self.step(values, row_starts, levels[-1]))
-        return levels
-
-    def paths(self, features: np.ndarray) -> list[np.ndarray]:
-        """Per level, from the roots to the leaves, the node of every row (axis 0) in every tree."""
-        count, trees = len(features), len(self.roots)
-        levels = self.descend(features, np.arange(count).repeat(trees), np.tile(self.roots, count))
-        return [level.reshape(count, trees) for level in levels]
-
-    def leaf_values(self, features: np.ndarray) -> np.ndarray:
-        """What every tree (axis 1) predicts for every row."""
-        return lookup(self.value, self.paths(features)[-1])
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """The mean over all trees, for any number of rows."""
-        return np.concatenate(
-            [self.leaf_values(features[part]).mean(axis=1) for part in chunks(len(features))]
-        )
-
-
-def _flat(trees: pa.Table, column: str) -> np.ndarray:
-    return pc.list_flatten(trees[column]).to_numpy()
-
-
-def lookup(values: np.ndarray, indexes: np.ndarray) -> np.ndarray:
-    """`values[indexes]` for indexes that are in range; the mode is only NumPy's fastest."""
-    return values.take(indexes, mode="wrap")
-
-
 class Forest:
     """Trees in `tree_id` order, small enough to be sent to every task."""
 
@@ -125,7 +55,7 @@ class Forest:
     @property
     def features_needed(self) -> int:
         """The least length of a feature vector that the trees can test."""
-        return int(_flat(self._trees, "split_feature").max(initial=-1)) + 1
+        return int(pc.list_flatten(self._trees["split_feature"]).to_numpy().max(initial=-1)) + 1
 
     @property
     def base_value(self) -> float | None:
@@ -169,13 +99,8 @@ class Forest:
         return Nodes.of(self._trees)
 
 
-def chunks(rows: int) -> list[slice]:
-    """Slices that cover `rows` rows in pieces of a size that is fast to walk."""
-    return [slice(start, start + _CHUNK_ROWS) for start in range(0, max(rows, 1), _CHUNK_ROWS)]
-
-
 def predict_per_group(rows: DataFrame, trees: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace `features` by `predicted_rul`, from the forest of each row's own group.
+    """Replace `features` by `predicted_rul`, from the forest of each row's own group, which must have one.
 
     The forests grow with the number of groups, so they are shuffled to their rows and not
     broadcast. A large group is cut into parts that each get a copy of its forest.
@@ -198,37 +123,3 @@ def predict_per_group(rows: DataFrame, trees: DataFrame, by: Sequence[str]) -> D
         .cogroup(cut(trees, ["tree_id"], F.expr("explode(sequence(0, parts - 1))")))
         .applyInArrow(score, kept.withColumn("predicted_rul", F.lit(None).cast("double")).schema)
     )
-
-
-def feature_importances(trees: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every feature's share of the impurity reduction, averaged over trees, with its rank.
-
-    Each tree's gains are normalized on their own, and trees that gain nothing are left out.
-    """
-
-    def impurity(node: str) -> str:
-        return f"node_weight[{node}] * node_impurity[{node}]"
-
-    gain = f"{impurity('n')} - {impurity('left_child[n]')} - {impurity('right_child[n]')}"
-    splits = (
-        "array_compact(transform(split_feature, (position, n) ->"
-        f" if(position < 0, NULL, named_struct('position', position, 'gain', {gain}))))"
-    )
-    shares = (
-        trees.selectExpr(f"{splits} AS splits")
-        .selectExpr("splits", "aggregate(splits.gain, 0D, (total, gain) -> total + gain) AS total")
-        .where("total > 0")
-        .selectExpr("total", "inline(splits)")
-        .groupBy("position")
-        .agg(F.expr("sum(gain / total) AS share"))
-    )
-    features = literal_table(trees.sparkSession, enumerate(names), "position int, feature string")
-
-    # From here on there is one row per feature.
-    importance = F.zeroifnull(F.try_divide("share", F.sum("share").over(Window.partitionBy())))
-    return (
-        features.join(shares, "position", "left")
-        .select("feature", "position", importance.alias("importance"))
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
-        .withColumn("is_top", F.col("rank") <= TOP_FEATURES)
-    )

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from fleetlife.models.forest import Forest, feature_importances
+from fleetlife.models.forest import Forest
+from fleetlife.models.importances import feature_importances
 from fleetlife.operators.features import FeatureSet, feature_table, feature_vectors, vector_sql, with_windows
 from fleetlife.operators.groups import newest_rows
 from fleetlife.operators.scaling import Scaler

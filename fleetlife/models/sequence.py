@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.arrow import to_matrix
+from fleetlife.functions.blocks import own_block
 from fleetlife.models import store
 from fleetlife.models.recurrent_cell import Network
 from fleetlife.operators.cycles import distinct_cycles, has_key
-from fleetlife.operators.history import BLOCK, LANE, overlapping_blocks, own_block
+from fleetlife.operators.history import BLOCK, LANE, overlapping_blocks
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import CHANNELS, SEED, cycle_key, engine_key

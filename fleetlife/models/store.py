@@ -80,13 +80,23 @@ def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
     return Scaler.from_table(read_table(spark, model_folder(spark, model_dir), "saved_scaler"))
 
 
+def load_feature_set(spark: SparkSession, model_dir: str) -> FeatureSet:
+    """Load only the current feature set."""
+    path = f"{model_folder(spark, model_dir)}/{FEATURES_PART}"
+    if not folders.exists(spark, path):
+        return FeatureSet()
+    saved = spark.read.schema(_FEATURES).json(path, mode="FAILFAST").first()
+    full = FeatureSet(tuple(saved.flat_sensors), saved.roll_window, saved.slope_window)
+    return full if saved.names == full.names else replace(full, selected=tuple(saved.names))
+
+
 def load_model(spark: SparkSession, model_dir: str, version: int | None = None) -> RulModel:
     """Load a model, and fail if its parts do not fit together."""
     folder = model_folder(spark, model_dir, version)
     scaler, feature_set, forest = together(
         spark,
-        lambda: Scaler.from_table(read_table(spark, folder, "saved_scaler")),
-        lambda: _load_feature_set(spark, f"{folder}/{FEATURES_PART}"),
+        lambda: load_scaler(spark, folder),
+        lambda: load_feature_set(spark, folder),
         lambda: Forest.from_table(read_table(spark, folder, "saved_forest")),
     )
     return RulModel(scaler, feature_set, forest)
@@ -95,11 +105,3 @@ def load_model(spark: SparkSession, model_dir: str, version: int | None = None)
 def _describe(spark: SparkSession, features: FeatureSet) -> DataFrame:
     row = (features.flat_sensors, features.roll_window, features.slope_window, features.names)
     return literal_table(spark, [row], _FEATURES)
-
-
-def _load_feature_set(spark: SparkSession, path: str) -> FeatureSet:
-    if not folders.exists(spark, path):
-        return FeatureSet()
-    saved = spark.read.schema(_FEATURES).json(path, mode="FAILFAST").first()
-    full = FeatureSet(tuple(saved.flat_sensors), saved.roll_window, saved.slope_window)
-    return full if saved.names == full.names else replace(full, selected=tuple(saved.names))

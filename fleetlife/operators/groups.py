@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlife.functions.blocks import own_block
 from fleetlife.operators.ordering import with_rank
+from fleetlife.session import shuffle_width
 from fleetlife.sources.scratch import materialize
 
 BROADCAST_ROWS = 100_000
-SALTS = 1024
+_SALTS_PER_PARTITION = 8
 
 
 def newest_rows(rows: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
@@ -52,12 +54,13 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str =
 
 
 def join_group_facts(
-    rows: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[Column | str] = ("unit", "time")
+    rows: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[str] = ()
 ) -> DataFrame:
     """Put each group's one narrow row of `facts` beside its rows; groups without one are dropped.
 
     Few facts are broadcast. More are joined by shuffle, with every group salted on its `spread`
-    columns. Without `by`, all rows are one group and its facts become literals.
+    columns, by default on unit and block of time; a fact is copied only to the salts that occur.
+    Without `by`, all rows are one group and its facts become literals.
     """
     if not by:
         values = facts.first()
@@ -67,7 +70,8 @@ def join_group_facts(
     few = _if_few(facts)
     if few is not None:
         return rows.join(F.broadcast(few), list(by))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*by, *spread), SALTS))
+    piece = F.xxhash64(*(spread or ("unit", own_block())))
+    salted = rows.withColumn("_salt", F.pmod(piece, _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)))
     copies = salted.select(*by, "_salt").distinct().join(materialize(facts), list(by))
     return salted.join(copies, [*by, "_salt"]).drop("_salt")
 

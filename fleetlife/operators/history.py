@@ -1,12 +1,12 @@
 """Looking back along histories of any length.
 
 Partitioning a window by engine would give a long-lived engine's whole history to one task.
-Instead, time is cut into *blocks* of `BLOCK_CYCLES` cycles, and every block borrows copies of the
-few rows that precede it. Windows count rows and ignore gaps, so those rows may lie any number of
-blocks back; which block borrows which row is worked out on the keys alone.
+Instead, time is cut into blocks, and every block borrows copies of the few rows that precede it.
+Windows count rows and ignore gaps, so those rows may lie any number of blocks back; which block
+borrows which row is worked out beforehand, on the keys alone.
 
-Blocks are dealt onto a fixed number of *lanes*. Rows are shuffled by engine and lane, so a fact
-about an engine can be joined to its rows without a hot key, and with a bounded number of copies.
+Rows are shuffled by engine and lane. Facts about an engine, such as its lifetime, can then be joined
+to them without a hot key and without another shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,27 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetlife.functions.blocks import BLOCK_CYCLES, lane_of, own_block, own_region
 from fleetlife.operators.groups import join_facts, join_group_facts, newest_rows, settle
 from fleetlife.schema import version_key
 
-_BLOCK_BITS = 12
-_REGION_BITS = 28
-BLOCK_CYCLES = 1 << _BLOCK_BITS
-REGION_CYCLES = 1 << _REGION_BITS
-LANES = 65_521
-
 BLOCK = "_block"
 LANE = "_lane"
 
 
-def own_block() -> Column:
-    """The block that a row's `time` lies in."""
-    return F.shiftright("time", _BLOCK_BITS)
-
-
 def with_lane(rows: DataFrame) -> DataFrame:
     """Add the lane, unless the rows already have it and may be partitioned by it."""
-    return rows if LANE in rows.columns else rows.withColumn(LANE, F.pmod(own_block(), LANES))
+    return rows if LANE in rows.columns else rows.withColumn(LANE, lane_of(own_block()))
 
 
 def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> DataFrame:
@@ -54,12 +44,12 @@ def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> Da
     if long_series.isEmpty():
         placed = placed.withColumn(BLOCK, own_block())
     else:
-        loans = _loans(join_group_facts(rows, long_series, series, [own_block()]), series, depth)
+        loans = _loans(join_group_facts(rows, long_series, series), series, depth)
         targets = F.array_append(F.coalesce("_borrowers", F.array()), own_block())
         lent = join_facts(placed, loans, [*series, "time"], "left")
         placed = lent.withColumn(BLOCK, F.explode(targets)).drop("_borrowers")
 
-    shuffled = placed.withColumn(LANE, F.pmod(BLOCK, LANES)).repartition(*series, LANE)
+    shuffled = placed.withColumn(LANE, lane_of(F.col(BLOCK))).repartition(*series, LANE)
     return newest_rows(shuffled, [*series, LANE, BLOCK, "time"], *version)
 
 
@@ -109,7 +99,7 @@ def _loans(rows: DataFrame, series: Sequence[str], depth: int) -> DataFrame:
         rows.groupBy(*series, own_block().alias(BLOCK))
         .agg(latest_times.alias("times"))
         .select(*series, BLOCK, F.explode("times").alias("time"))
-        .withColumn("region", F.shiftright("time", _REGION_BITS))
+        .withColumn("region", own_region())
     )
 
     def next_blocks(window: WindowSpec) -> Column:
@@ -122,6 +112,4 @@ def _loans(rows: DataFrame, series: Sequence[str], depth: int) -> DataFrame:
     # Inner rows stay with their region, while the edge rows of a series meet in one group.
     edges = Window.partitionBy(*series, F.when(~F.col("at_edge"), F.col("region"))).orderBy("time")
     borrowers = F.array_remove(F.array_union("blocks", next_blocks(edges)), F.col(BLOCK))
-    return searched.select(*series, "time", borrowers.alias("_borrowers")).where(
-        F.size("_borrowers") > 0
-    )
+    return searched.select(*series, "time", borrowers.alias("_borrowers")).where("size(_borrowers) > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions import errors
 from fleetlife.operators.groups import join_facts, join_group_facts
-from fleetlife.operators.history import own_block, with_previous
+from fleetlife.operators.history import with_previous
 from fleetlife.operators.ordering import with_rank
 from fleetlife.schema import cycle_key, engine_key
 
@@ -79,7 +79,7 @@ def prognostic_scores(pairs: DataFrame, tolerance: float = 0.2, band: float = 10
     series = ["model", *engine_key(pairs)]
     last_misses = pairs.groupBy(series).agg(F.min(F.when(error > band, F.col("true_rul"))).alias("miss"))
     engines = (
-        join_group_facts(pairs, last_misses, series, spread=[own_block()])
+        join_group_facts(pairs, last_misses, series)
         .groupBy(series)
         .agg(
             F.count("*").alias("n"),

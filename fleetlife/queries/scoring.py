@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.models import diagnostics, forest
-from fleetlife.models.store import load_model
-from fleetlife.operators.features import FeatureSet
+from fleetlife.models import diagnostics, importances
+from fleetlife.models.store import load_feature_set, load_model
 from fleetlife.plans import scoring
 from fleetlife.sources.data_files import TEST
 from fleetlife.sources.scratch import materialize, new_folder
@@ -32,7 +31,8 @@ def safe_rul_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forest's features, ranked by impurity reduction."""
-    return forest.feature_importances(read_table(spark, data_dir, "saved_forest"), FeatureSet().names)
+    trees = read_table(spark, data_dir, "saved_forest")
+    return importances.feature_importances(trees, load_feature_set(spark, data_dir).names)
 
 
 def prediction_spread(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import cache
 from threading import Lock
 from typing import Any, TypeVar
@@ -49,10 +50,12 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply `action`, which starts Spark jobs, to a few items at a time; results keep their order.
 
-    The jobs inherit the caller's job group and scheduler pool.
+    The jobs inherit the caller's job group, scheduler pool and scratch scope.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [job.result() for job in running]
 
 

@@ -4,7 +4,7 @@ Nothing here renames or locks. An output counts only once its marker file exists
 is created last, so the scheme also holds on object stores.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,25 +35,40 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     file_system.createNewFile(marker)
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that did not exist, and have it removed when the application ends."""
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_temporary(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that did not exist, and return a function that removes it again.
+
+    If that is never called, the folder is removed when the application ends.
+    """
     file_system, location = _resolve(spark, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+    return remove
+
 
 class Versions:
     """Numbered subfolders that become visible whole or not at all. There must be one writer."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
 
     def path(self, number: int) -> str:
         """Folder of one version."""
-        return f"{self._folder}/v{number:08d}"
+        return f"{self.folder}/v{number:08d}"
 
     def finished(self) -> list[int]:
         """Numbers of all finished versions, oldest first."""
@@ -79,11 +94,11 @@ class Versions:
         """The table that `write` added last."""
         number = self.latest()
         if number is None:
-            raise FileNotFoundError(f"{self._folder} has no finished version.")
+            raise FileNotFoundError(f"{self.folder} has no finished version.")
         return self._spark.read.parquet(self.path(number))
 
     def _begun(self) -> list[int]:
-        return [int(name[1:]) for name in match_names(self._spark, f"{self._folder}/v{'[0-9]' * 8}")]
+        return [int(name[1:]) for name in match_names(self._spark, f"{self.folder}/v{'[0-9]' * 8}")]
 
     def _is_finished(self, number: int) -> bool:
         return is_finished(self._spark, self.path(number))

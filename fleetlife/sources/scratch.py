@@ -6,7 +6,9 @@ readers scan only the columns it needs.
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,29 @@ from pyspark.sql.types import StructType
 
 from fleetlife.sources import folders
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh shared folder that lasts until the application ends."""
+    """A fresh shared folder. It lasts until the enclosing `scope` ends, or else the application."""
     folder = f"{_shared_root(spark)}/fleetlife-{purpose}-{uuid.uuid4().hex}"
-    folders.make_temporary(spark, folder)
+    remove = folders.make_temporary(spark, folder)
+    if removals := _scope.get():
+        removals.callback(remove)
     return folder
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Remove the folders made within the block when it ends, as a long-running application must.
+
+    DataFrames that were built in the block cannot be used afterwards.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, and return them as a scan of the written table."""
     spark = rows.sparkSession

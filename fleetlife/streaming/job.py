@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlife.sources import scratch
+
 # State that is never evicted belongs on disk, not in the executors' heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -49,7 +51,7 @@ class StreamJob(ABC):
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .foreachBatch(self.apply)
+                .foreachBatch(self._apply_and_tidy)
                 .trigger(**trigger)
                 .start()
             )
@@ -59,6 +61,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope():
+            self.apply(batch, batch_id)
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:

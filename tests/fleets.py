@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlife.operators.history import BLOCK_CYCLES, REGION_CYCLES
+from fleetlife.functions.blocks import BLOCK_CYCLES, REGION_CYCLES
 from fleetlife.schema import CHANNELS, DELIVERIES, FLAT_SENSORS
 from fleetlife.sources.scratch import literal_table
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from fleetlife.functions.arrow import to_matrix
 from fleetlife.models.boosting import BoostingSettings, fit_boosted_trees
 from fleetlife.models.diagnostics import permutation_importance
-from fleetlife.models.forest import Forest, Nodes, feature_importances, predict_per_group
+from fleetlife.models.forest import Forest, predict_per_group
 from fleetlife.models.forest_training import ForestSettings, fit_forest, grow_trees
+from fleetlife.models.importances import feature_importances
 from fleetlife.models.tree_growth import BinnedShard
+from fleetlife.models.tree_walk import Nodes
 from fleetlife.operators.labels import with_true_rul
 from fleetlife.schema import CHANNELS, TREES
 from fleetlife.sources.scratch import literal_table, materialize

@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.operators.history import BLOCK_CYCLES, REGION_CYCLES, with_previous
+from fleetlife.functions.blocks import BLOCK_CYCLES, REGION_CYCLES
+from fleetlife.operators.history import with_previous
 from fleetlife.operators.labels import with_rul
 from fleetlife.sources.scratch import literal_table
 from tests.comparison import physical_plan

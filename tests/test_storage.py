@@ -1,13 +1,15 @@
 """Stored tables, reports and models, above all after a stop in the middle of writing."""
 
 from dataclasses import replace
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from fleetlife.models import store
 from fleetlife.operators.features import FeatureSet
-from fleetlife.sources import keyed_table, scratch
+from fleetlife.session import map_concurrently
+from fleetlife.sources import folders, keyed_table, scratch
 from fleetlife.sources.keyed_table import KeyedTable
 from fleetlife.sources.report_folder import ReportFolder
 from fleetlife.sources.scratch import literal_table
@@ -43,7 +45,7 @@ def test_a_stopped_upsert_leaves_no_trace(spark, table, failing_rows):
 
 
 def test_compaction_keeps_rows_and_earlier_readers(spark, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGES", 2)
+    monkeypatch.setattr(keyed_table, "MIN_CHANGES", 2)
     table.upsert(literal_table(spark, [(0, 0, "first")], SCHEMA))
     earlier = table.read()
     for revision in (1, 2):
@@ -87,6 +89,14 @@ def test_a_forest_must_fit_its_features(deployed_model):
         replace(deployed_model, feature_set=FeatureSet(selected=("s2", "s3")))
 
 
+def test_a_scope_removes_only_the_folders_made_in_it(spark):
+    before = scratch.new_folder(spark, "before")
+    with scratch.scope():
+        inside = map_concurrently(spark, partial(scratch.new_folder, spark), ["one", "two"])
+    after = scratch.new_folder(spark, "after")
+    assert [folders.exists(spark, path) for path in (before, *inside, after)] == [True, False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
