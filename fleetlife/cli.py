@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.models.forest_training import ForestSettings
 from fleetlife.plans.scoring import run_scoring, run_scoring_with_truth
-from fleetlife.plans.training import run_training
+from fleetlife.plans.training_job import run_training
 from fleetlife.queries import evaluation, features, modelling, quality, scoring, streams
 from fleetlife.session import local_session
 
@@ -16,6 +17,8 @@ from fleetlife.session import local_session
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, by default those of the process, name."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("fleetlife").setLevel(logging.INFO)
     options.run(options)
 
 
@@ -75,8 +78,7 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in _queries().items():
-        print(f"{name:28}{inspect.getdoc(query)}")
+    print("\n".join(f"{name:28}{inspect.getdoc(query)}" for name, query in _queries().items()))
 
 
 def _queries() -> dict[str, Callable[..., DataFrame]]:

@@ -20,7 +20,6 @@ class BoostingSettings:
     max_depth: int = 4
     min_leaf_rows: int = 20
     step_size: float = 0.1
-    feature_subset: str = "onethird"
     seed: int = SEED
 
 
@@ -39,7 +38,6 @@ def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings) -> Forest:
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         stepSize=settings.step_size,
-        featureSubsetStrategy=settings.feature_subset,
         seed=settings.seed,
     ).fit(mllib.labelled_points(rows))
     weights = boosted.treeWeights

@@ -10,6 +10,7 @@ Saving adds such a folder as a new version of a model folder, and marks it finis
 thus sees the old model or the new one, and never the scaler of one beside the other's forest.
 """
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from fleetlife.sources import folders
 from fleetlife.sources.scratch import literal_table
 from fleetlife.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 SCALER_PART = "saved_scaler.parquet"
 FOREST_PART = "saved_forest.parquet"
 FEATURES_PART = "features.json"
@@ -40,6 +43,7 @@ def save_parts(spark: SparkSession, model_dir: str, parts: dict[str, DataFrame])
             lambda name: parts[name].write.save(f"{folder}/{name}", name.rpartition(".")[2]),
             parts,
         )
+    logger.info("Saved %s in %s", ", ".join(parts), folder)
     return folder
 
 
@@ -55,6 +59,8 @@ def save_scaler(
 
 def save_model(spark: SparkSession, model: RulModel, model_dir: str, **records: DataFrame) -> str:
     """Make `model` the current one, with `records` such as its metrics as tables beside it."""
+    if not model.forest.size and current_version(spark, model_dir):
+        raise ValueError("The new model has no trees, for lack of complete cycles; the old one stays.")
     parts = {
         SCALER_PART: model.scaler.to_table(spark).coalesce(1),
         FOREST_PART: model.forest.to_table(),

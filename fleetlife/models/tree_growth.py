@@ -4,7 +4,7 @@ import numpy as np
 
 # Values closer than this count as equal, so rounding noise in a feature never becomes a split.
 _TOLERANCE = 1e-6
-_CHUNK_ROWS = 1024
+_CHUNK_ROWS = 512
 
 
 class BinnedShard:
@@ -14,8 +14,8 @@ class BinnedShard:
         thresholds = [_thresholds(column, max_bins) for column in features.T]
         self._varying = [position for position, cuts in enumerate(thresholds) if cuts.size] or [0]
         self._thresholds = [thresholds[position] for position in self._varying]
-        self._labels = labels.astype(np.float64)
-        self._shape = (max_bins, len(self._varying))
+        self._label_powers = np.vander(labels.astype(np.float64), 3, increasing=True)
+        self._accumulate = np.tri(max_bins)
 
         # A cell is the place of one bin of one feature in a flattened histogram.
         self._cells = np.empty((len(labels), len(self._varying)), dtype=np.int32)
@@ -25,58 +25,52 @@ class BinnedShard:
 
     def grow_tree(self, draws: np.ndarray, max_depth: int, min_leaf_rows: int) -> dict[str, list]:
         """The node lists of a least-squares tree in which every row counts `draws` times."""
+        # Weight, label sum and sum of squares. Labels are whole numbers, so these subtract exactly.
+        row_totals = self._label_powers * draws[:, None]
         nodes: list[dict] = []
 
-        def grow(rows: np.ndarray, histogram: np.ndarray | None, depth: int) -> int:
-            weights, labels = draws[rows], self._labels[rows]
-            weight = weights.sum()
-            mean = weights @ labels / weight
-            node = {
-                "split_feature": -1,
-                "split_threshold": 0.0,
-                "left_child": -1,
-                "right_child": -1,
-                "node_value": mean,
-                "node_weight": int(weight),
-                "node_impurity": weights @ (labels - mean) ** 2 / weight,
-            }
-            number = len(nodes)
+        def may_split(totals: np.ndarray, depth: int) -> bool:
+            return depth < max_depth and totals[0] >= 2 * min_leaf_rows
+
+        def grow(rows: np.ndarray, totals: np.ndarray, histogram: np.ndarray | None, depth: int) -> int:
+            number, node = len(nodes), _leaf(*totals.tolist())
             nodes.append(node)
-            if depth == max_depth or weight < 2 * min_leaf_rows or not node["node_impurity"]:
-                return number
-            cell = _best_cell(histogram, weight, mean, min_leaf_rows)
+            cell = _best_cell(histogram, node, min_leaf_rows) if may_split(totals, depth) else None
             if cell is None:
                 return number
 
             last_bin, column = divmod(cell, len(self._varying))
-            goes_left = self._cells[rows, column] <= cell
-            sides = [rows[goes_left], rows[~goes_left]]
-            histograms = [None, None]
-            if depth + 1 < max_depth:
-                smaller = int(len(sides[1]) < len(sides[0]))
-                histograms[smaller] = self._histogram(sides[smaller], draws)
-                histograms[1 - smaller] = histogram - histograms[smaller]
             node["split_feature"] = self._varying[column]
             node["split_threshold"] = self._thresholds[column][last_bin]
-            node["left_child"] = grow(sides[0], histograms[0], depth + 1)
-            node["right_child"] = grow(sides[1], histograms[1], depth + 1)
+            goes_left = self._cells[:, column][rows] <= cell
+            sides = [("left_child", rows.compress(goes_left)), ("right_child", rows.compress(~goes_left))]
+            (small_side, small), (large_side, large) = sorted(sides, key=lambda side: len(side[1]))
+
+            # Only the smaller side is counted; the larger is what remains.
+            small_totals = row_totals.take(small, axis=0).sum(axis=0)
+            small_histogram = large_histogram = None
+            if may_split(small_totals, depth + 1) or may_split(totals - small_totals, depth + 1):
+                small_histogram = self._histogram(small, row_totals)
+                large_histogram = histogram - small_histogram
+            node[small_side] = grow(small, small_totals, small_histogram, depth + 1)
+            node[large_side] = grow(large, totals - small_totals, large_histogram, depth + 1)
             return number
 
         drawn = np.flatnonzero(draws)
-        grow(drawn, self._histogram(drawn, draws), 0)
+        grow(drawn, row_totals.sum(axis=0), self._histogram(drawn, row_totals), 0)
         return {field: [node[field] for node in nodes] for field in nodes[0]}
 
-    def _histogram(self, rows: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    def _histogram(self, rows: np.ndarray, row_totals: np.ndarray) -> np.ndarray:
         """Weight (index 0) and label sum (index 1) of the rows at or below every cell."""
-        bins, width = self._shape
-        totals = np.zeros((2, bins * width))
+        bins, width = len(self._accumulate), len(self._varying)
+        counts = np.zeros((2, bins * width))
         for start in range(0, len(rows), _CHUNK_ROWS):
             part = rows[start : start + _CHUNK_ROWS]
             cells = self._cells.take(part, axis=0).astype(np.intp).ravel()
-            weights = draws[part]
-            totals[0] += np.bincount(cells, weights.repeat(width), bins * width)
-            totals[1] += np.bincount(cells, (weights * self._labels[part]).repeat(width), bins * width)
-        return totals.reshape(2, bins, width).cumsum(axis=1).reshape(2, -1)
+            weights, sums, _ = row_totals.take(part, axis=0).T
+            counts[0] += np.bincount(cells, weights.repeat(width), bins * width)
+            counts[1] += np.bincount(cells, sums.repeat(width), bins * width)
+        return (self._accumulate @ counts.reshape(2, bins, width)).reshape(2, -1)
 
 
 def _thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
@@ -89,11 +83,23 @@ def _thresholds(values: np.ndarray, max_bins: int) -> np.ndarray:
     return (ordered[steps] + ordered[steps + 1]) / 2
 
 
-def _best_cell(histogram: np.ndarray, weight: float, mean: float, min_leaf_rows: int) -> int | None:
+def _leaf(weight: float, total: float, squares: float) -> dict:
+    return {
+        "split_feature": -1,
+        "split_threshold": 0.0,
+        "left_child": -1,
+        "right_child": -1,
+        "node_value": total / weight,
+        "node_weight": int(weight),
+        "node_impurity": max(squares * weight - total * total, 0.0) / weight**2,
+    }
+
+
+def _best_cell(histogram: np.ndarray, node: dict, min_leaf_rows: int) -> int | None:
     """The cell after which a cut removes the most squared error, if any cut removes some."""
-    left_weight, left_sum = histogram
+    weight, left_weight = node["node_weight"], histogram[0]
     balance = left_weight * (weight - left_weight)
-    allowed = balance >= min_leaf_rows * (weight - min_leaf_rows)
-    gain = allowed * (left_sum - left_weight * mean) ** 2 / np.maximum(balance, 1)
+    np.putmask(balance, balance < min_leaf_rows * (weight - min_leaf_rows), np.inf)
+    gain = np.square(histogram[1] - left_weight * node["node_value"]) / balance
     best = int(gain.argmax())
     return best if gain[best] > 0 else None

@@ -22,11 +22,7 @@ _TOTALS = {
 
 
 def with_running_totals(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, str],
-    ranges: Column | None = None,
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:
     """Add `<column>_before` and `<column>_overall` for each entry of `totals`.
 
@@ -35,15 +31,9 @@ def with_running_totals(
     else null. `_overall` covers the whole group.
 
     Spark finds even ranges by sampling, and they are written down so that every later step and
-    every retry sees the same ones. A caller who knows even ranges, such as the prefix of a hash,
-    passes them as `ranges` and saves that.
+    every retry sees the same ones.
     """
-    if ranges is None:
-        ranged = materialize(
-            rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-        )
-    else:
-        ranged = rows.withColumn(_RANGE, ranges)
+    ranged = materialize(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
 
     across = Window.partitionBy(*by).orderBy(_RANGE)
     earlier_ranges = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -65,13 +55,11 @@ def with_running_totals(
     return ranged.join(carried.hint("shuffle_hash"), [*by, _RANGE]).withColumns(before).drop(_RANGE)
 
 
-def with_rank(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], ranges: Column | None = None
-) -> DataFrame:
+def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `rank`, the row's place in its group from 1, and `group_size`."""
     counted = rows.withColumn("_one", F.lit(1))
     return (
-        with_running_totals(counted, by, order, {"_one": "sum"}, ranges)
+        with_running_totals(counted, by, order, {"_one": "sum"})
         .withColumns({"rank": F.col("_one_before") + 1, "group_size": F.col("_one_overall")})
         .drop("_one", "_one_before", "_one_overall")
     )

@@ -1,5 +1,6 @@
 """From a run-to-failure log to rows that a model can learn from."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import CHANNELS, cycle_key
 from fleetlife.session import together
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -26,7 +29,9 @@ class TrainingSet:
     @classmethod
     def of(cls, log: DataFrame) -> "TrainingSet":
         """Fit the scaler, which also finds the flat sensors."""
-        return cls(log, *together(log.sparkSession, lambda: with_windows(log), lambda: Scaler.fit(log)))
+        windows, scaler = together(log.sparkSession, lambda: with_windows(log), lambda: Scaler.fit(log))
+        logger.info("Flat sensors: %s", ", ".join(scaler.flat_sensors) or "none")
+        return cls(log, windows, scaler)
 
     @property
     def feature_set(self) -> FeatureSet:

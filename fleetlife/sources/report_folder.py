@@ -1,5 +1,6 @@
 """A folder of named report tables that can be resumed after a stop."""
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlife.session import map_concurrently
 from fleetlife.sources import folders
 
+logger = logging.getLogger(__name__)
+
 # Tables by name. They are given as functions, so that a finished one costs no work at all.
 Outputs = Mapping[str, Callable[[], DataFrame]]
 
@@ -33,7 +36,9 @@ class ReportFolder:
             outputs[name]().write.mode("overwrite").parquet(self.path(name))
             folders.mark_finished(self._spark, self.path(name))
 
-        map_concurrently(self._spark, write, self.missing(*outputs))
+        missing = self.missing(*outputs)
+        map_concurrently(self._spark, write, missing)
+        logger.info("Wrote the %d missing of %d tables in %s", len(missing), len(outputs), self._folder)
 
     def read(self, *names: str) -> DataFrame:
         """One table, or the union of several with the same columns."""

@@ -10,9 +10,11 @@ from fleetlife.operators.cycles import current_cycles, long_readings
 from fleetlife.operators.features import ALL_FEATURES, FeatureSet
 from fleetlife.operators.profiling import sensor_traces
 from fleetlife.operators.scaling import Scaler, moments, pool_moments
+from fleetlife.queries import features_sql
 from fleetlife.queries.common_sql import FEATURES
+from fleetlife.queries.features import split_rows, split_units
 from fleetlife.schema import SENSORS
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.fleets import log_of
 
 
@@ -96,6 +98,16 @@ def test_scaling_after_windows_equals_scaling_before(deployed_model, service_log
     assert_same_rows(scaled, deployed_model.vectors(service_log))
 
 
+def test_splits_cover_the_complete_cycles(spark, awkward_fleet):
+    complete = run_sql(features_sql.ENGINEER_FEATURES, awkward_fleet).select(["unit", "time"])
+    rows, units = split_rows(spark, awkward_fleet).toArrow(), split_units(spark, awkward_fleet).toArrow()
+    assert_same_rows(rows.select(["unit", "time"]), complete)
+    per_unit = complete.group_by("unit").aggregate([("time", "count")])
+    assert_same_rows(units.select([0, 1]), per_unit.rename_columns(["unit", "feature_rows"]))
+    for split, size in ((rows, "test_rows"), (units, "test_units")):
+        assert set(split[size].to_pylist()) == {sum(split["is_test"].to_pylist()), math.ceil(len(split) / 5)}
+
+
 def test_traces_read_only_their_units_and_sensors(failure_log):
     scan = physical_plan(sensor_traces(failure_log)).rpartition("FileScan")[2]
     assert "In(unit, [1,15,70])" in scan

@@ -15,6 +15,7 @@ from fleetlife.models.forest_training import ForestSettings
 from fleetlife.plans import experiments, per_source, reports, training
 from fleetlife.plans.preparation import TrainingSet
 from fleetlife.plans.promotion import promote_if_better
+from fleetlife.plans.training_job import run_training
 from fleetlife.queries import common_sql, evaluation, features_sql, scoring, scoring_sql
 from fleetlife.schema import FLAT_SENSORS, SENSORS
 from fleetlife.sources.report_folder import ReportFolder
@@ -38,7 +39,7 @@ def labelled_cycles(awkward_fleet):
 
 def test_training_from_files_to_report(spark, input_dir, tmp_path):
     folders = input_dir, f"{tmp_path}/model", f"{tmp_path}/report"
-    overview = training.run_training(spark, *folders, QUICK).first()
+    overview = run_training(spark, *folders, QUICK).first()
 
     assert (overview.flat_sensors, overview.n_features) == (",".join(FLAT_SENSORS), 90)
     assert overview.test_rows == math.ceil((overview.train_rows + overview.test_rows) / 5)
@@ -115,6 +116,13 @@ def test_training_records_the_errors_of_the_saved_model(spark, failure_log, labe
     assert saved.forest.to_table().first().node_weight[0] == metrics.train_rows
 
 
+def test_training_on_nothing_does_not_replace_a_model(spark, deployed_model, failure_log, tmp_path):
+    store.save_model(spark, deployed_model, str(tmp_path))
+    with pytest.raises(ValueError, match="no trees"):
+        training.train_and_evaluate(failure_log.where("time < 3"), str(tmp_path), QUICK)
+    assert store.load_model(spark, str(tmp_path)).forest.size == 100
+
+
 def test_cross_validation_never_sees_the_fold_it_predicts(failure_log, labelled_cycles, tmp_path):
     first = experiments.cross_validate(failure_log, str(tmp_path), QUICK, folds=3)
     assert_same_rows(first.select("unit", "time", "true_rul"), labelled_cycles)
