@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlife.operators.features import ALL_FEATURES, feature_vectors
-from fleetlife.operators.groups import join_group_facts, newest_rows, settle
+from fleetlife.operators.groups import join_group_facts, newest_rows
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import SEED, SENSORS, cycle_key, engine_key
 from fleetlife.sources.scratch import materialize
@@ -33,7 +33,7 @@ def cluster_signatures(
     """
     labelled = _with_label(materialize(signatures), clusters, seed)
     means = F.array(*[F.avg(F.col("features")[place]) for place in range(len(SIGNATURE))])
-    summary = settle(
+    summary = materialize(
         labelled.groupBy("label")
         .agg(
             F.count("*").alias("size"),

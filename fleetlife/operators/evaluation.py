@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions import errors
 from fleetlife.functions.numeric import is_finite
 from fleetlife.operators.cycles import current_cycles, distinct_cycles, has_key
-from fleetlife.operators.groups import join_group_facts, newest_rows, settle, top_rows
+from fleetlife.operators.groups import join_group_facts, newest_rows, top_rows
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.ordering import with_rank
 from fleetlife.operators.splits import ticket
@@ -135,7 +135,7 @@ def worst_cycles(pairs: DataFrame, deliveries: DataFrame, count: int = 100) -> D
     """Each model's `count` largest errors, with the current readings of those cycles."""
     key = cycle_key(pairs)
     scored = pairs.withColumn("abs_error", errors.abs_error())
-    worst = settle(top_rows(scored, ["model"], [F.desc("abs_error"), *key], count))
+    worst = materialize(top_rows(scored, ["model"], [F.desc("abs_error"), *key], count))
     readings = current_cycles(deliveries.join(worst.select(key), key, "left_semi"))
     return worst.join(readings, key).select(
         "model", "rank", *key, "true_rul", "pred_rul", "abs_error", *CHANNELS

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from fleetlife.functions.blocks import own_block
 from fleetlife.operators.ordering import with_rank
 from fleetlife.session import shuffle_width
-from fleetlife.sources.scratch import materialize
+from fleetlife.sources.scratch import materialize, stored_bytes
 
+# Facts are broadcast only if their stored table is within both limits.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 8 << 20
 _SALTS_PER_PARTITION = 8
 
 
@@ -38,19 +40,10 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
-def settle(facts: DataFrame) -> DataFrame:
-    """Compute narrow facts once: as part of the plan if they are few, and else as a stored table."""
-    few = _if_few(facts)
-    return materialize(facts) if few is None else few
-
-
 def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join narrow `facts` on keys that are not hot.
-
-    Few facts are broadcast. More are stored, so that Spark picks the join by their true size.
-    """
-    few = _if_few(facts)
-    return rows.join(materialize(facts) if few is None else F.broadcast(few), list(on), how)
+    """Join narrow `facts` on keys that are not hot. They are stored once, and broadcast if few."""
+    stored = materialize(facts)
+    return rows.join(F.broadcast(stored) if _are_few(stored) else stored, list(on), how)
 
 
 def join_group_facts(
@@ -58,8 +51,9 @@ def join_group_facts(
 ) -> DataFrame:
     """Put each group's one narrow row of `facts` beside its rows; groups without one are dropped.
 
-    Few facts are broadcast. More are joined by shuffle, with every group salted on its `spread`
-    columns, by default on unit and block of time; a fact is copied only to the salts that occur.
+    The facts are stored once. Few are broadcast. More are joined by shuffle, with every group salted
+    on its `spread` columns, by default on unit and block of time, and a fact is copied only to the
+    salts that occur.
     Without `by`, all rows are one group and its facts become literals.
     """
     if not by:
@@ -67,16 +61,14 @@ def join_group_facts(
         literals = {f.name: F.lit(values and values[f.name]).cast(f.dataType) for f in facts.schema}
         return (rows if values else rows.limit(0)).withColumns(literals)
 
-    few = _if_few(facts)
-    if few is not None:
-        return rows.join(F.broadcast(few), list(by))
+    stored = materialize(facts)
+    if _are_few(stored):
+        return rows.join(F.broadcast(stored), list(by))
     piece = F.xxhash64(*(spread or ("unit", own_block())))
     salted = rows.withColumn("_salt", F.pmod(piece, _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)))
-    copies = salted.select(*by, "_salt").distinct().join(materialize(facts), list(by))
+    copies = salted.select(*by, "_salt").distinct().join(stored, list(by))
     return salted.join(copies, [*by, "_salt"]).drop("_salt")
 
 
-def _if_few(facts: DataFrame) -> DataFrame | None:
-    """The facts as a literal table, unless there are more than `BROADCAST_ROWS` of them."""
-    head = facts.limit(BROADCAST_ROWS + 1).toArrow()
-    return facts.sparkSession.createDataFrame(head) if head.num_rows <= BROADCAST_ROWS else None
+def _are_few(stored: DataFrame) -> bool:
+    return stored_bytes(stored) <= BROADCAST_BYTES and stored.coalesce(1).count() <= BROADCAST_ROWS

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlife.functions.blocks import BLOCK_CYCLES, lane_of, own_block, own_region
-from fleetlife.operators.groups import join_facts, join_group_facts, newest_rows, settle
+from fleetlife.operators.groups import join_facts, join_group_facts, newest_rows
 from fleetlife.schema import version_key
+from fleetlife.sources.scratch import materialize
 
 BLOCK = "_block"
 LANE = "_lane"
@@ -77,7 +78,7 @@ def with_previous(
 
 def _awkward_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
     """The series that span several blocks, or have a block with far more rows than cycles."""
-    return settle(
+    return materialize(
         rows.groupBy(*series, own_block())
         .count()
         .groupBy(*series)

@@ -18,7 +18,6 @@ from fleetlife.operators.cycles import (
     with_every_channel,
 )
 from fleetlife.operators.features import level_features, rolling_features, sensor_statistics
-from fleetlife.operators.groups import settle
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.ordering import with_running_totals
 from fleetlife.operators.quantiles import approx_quantiles, exact_medians
@@ -137,7 +136,7 @@ def sensor_drift(training_log: DataFrame, service_log: DataFrame) -> DataFrame:
     and `left_flat` marks a channel that was constant in training and no longer has that value.
     """
     counts = _value_counts({"train": training_log, "service": service_log})
-    statistics = settle(scaler_statistics(_moments_of_counts(counts)))
+    statistics = materialize(scaler_statistics(_moments_of_counts(counts)))
     train, service = (statistics.where(F.col("dataset") == name).alias(name) for name in ("train", "service"))
     left_flat = (
         "train.min_value = train.max_value"

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions import errors
-from fleetlife.operators.groups import join_group_facts, settle
+from fleetlife.operators.groups import join_group_facts
 from fleetlife.operators.quantiles import approx_quantiles
+from fleetlife.sources.scratch import materialize
 
 BINS = 30
 POINTS = 200
@@ -101,7 +102,7 @@ def _residuals(pairs: DataFrame) -> DataFrame:
 
 
 def _summarize(residuals: DataFrame) -> DataFrame:
-    return settle(
+    return materialize(
         residuals.groupBy("model").agg(
             F.expr("count(*) AS n"),
             F.expr("min(residual) AS lo"),

@@ -9,7 +9,6 @@ from fleetlife.models.forest_training import ForestSettings
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import save_model
 from fleetlife.operators.cycles import distinct_cycles
-from fleetlife.operators.groups import settle
 from fleetlife.operators.profiling import sensor_traces
 from fleetlife.plans import reports
 from fleetlife.plans.preparation import TrainingSet
@@ -95,7 +94,7 @@ def _train_and_report(
     predictions, importances, _ = together(
         spark,
         lambda: materialize(tested),
-        lambda: settle(model.importances()),
+        lambda: materialize(model.importances()),
         lambda: save_model(spark, model, model_dir),
     )
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from fleetlife.sources import folders
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,11 +43,20 @@ def scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, and return them as a scan of the written table."""
+    """Compute `rows` once, and return them as a scan of the written table, unless they are one."""
+    if rows in _stored:
+        return rows
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _stored[table] = path
+    return table
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files of a table that `materialize` returned."""
+    return folders.size_in_bytes(table.sparkSession, _stored[table])
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,11 +7,11 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlife.operators.groups import join_group_facts, settle, top_rows
+from fleetlife.operators.groups import join_group_facts, top_rows
 from fleetlife.operators.ordering import with_rank, with_running_totals
 from fleetlife.operators.quantiles import exact_medians
 from fleetlife.operators.splits import fold_number, with_test_flag
-from fleetlife.sources.scratch import literal_table
+from fleetlife.sources.scratch import literal_table, materialize
 from tests.comparison import assert_same_rows, physical_plan
 
 _generator = random.Random(3)
@@ -52,7 +52,7 @@ def test_top_rows_beyond_the_threshold_of_the_optimizer(table, configure):
 
 
 def test_group_facts_reach_every_row(table, either_join):
-    facts = settle(table.where("name != 'd'").groupBy("name").count())
+    facts = materialize(table.where("name != 'd'").groupBy("name").count())
     sizes = Counter(name for name, *_ in ROWS)
     joined = join_group_facts(table, facts, ["name"]).select(*table.columns, "count")
     assert sorted(joined.collect()) == [(*row, sizes[row[0]]) for row in ROWS if row[0] != "d"]
