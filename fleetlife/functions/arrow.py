@@ -2,6 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a schema in DDL. This needs a session, so tasks are handed the result."""
+    return to_arrow_schema(StructType.fromDDL(columns))
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The URI of a path, which means the same on every machine and in every working directory."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def match_names(spark: SparkSession, pattern: str) -> list[str]:
     """Sorted last components of the paths that match a glob pattern."""
     file_system, location = _resolve(spark, pattern)
