@@ -11,6 +11,8 @@ from itertools import combinations
 
 import numpy as np
 
+from fleetlife.llm.arrays import sigmoid
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -59,7 +61,7 @@ class AdditiveModel:
         logits = np.full(len(rows), self.intercept)
         for term in self.terms:
             logits += term.table.ravel()[term.cells(rows)]
-        return _sigmoid(logits)
+        return sigmoid(logits)
 
 
 def fit_additive_model(
@@ -138,7 +140,7 @@ def _strongest_pairs(
 
 def _errors(labels: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's residual, and the curvature of its log loss."""
-    probabilities = _sigmoid(logits)
+    probabilities = sigmoid(logits)
     return labels - probabilities, probabilities * (1 - probabilities)
 
 
@@ -165,7 +167,3 @@ def _tree(histogram: np.ndarray, depth: int, penalty: float) -> np.ndarray:
     axis, cut = split
     sides = np.split(histogram, [cut], axis)
     return np.concatenate([_tree(side, depth - 1, penalty) for side in sides], axis - 1)
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)

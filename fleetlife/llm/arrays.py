@@ -1,4 +1,4 @@
-"""NumPy helpers for ragged data: many runs of values that lie end to end in one array."""
+"""NumPy helpers, most of them for ragged data: runs of values that lie end to end in one array."""
 
 import numpy as np
 
@@ -42,3 +42,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed *= np.uint64(0x94D049BB133111EB)
     mixed ^= mixed >> 31
     return mixed
+
+
+def sigmoid(logits):
+    """The probability that belongs to some log-odds."""
+    return 0.5 + 0.5 * np.tanh(logits / 2)

@@ -1,9 +1,9 @@
 """Toxicity by multiple-instance learning: documents have labels, but sentences are what offends.
 
-A sentence offends with probability sigmoid(bias + the weights of its terms). A document is toxic
-unless none of its sentences offends and the *leak*, which stands for wrong labels and unseen
-causes, does not fire either (the noisy-or of Viola et al., 2005). Weights are never negative, so
-harmless text cannot hide an insult, and they are sparse, so length alone does not condemn a text.
+A sentence offends with probability sigmoid(bias + the weights of its terms). A document is toxic if
+any of its causes fires (the noisy-or of Viola et al., 2005): an offending sentence, or the *leak*,
+which stands for wrong labels and unseen causes. Weights are never negative, so harmless text cannot
+hide an insult, and they are sparse, so length alone does not condemn a text.
 
 The terms of a word are the word, its beginnings and its endings, which lets the model recognise
 inflections and compounds that it has not seen.
@@ -18,18 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm import text
-from fleetlife.llm.arrays import expand_ranges, offsets_of, owners_of, run_starts
+from fleetlife.functions.arrow import to_lists
+from fleetlife.llm import minhash, text
+from fleetlife.llm.arrays import expand_ranges, offsets_of, owners_of, run_starts, sigmoid
 from fleetlife.llm.labelled import with_sampled_labels
+from fleetlife.sources.scratch import materialize
 
 # What ends a sentence, in Latin, Chinese, Arabic and Indic scripts.
 SENTENCE_ENDS = "\n.!?…。！？؟।"
 # Text that runs on without punctuation is read as sentences of this many words.
 MAX_SENTENCE_WORDS = 64
 AFFIX_LENGTHS = (4, 5, 6)
+# The chance that one offending sentence makes its document toxic. At 1, the first insult of a text
+# would explain its label entirely, and nothing would be learnt about the others.
+POTENCY = 0.7
 
 _VERDICT = "score double, offending array<struct<start: long, end: long, score: double>>"
 _FILTER_SLOTS = 1 << 20
+_COPIES = minhash.MinHashSettings(shingle_words=3, half_rows=4, miss_rate=0.1)
 
 
 @dataclass(frozen=True)
@@ -39,8 +45,8 @@ class ToxicitySettings:
     max_labels: int = 50_000
     max_terms: int = 100_000
     max_occurrences: int = 2_000_000
-    min_evidence: float = 5.0
-    sparsity: float = 0.3
+    min_evidence: float = 7.0
+    sparsity: float = 0.1
     shrinkage: float = 0.02
     steps: int = 400
 
@@ -113,10 +119,10 @@ class ToxicityModel:
     def _verdicts(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         sentences = _Sentences(texts)
         sentence, term = sentences.find(self.terms)
-        hazards = _hazard(self.bias + np.bincount(sentence, self.weights[term], len(sentences.document)))
-        scores = _probability(_hazard(self.leak) + np.bincount(sentences.document, hazards, len(texts)))
+        own_scores = sigmoid(self.bias + np.bincount(sentence, self.weights[term], len(sentences.document)))
+        hazards = np.bincount(sentences.document, _hazard(POTENCY * own_scores), len(texts))
+        scores = -np.expm1(-_hazard(sigmoid(self.leak)) - hazards)
 
-        own_scores = _probability(hazards)
         worst = np.zeros(len(texts))
         np.maximum.at(worst, sentences.document, own_scores)
         bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
@@ -134,17 +140,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_labels` documents; `labels` is (doc_id, label).
 
-    Spark counts all their terms and keeps those that lean towards toxic documents. The likelihood
-    is then maximised over the occurrences of those terms, of which there are at most
-    `max_occurrences`. Without any toxic example, the model finds nothing toxic.
+    Of near copies, one counts. Spark counts all terms and keeps those that lean towards toxic
+    documents. The likelihood is then maximised over the occurrences of those terms, of which there
+    are at most `max_occurrences`. Without any toxic example, the model finds nothing toxic.
     """
-    examples = with_sampled_labels(text.ids_and_texts(documents), labels, settings.max_labels)
-    tally = examples.agg(F.count("*").alias("all"), F.sum("label").alias("toxic")).first()
+    texts = text.ids_and_texts(documents)
+    originals = materialize(_without_copies(with_sampled_labels(texts, labels, settings.max_labels)))
+    tally = originals.agg(F.count("*").alias("all"), F.sum("label").alias("toxic")).first()
     if not tally.toxic:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf, -np.inf)
 
+    examples = texts.join(F.broadcast(originals), "doc_id")
     vocabulary = _suspect_terms(examples, tally.toxic / tally.all, settings)
-    weights, bias, leak = _maximise_likelihood(_bags(examples, vocabulary), len(vocabulary), settings)
+    bags = _bags(examples, vocabulary).orderBy("digest").limit(settings.max_labels).toArrow()
+    weights, bias, leak = _maximise_likelihood(bags, len(vocabulary), settings)
     return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias, leak)
 
 
@@ -158,6 +167,29 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.judge(threshold=threshold)["score"] < threshold)
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Id and label of the examples that come first in each of their MinHash buckets.
+
+    Otherwise, every rare word of a much-copied toxic text would look like an insult.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.in_slices(batches):
+            keys = minhash.half_keys(minhash.shingle_sets(batch["text"], _COPIES.shingle_words), _COPIES)
+            yield batch.select(["doc_id", "label"]).append_column("buckets", to_lists(keys))
+
+    return (
+        examples.mapInArrow(sketch, "doc_id long, label int, buckets array<long>")
+        .select("doc_id", "label", F.explode("buckets").alias("bucket"))
+        .groupBy("label", "bucket")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id", "label")
+        .count()
+        .where(F.col("count") >= _COPIES.halves)
+        .drop("count")
+    )
+
+
 def _suspect_terms(examples: DataFrame, toxic_share: float, settings: ToxicitySettings) -> np.ndarray:
     """The terms whose documents are toxic most significantly often, by log-likelihood ratio."""
 
@@ -198,7 +230,7 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, settings: ToxicitySe
     return np.sort(suspects["term"].to_numpy()[affordable])
 
 
-def _bags(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
+def _bags(examples: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     """Per distinct labelled text: its number of sentences, and where the vocabulary occurs in them."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,8 +253,7 @@ def _bags(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
             )
 
     schema = "digest long, label int, sentences long, places array<long>, terms array<long>"
-    bags = examples.withColumn("digest", F.xxhash64("text", "label")).mapInArrow(describe, schema)
-    return bags.distinct().toArrow().sort_by("digest")
+    return examples.withColumn("digest", F.xxhash64("text", "label")).mapInArrow(describe, schema).distinct()
 
 
 def _maximise_likelihood(
@@ -238,13 +269,14 @@ def _maximise_likelihood(
     plain_sentences = bags["sentences"].to_numpy() - np.bincount(bag, minlength=len(toxic))
 
     def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        hazards = _hazard(bias + np.bincount(sentence, weights[term], len(bag)))
-        total = _hazard(leak) + plain_sentences * _hazard(bias) + np.bincount(bag, hazards, len(toxic))
-        by_total = np.where(toxic, -np.exp(-total) / _probability(total), 1.0)
-        by_logit = by_total[bag] * _probability(hazards)
+        offends, plain = sigmoid(bias + np.bincount(sentence, weights[term], len(bag))), sigmoid(bias)
+        total = _hazard(sigmoid(leak)) + plain_sentences * _hazard(POTENCY * plain)
+        total += np.bincount(bag, _hazard(POTENCY * offends), len(toxic))
+        by_total = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
+        by_logit = by_total[bag] * _hazard_slope(offends)
         by_weight = np.bincount(term, by_logit[sentence], n_terms)
-        by_bias = by_logit.sum() + by_total @ plain_sentences * _probability(_hazard(bias))
-        by_leak = by_total.sum() * _probability(_hazard(leak))
+        by_bias = by_logit.sum() + by_total @ plain_sentences * _hazard_slope(plain)
+        by_leak = by_total.sum() * sigmoid(leak)
         return np.append(by_weight + settings.sparsity + settings.shrinkage * weights, [by_bias, by_leak])
 
     parameters = np.append(np.zeros(n_terms), [-6.0, -4.0])
@@ -255,14 +287,15 @@ def _maximise_likelihood(
         energy += 0.1 * (slope**2 - energy)
         warm_up = 1 - 0.9**step
         parameters -= rate * momentum / warm_up / (np.sqrt(energy / warm_up) + 1e-3)
-        parameters[:-2] = parameters[:-2].clip(min=0)
+        parameters = np.append(parameters[:-2].clip(min=0), parameters[-2:].clip(-20, 20))
     return parameters[:-2], float(parameters[-2]), float(parameters[-1])
 
 
-def _hazard(logit):
+def _hazard(chance):
     """Minus the log of the chance that a cause does not fire. Noisy-or adds these up."""
-    return np.logaddexp(0.0, logit)
+    return -np.log1p(-chance)
 
 
-def _probability(hazard):
-    return -np.expm1(-hazard)
+def _hazard_slope(offends):
+    """The derivative of a sentence's hazard by its logit."""
+    return POTENCY * offends * (1 - offends) / (1 - POTENCY * offends)
