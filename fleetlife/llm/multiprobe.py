@@ -30,6 +30,7 @@ _log = logging.getLogger(__name__)
 _MATCHES = "query_id long, vec_id long, score double"
 # Bucket keys are folded into a directory of this many entries, which is many times a shard's rows.
 _DIRECTORY_SIZE = 1 << 21
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -41,10 +42,10 @@ class ProbeSettings:
     find `target_recall` of their true neighbours among all candidates.
     """
 
-    tables: int = 24
-    projections: int = 10
-    slot_width: float = 2.0
-    perturbations: int = 512
+    tables: int = 48
+    projections: int = 12
+    slot_width: float = 2.5
+    perturbations: int = 192
     probes: int | None = None
     target_recall: float = 0.96
     calibration_queries: int = 256
@@ -74,7 +75,8 @@ class _Index:
         shrunk = candidates / np.abs(candidates).max()
         squares = np.einsum("ij,ij->i", shrunk, shrunk)
         lifted = np.column_stack([shrunk / np.sqrt(squares.max()), np.sqrt(1 - squares / squares.max())])
-        self.keys = self._hash(lifted)[0] % _DIRECTORY_SIZE
+        parts = np.split(lifted, range(_ROWS_AT_ONCE, len(lifted), _ROWS_AT_ONCE))
+        self.keys = np.concatenate([self._hash(part)[0] for part in parts]) % _DIRECTORY_SIZE
 
         self._rows = np.argsort(self.keys, axis=None) // settings.tables
         self._directory = offsets_of(np.bincount(self.keys.ravel(), None, _DIRECTORY_SIZE)).astype(np.int32)
