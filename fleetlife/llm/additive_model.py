@@ -112,7 +112,7 @@ def _boost(
     for _ in range(cycles):
         for term, cells in zip(terms, all_cells, strict=True):
             histogram = _histogram(cells, term.table.shape, _errors(labels, logits))
-            step = settings.learning_rate * _tree(histogram, settings.depth, settings.leaf_penalty)
+            step = settings.learning_rate * _tree(histogram, settings)
             term.table[...] += step
             logits += step.ravel()[cells]
 
@@ -132,7 +132,7 @@ def _strongest_pairs(
         first, second = pair
         shape = (len(edges[first]) + 1, len(edges[second]) + 1)
         histogram = _histogram(bins[first] * shape[1] + bins[second], shape, errors)
-        return (histogram[0] * _tree(histogram, settings.depth, settings.leaf_penalty)).sum()
+        return (histogram[0] * _tree(histogram, settings)).sum()
 
     varying = [feature for feature, axis in enumerate(edges) if len(axis)]
     return sorted(combinations(varying, 2), key=gain, reverse=True)[: settings.pairs]
@@ -148,22 +148,40 @@ def _histogram(cells: np.ndarray, shape: tuple[int, ...], errors: Sequence[np.nd
     return np.stack([np.bincount(cells, part, int(np.prod(shape))).reshape(shape) for part in errors])
 
 
-def _tree(histogram: np.ndarray, depth: int, penalty: float) -> np.ndarray:
-    """Per cell, the Newton step of its leaf in a greedy tree over a histogram of errors."""
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + penalty)
-
-    total = histogram.reshape(2, -1).sum(axis=1, keepdims=True)
-    best, split = merit(total)[0], None
-    for axis in range(1, histogram.ndim if depth else 0):
-        along_axis = np.moveaxis(histogram, axis, 1).reshape(2, histogram.shape[axis], -1).sum(axis=2)
-        left = along_axis.cumsum(axis=1)[:, :-1]
-        merits = merit(left) + merit(total - left)
-        if merits.max(initial=0) > best:
-            best, split = merits.max(), (axis, merits.argmax() + 1)
-    if split is None:
-        return np.full(histogram.shape[1:], total[0, 0] / (total[1, 0] + penalty))
-    axis, cut = split
-    sides = np.split(histogram, [cut], axis)
-    return np.concatenate([_tree(side, depth - 1, penalty) for side in sides], axis - 1)
+def _tree(histogram: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """Per cell, the Newton step of its leaf in a shallow tree over a histogram of errors."""
+    if histogram.ndim == 2:
+        return _interval_tree(histogram, settings.depth, settings.leaf_penalty)
+    trees = (
+        _quadrant_tree(histogram, settings.leaf_penalty),
+        _quadrant_tree(histogram.swapaxes(1, 2), settings.leaf_penalty).T,
+    )
+    return max(trees, key=lambda steps: (histogram[0] * steps).sum())
+
+
+def _interval_tree(histogram: np.ndarray, depth: int, penalty: float) -> np.ndarray:
+    """A greedy tree on one feature."""
+    merits = _cut_merits(histogram, penalty)
+    cut = merits.argmax() + 1
+    if not depth or merits[cut - 1] <= merits[-1]:
+        residual, curvature = histogram.sum(axis=1)
+        return np.full(len(merits), residual / (curvature + penalty))
+    return np.concatenate([_interval_tree(side, depth - 1, penalty) for side in np.split(histogram, [cut], 1)])
+
+
+def _quadrant_tree(histogram: np.ndarray, penalty: float) -> np.ndarray:
+    """One cut in the first feature, and on each side one in the second.
+
+    The three are chosen together, since in a pure interaction the first cut gains nothing alone.
+    """
+    below = histogram.cumsum(axis=1)
+    above = below[:, -1:] - below
+    last = (_cut_merits(below, penalty).max(axis=1) + _cut_merits(above, penalty).max(axis=1)).argmax()
+    sides = [_interval_tree(side[:, last], 1, penalty) for side in (below, above)]
+    return np.where(np.arange(histogram.shape[1])[:, None] <= last, *sides)
+
+
+def _cut_merits(histogram: np.ndarray, penalty: float) -> np.ndarray:
+    """How much a cut after each bin of the last axis would lower the loss. The last is no cut."""
+    left = histogram.cumsum(axis=-1)
+    return sum(residual**2 / (curvature + penalty) for residual, curvature in (left, left[..., -1:] - left))
