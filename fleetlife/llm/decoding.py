@@ -27,8 +27,8 @@ ESCAPE = (
 BASE64 = "[A-Za-z0-9+/_-]{16,}"
 
 _ESCAPE = re.compile(ESCAPE)
-# In a form, a plus beside an encoded equals sign or colon is a space.
-_ESCAPE_OR_PLUS = re.compile(ESCAPE + r"|\+(?=%3[ADad])|(?<=%3[ADad])\+")
+# In a form, a plus beside a percent code is a space; a real plus would have been encoded too.
+_ESCAPE_OR_PLUS = re.compile(ESCAPE + r"|\+(?=%[0-9A-Fa-f]{2})|(?<=%[0-9A-Fa-f]{2})\+")
 _INVISIBLE = re.compile(f"[{INVISIBLE}]")
 # A run goes on after a line break if the line was as long as those of PEM and MIME.
 _WRAPPED_BASE64 = re.compile(BASE64 + r"(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
