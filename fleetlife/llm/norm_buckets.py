@@ -170,7 +170,8 @@ class _Bucket:
             values = directions[row, focus[asker, place]]
             feasible = (low[asker, place] <= values) & (values <= high[asker, place])
             asker, row = asker[feasible], row[feasible]
-        return asker, row
+        long_enough = self._lengths[row] >= cosines[asker] * self._lengths[0]
+        return asker[long_enough], row[long_enough]
 
     def _sorted_coordinates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Unit directions, and one sorted list of them per coordinate, built when first needed.
