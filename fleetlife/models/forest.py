@@ -63,9 +63,9 @@ class Forest:
         return float(self._nodes.value[self._nodes.roots].mean()) if self.size else None
 
     def predict(self, features: str = "features") -> Column:
-        """Mean over the trees for an array column; null if there are no trees."""
+        """Mean over the trees for an array column. Without trees, the first row fails the job."""
         if not self.size:
-            return F.lit(None).cast("double")
+            return F.raise_error(F.lit("The forest has no trees, so it cannot score rows.")).cast("double")
         return self.apply(Nodes.predict, features, "double")
 
     def apply(
@@ -114,7 +114,7 @@ def predict_per_group(rows: DataFrame, trees: DataFrame, by: Sequence[str]) -> D
         return part.select(kept_columns).append_column("predicted_rul", [predictions])
 
     def cut(table: DataFrame, spread: Sequence[str], part: Column) -> GroupedData:
-        numbered = join_group_facts(table, parts, by, spread).withColumn("part", part)
+        numbered = join_group_facts(table, parts, by, spread).withColumn("part", part).drop("parts")
         return numbered.repartition(shuffle_width(rows.sparkSession), *by, "part").groupBy(*by, "part")
 
     key = cycle_key(rows)

@@ -26,6 +26,11 @@ def sample_fleet():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def smallest_fleet():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def awkward_fleet(tmp_path_factory, sample_fleet):
     return fleets.write_awkward_fleet(tmp_path_factory.mktemp("awkward"), sample_fleet)

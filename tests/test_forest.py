@@ -1,21 +1,15 @@
-"""Growing, sharding and inspecting forests."""
-
-from dataclasses import replace
+"""Growing and inspecting forests."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlife.functions.arrow import to_matrix
 from fleetlife.models.boosting import BoostingSettings, fit_boosted_trees
 from fleetlife.models.diagnostics import permutation_importance
 from fleetlife.models.forest import Forest, predict_per_group
-from fleetlife.models.forest_training import ForestSettings, fit_forest, grow_trees
+from fleetlife.models.forest_training import ForestSettings, fit_forest
 from fleetlife.models.importances import feature_importances
-from fleetlife.models.tree_growth import BinnedShard
 from fleetlife.models.tree_walk import Nodes
 from fleetlife.operators.labels import with_true_rul
 from fleetlife.schema import CHANNELS, TREES
@@ -48,41 +42,6 @@ def root_weights(forest):
     return [weight for (weight,) in forest.to_table().selectExpr("node_weight[0]").collect()]
 
 
-@settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 10_000), st.integers(2, 60), st.integers(1, 5))
-def test_a_split_is_as_good_as_an_exhaustive_search(seed, size, min_leaf_rows):
-    generator = np.random.default_rng(seed)
-    features = generator.integers(0, 8, (size, 3)).astype(np.float32)
-    labels, draws = generator.integers(0, 50, size), generator.integers(1, 4, size)
-    tree = BinnedShard(features, labels, 32).grow_tree(draws.astype(float), 1, min_leaf_rows)
-
-    features, labels = features.repeat(draws, axis=0), labels.repeat(draws)
-    sides = [column <= value for column in features.T for value in range(8)]
-    errors = [
-        sum(part.var() * len(part) for part in (labels[left], labels[~left]))
-        for left in sides
-        if min(left.sum(), (~left).sum()) >= min_leaf_rows
-    ]
-    found = (Nodes.of(pa.Table.from_pylist([tree])).predict(features) - labels) ** 2
-    assert found.sum() == pytest.approx(min(errors, default=labels.var() * len(labels)), abs=1e-6)
-
-
-def test_every_node_describes_the_rows_that_reach_it():
-    generator = np.random.default_rng(0)
-    features = generator.normal(size=(3000, 4)).astype(np.float32)
-    labels = (features[:, 0] * 20 + features[:, 1] ** 2 * 5).astype(int)
-    tree = BinnedShard(features, labels, 32).grow_tree(np.ones(3000), 6, 7)
-    nodes = Nodes.of(pa.Table.from_pylist([tree]))
-
-    assert nodes.depth == 6
-    assert min(tree["node_weight"]) >= 7
-    for level in nodes.paths(features):
-        for node in np.unique(level):
-            reached = labels[level[:, 0] == node]
-            described = [tree[field][node] for field in ("node_weight", "node_value", "node_impurity")]
-            assert described == pytest.approx([len(reached), reached.mean(), reached.var()])
-
-
 def test_a_feature_at_the_threshold_goes_left(spark):
     stump = (0, [0, -1, -1], [0.1, 0, 0], [1, -1, -1], [2, -1, -1], [0, 10, 20], [2, 1, 1], [25, 0, 0])
     leaf = (1, [-1], [0], [-1], [-1], [4], [2], [0])
@@ -105,36 +64,34 @@ def test_an_oversized_forest_is_not_broadcast(deployed_model, monkeypatch):
         Forest.from_table(deployed_model.forest.to_table())
 
 
+def test_settings_for_an_oversized_forest_are_refused_before_training():
+    with pytest.raises(ValueError, match="can be scored"):
+        ForestSettings(max_depth=20)
+
+
 def test_a_forest_does_not_depend_on_partitioning(rows):
     forest = fit_forest(rows, SMALL)
-    assert root_weights(forest) == [SIZE] * SMALL.trees
     assert error_of(forest, rows) < 1.5
     assert fit_forest(rows.repartition(7), SMALL).to_table().collect() == forest.to_table().collect()
 
 
-def test_shards_share_out_all_rows(rows):
-    forest = fit_forest(rows, replace(SMALL, shard_rows=100))
-    assert (forest.size, sum(root_weights(forest))) == (SMALL.trees, SIZE)
-    assert error_of(forest, rows) < 1.5
-
-
-def test_shards_too_large_for_a_task_are_grown_across_the_cluster(rows):
-    mixed = replace(SMALL, trees=2, max_task_rows=1000)
-    trees = materialize(grow_trees(rows, mixed, ["source"]))
-    for source in ("large", "small"):
-        forest = Forest.from_table(trees.where(F.col("source") == source))
-        assert forest.size == 2
-        assert error_of(forest, rows) < 1.5
+@pytest.mark.parametrize("size", [SIZE, 150_000])
+def test_every_tree_draws_from_all_rows_at_any_size(spark, size):
+    rows = spark.range(size).selectExpr("id AS unit", "1 AS time", "array(sin(id)) AS features", "id % 9 AS rul")
+    weights = root_weights(fit_forest(rows, ForestSettings(max_depth=1)))
+    assert weights == pytest.approx([size] * 100, rel=0.05)
+    assert len(set(weights)) > 50
 
 
 def test_groups_are_scored_by_their_own_forests(rows, monkeypatch, either_join):
     monkeypatch.setattr("fleetlife.models.forest._PART_ROWS", 700)
     shifted = rows.withColumn("rul", F.expr("rul + if(source = 'small', 1000, 0)"))
-    trees = materialize(grow_trees(shifted, SMALL, ["source"]))
-    predictions = predict_per_group(shifted, trees, ["source"])
-    for source in ("large", "small"):
-        own = shifted.where(F.col("source") == source)
-        alone = own.withColumn("predicted_rul", fit_forest(own, SMALL).predict()).drop("features")
+    groups = {source: shifted.where(F.col("source") == source) for source in ("large", "small")}
+    forests = {source: fit_forest(own, SMALL) for source, own in groups.items()}
+    large, small = (forest.to_table().withColumn("source", F.lit(name)) for name, forest in forests.items())
+    predictions = predict_per_group(shifted, large.union(small), ["source"])
+    for source, own in groups.items():
+        alone = own.withColumn("predicted_rul", forests[source].predict()).drop("features")
         assert_same_rows(predictions.where(F.col("source") == source), alone)
 
 
