@@ -5,7 +5,7 @@ histories into shards. In every epoch each shard improves the current weights on
 and Spark averages the results.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -36,13 +36,16 @@ _NETWORK = "length int, hidden int, rul_mean double, rul_scale double, weights a
 
 @dataclass(frozen=True)
 class SequenceSettings:
-    """`length` is the most cycles in a sequence. A small shard is repeated to fill `min_batches`."""
+    """`length` is the most cycles in a sequence.
+
+    The schedule is the same at every size: each of the `epochs` sees every cycle exactly once, in
+    `steps_per_epoch` successive updates. More data makes an update's batch larger, not the fit longer.
+    """
 
     length: int = 30
     hidden: int = 12
-    epochs: int = 5
-    batch_rows: int = 96
-    min_batches: int = 40
+    epochs: int = 6
+    steps_per_epoch: int = 40
     learning_rate: float = 0.01
     seed: int = SEED
 
@@ -169,8 +172,9 @@ def _run_epoch(shards: DataFrame, model: SequenceModel, epoch: int, settings: Se
         shard = unpack(table)
         targets = shard.rows["target"].to_numpy().astype(np.float32)
         random = np.random.default_rng([settings.seed, epoch, table["shard"][0].as_py()])
+        batches = np.array_split(random.permutation(shard.ends), settings.steps_per_epoch)
         local, momentum, energy = weights.astype(np.float32), 0.0, 0.0
-        for step, ends in enumerate(_batches(shard.ends, random, settings), 1):
+        for step, ends in enumerate(filter(len, batches), 1):
             gradient = network.gradient(local, *shard.sequences(ends), targets[ends])
             momentum = 0.9 * momentum + 0.1 * gradient
             energy = 0.99 * energy + 0.01 * gradient**2
@@ -186,11 +190,3 @@ def _run_epoch(shards: DataFrame, model: SequenceModel, epoch: int, settings: Se
         .agg(F.expr("sum(cycles * weight) / sum(cycles) AS weight"))
     )
     return means.toArrow().sort_by("position")["weight"].to_numpy()
-
-
-def _batches(
-    ends: np.ndarray, random: np.random.Generator, settings: SequenceSettings
-) -> Iterator[np.ndarray]:
-    count = len(ends) // settings.batch_rows + 1
-    for _ in range(max(1, round(settings.min_batches / count))):
-        yield from np.array_split(random.permutation(ends), count)
