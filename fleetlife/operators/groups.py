@@ -43,13 +43,13 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 def join_facts(rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join narrow `facts` on keys that are not hot. They are stored once, and broadcast if few."""
     stored = materialize(facts)
-    return rows.join(F.broadcast(stored) if _are_few(stored) else stored, list(on), how)
+    return rows.join(F.broadcast(stored) if are_few(stored) else stored, list(on), how)
 
 
 def join_group_facts(
-    rows: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[str] = ()
+    rows: DataFrame, facts: DataFrame, by: Sequence[str], spread: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Put each group's one narrow row of `facts` beside its rows; groups without one are dropped.
+    """Put each group's one narrow row of `facts` beside its rows, by an inner or left join.
 
     The facts are stored once. Few are broadcast. More are joined by shuffle, with every group salted
     on its `spread` columns, by default on unit and block of time, and a fact is copied only to the
@@ -59,16 +59,17 @@ def join_group_facts(
     if not by:
         values = facts.first()
         literals = {f.name: F.lit(values and values[f.name]).cast(f.dataType) for f in facts.schema}
-        return (rows if values else rows.limit(0)).withColumns(literals)
+        return (rows if values or how == "left" else rows.limit(0)).withColumns(literals)
 
     stored = materialize(facts)
-    if _are_few(stored):
-        return rows.join(F.broadcast(stored), list(by))
+    if are_few(stored):
+        return rows.join(F.broadcast(stored), list(by), how)
     piece = F.xxhash64(*(spread or ("unit", own_block())))
     salted = rows.withColumn("_salt", F.pmod(piece, _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)))
     copies = salted.select(*by, "_salt").distinct().join(stored, list(by))
-    return salted.join(copies, [*by, "_salt"]).drop("_salt")
+    return salted.join(copies, [*by, "_salt"], how).drop("_salt")
 
 
-def _are_few(stored: DataFrame) -> bool:
+def are_few(stored: DataFrame) -> bool:
+    """Whether a table from `materialize` may be broadcast."""
     return stored_bytes(stored) <= BROADCAST_BYTES and stored.coalesce(1).count() <= BROADCAST_ROWS
