@@ -3,7 +3,8 @@
 Partitioning a window by engine would give a long-lived engine's whole history to one task.
 Instead, time is cut into blocks, and every block borrows copies of the few rows that precede it.
 Windows count rows and ignore gaps, so those rows may lie any number of blocks back; which block
-borrows which row is worked out beforehand, on the keys alone.
+borrows which row is worked out beforehand, on the keys alone. Only the rows of long series are
+joined to those keys, and the copies are added to the untouched table.
 
 Rows are shuffled by engine and lane. Facts about an engine, such as its lifetime, can then be joined
 to them without a hot key and without another shuffle.
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlife.functions.blocks import BLOCK_CYCLES, lane_of, own_block, own_region
-from fleetlife.operators.groups import join_facts, join_group_facts, newest_rows
+from fleetlife.operators.groups import join_facts, newest_rows
 from fleetlife.schema import version_key
-from fleetlife.sources.scratch import materialize
 
 BLOCK = "_block"
 LANE = "_lane"
 
+_SLOTS = 1 << 16
+
 
 def with_lane(rows: DataFrame) -> DataFrame:
     """Add the lane, unless the rows already have it and may be partitioned by it."""
@@ -33,22 +35,19 @@ def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> Da
 
     Adds `BLOCK` and `LANE`; a borrowed copy has `BLOCK != own_block()`. Of several deliveries of a
     cycle only the newest is kept. That happens in the sort that windows need anyway, so the
-    readings are shuffled only once, unless a block is overfull with repeats.
+    readings are shuffled only once, but for those of a series with a block overfull with repeats.
     """
     version = version_key(rows)
-    awkward = _awkward_series(rows, series)
-    long_series = awkward.where("is_long").select(*series)
-
-    placed = rows
-    if not awkward.where("is_overfull").isEmpty():
-        placed = newest_rows(rows, [*series, "time"], *version)
-    if long_series.isEmpty():
-        placed = placed.withColumn(BLOCK, own_block())
-    else:
-        loans = _loans(join_group_facts(rows, long_series, series), series, depth)
-        targets = F.array_append(F.coalesce("_borrowers", F.array()), own_block())
-        lent = join_facts(placed, loans, [*series, "time"], "left")
-        placed = lent.withColumn(BLOCK, F.explode(targets)).drop("_borrowers")
+    is_long, is_overfull = _awkward_series(rows, series)
+
+    own = rows
+    if is_overfull is not None:
+        thinned = newest_rows(rows.where(is_overfull), [*series, "time"], *version)
+        own = rows.where(~is_overfull).union(thinned)
+    placed = own.withColumn(BLOCK, own_block())
+    if is_long is not None:
+        lent = join_facts(own.where(is_long), _loans(rows.where(is_long), series, depth), [*series, "time"])
+        placed = placed.unionByName(lent.withColumn(BLOCK, F.explode("_borrowers")).drop("_borrowers"))
 
     shuffled = placed.withColumn(LANE, lane_of(F.col(BLOCK))).repartition(*series, LANE)
     return newest_rows(shuffled, [*series, LANE, BLOCK, "time"], *version)
@@ -76,15 +75,26 @@ def with_previous(
     )
 
 
-def _awkward_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
-    """The series that span several blocks, or have a block with far more rows than cycles."""
-    return materialize(
+def _awkward_series(rows: DataFrame, series: Sequence[str]) -> tuple[Column | None, Column | None]:
+    """Filters for the series that span several blocks, and for those with an overfull block, if any.
+
+    They test a series' hash slot, so they need no join and have a bounded size. An ordinary series
+    that shares a slot takes the longer way too, with the same result.
+    """
+    slot = f"pmod(xxhash64({', '.join(series)}), {_SLOTS})"
+    awkward = (
         rows.groupBy(*series, own_block())
         .count()
         .groupBy(*series)
         .agg((F.count("*") > 1).alias("is_long"), (F.max("count") > 4 * BLOCK_CYCLES).alias("is_overfull"))
         .where("is_long OR is_overfull")
+        .selectExpr(f"collect_set(if(is_long, {slot}, NULL))", f"collect_set(if(is_overfull, {slot}, NULL))")
+        .first()
+    )
+    is_long, is_overfull = (
+        F.expr(f"{slot} IN ({', '.join(map(str, sorted(slots)))})") if slots else None for slots in awkward
     )
+    return is_long, is_overfull
 
 
 def _loans(rows: DataFrame, series: Sequence[str], depth: int) -> DataFrame:

@@ -59,6 +59,32 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan, and count the rows that all its shuffles carried."""
+    return _metric_total(rows, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(rows: DataFrame) -> int:
+    """Run the plan, and count the rows that its Parquet scans could not skip."""
+    return _metric_total(rows, "Scan parquet", "numOutputRows")
+
+
+def _metric_total(rows: DataFrame, node_name: str, metric: str) -> int:
+    rows.collect()
+    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, children = node.nodeName(), node.children()
+        pending += [children.apply(place) for place in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        elif name.startswith(node_name):
+            total += node.metrics().apply(metric).value()
+    return total
+
+
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     exact = [

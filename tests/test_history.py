@@ -9,7 +9,7 @@ from fleetlife.functions.blocks import BLOCK_CYCLES, REGION_CYCLES
 from fleetlife.operators.history import with_previous
 from fleetlife.operators.labels import with_rul
 from fleetlife.sources.scratch import literal_table
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, shuffled_rows
 
 _GAPS = [1, 1, 1, 2, BLOCK_CYCLES - 1, BLOCK_CYCLES, 5 * BLOCK_CYCLES, REGION_CYCLES, 7 * REGION_CYCLES]
 
@@ -74,6 +74,18 @@ def test_a_pile_of_deliveries_is_reduced_before_it_is_shuffled(spark):
     ]
 
 
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+def test_ordinary_readings_are_shuffled_once_beside_a_long_and_an_overfull_engine(spark, either_join):
+    def log_with(ordinary_rows):
+        ordinary = spark.range(ordinary_rows).selectExpr("id div 100 + 10 AS unit", "id % 100 AS time", "id")
+        long = spark.range(300).selectExpr("1L", "id * 100", "id")
+        overfull = spark.range(5 * BLOCK_CYCLES).selectExpr("2L", "1L", "id")
+        return ordinary.union(long).union(overfull).withColumnRenamed("id", "reading_id")
+
+    few, many = (shuffled_rows(with_previous(log_with(n), ["unit"], ["time"], 4)) for n in (1000, 6000))
+    assert many - few == 5000
+
+
 def test_features_need_one_shuffle_and_no_python(deployed_model, service_log):
     plan = physical_plan(deployed_model.vectors(service_log))
     assert plan.count("Exchange hashpartitioning") == 1
