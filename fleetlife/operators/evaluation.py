@@ -25,10 +25,8 @@ def current_forecasts(forecast_log: DataFrame) -> DataFrame:
 
 def pair_with_failures(forecasts: DataFrame, failure_log: DataFrame) -> DataFrame:
     """Pairs for the forecasts whose cycle is in the log of an engine that has since failed."""
-    known = forecasts.join(
-        distinct_cycles(failure_log).hint("shuffle_hash"), ["unit", "time"], "left_semi"
-    )
-    return with_rul(known, failure_log).selectExpr(
+    labels = with_rul(distinct_cycles(failure_log), failure_log)
+    return forecasts.join(labels, ["unit", "time"]).selectExpr(
         "model", "unit", "time", "rul AS true_rul", "predicted_rul AS pred_rul"
     )
 

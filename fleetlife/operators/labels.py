@@ -47,4 +47,4 @@ def _lane_ends(log: DataFrame) -> DataFrame:
 
 def _attach(rows: DataFrame, ends: DataFrame) -> DataFrame:
     on = [*engine_key(ends), LANE]
-    return with_lane(rows).join(ends.hint("shuffle_hash"), on, "left").drop(LANE)
+    return with_lane(rows).join(ends, on, "left").drop(LANE)

@@ -11,6 +11,7 @@ from fleetlife.operators.groups import join_facts, join_group_facts
 from fleetlife.operators.history import with_previous
 from fleetlife.operators.ordering import with_rank
 from fleetlife.schema import cycle_key, engine_key
+from fleetlife.sources.scratch import materialize
 
 WARNING_RUL = 30.0
 
@@ -69,28 +70,32 @@ def warning_threshold_curve(
 def prognostic_scores(pairs: DataFrame, tolerance: float = 0.2, band: float = 10.0) -> DataFrame:
     """Per model, three measures that weigh errors by what they mean for maintenance.
 
-    `asymmetric_score` is a mean penalty that grows faster for promising too much life than too
-    little. `relative_accuracy` is the share of forecasts within `tolerance` of the truth.
+    A forecast's penalty grows exponentially with its error, and faster for promising too much life
+    than too little. `log_asymmetric_score` is log(1 + the mean penalty), which is finite for any
+    error. `relative_accuracy` is the share of forecasts within `tolerance` of the truth.
     `mean_horizon` is how many cycles before failure an engine's forecasts came within `band`
     cycles for good, counting 0 if they never did.
     """
     error = errors.abs_error()
-    penalty = F.expm1(error / F.when(errors.residual() > 0, _EARLY_CYCLES).otherwise(_LATE_CYCLES))
+    exponent = error / F.when(errors.residual() > 0, _EARLY_CYCLES).otherwise(_LATE_CYCLES)
     series = ["model", *engine_key(pairs)]
-    last_misses = pairs.groupBy(series).agg(F.min(F.when(error > band, F.col("true_rul"))).alias("miss"))
+    last_miss = F.min(F.when(error > band, F.col("true_rul")))
+    extremes = materialize(pairs.groupBy(series).agg(last_miss.alias("miss"), F.max(exponent).alias("worst")))
+    # Penalties are summed relative to the model's greatest, so that none overflows.
+    peaks = extremes.groupBy("model").agg(F.max("worst").alias("peak"))
     engines = (
-        join_group_facts(pairs, last_misses, series)
-        .groupBy(series)
+        join_group_facts(pairs, join_group_facts(extremes, peaks, ["model"], spread=["unit"]), series)
+        .groupBy(*series, "peak")
         .agg(
             F.count("*").alias("n"),
-            F.sum(penalty).alias("penalty"),
+            F.sum(F.exp(exponent - F.col("peak"))).alias("penalty"),
             F.count_if(error <= tolerance * F.col("true_rul")).alias("accurate"),
             F.expr("max(if(true_rul >= miss, 0, true_rul)) AS horizon"),
         )
     )
     return engines.groupBy("model").agg(
         F.expr("sum(n) AS n"),
-        F.expr("sum(penalty) / sum(n) AS asymmetric_score"),
+        F.expr("max(peak) + ln(sum(penalty) / sum(n)) AS log_asymmetric_score"),
         F.expr("sum(accurate) / sum(n) AS relative_accuracy"),
         F.expr("avg(horizon) AS mean_horizon"),
     )

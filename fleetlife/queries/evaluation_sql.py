@@ -124,7 +124,7 @@ PROGNOSTIC_SCORES = f"""
         FROM settled GROUP BY model, unit
     )
     SELECT model, count(*) AS n,
-           avg(exp(if(residual > 0, residual / 13, -residual / 10)) - 1) AS asymmetric_score,
+           ln(avg(exp(if(residual > 0, residual / 13, -residual / 10)))) AS log_asymmetric_score,
            avg((5 * abs_error <= true_rul)::int) AS relative_accuracy,
            (SELECT avg(horizon) FROM horizons WHERE horizons.model = pairs.model) AS mean_horizon
     FROM pairs GROUP BY model"""
