@@ -8,6 +8,7 @@ One model is one folder:
 
 Saving adds such a folder as a new version of a model folder, and marks it finished last. A scorer
 thus sees the old model or the new one, and never the scaler of one beside the other's forest.
+A scaler that is saved on its own is versioned apart, under `scaler/`, and never displaces a model.
 """
 
 import logging
@@ -30,6 +31,7 @@ SCALER_PART = "saved_scaler.parquet"
 FOREST_PART = "saved_forest.parquet"
 FEATURES_PART = "features.json"
 
+_LONE_SCALERS = "scaler"
 _FEATURES = "flat_sensors array<string>, roll_window int, slope_window int, names array<string>"
 
 
@@ -54,7 +56,7 @@ def save_scaler(
     parts = {SCALER_PART: scaler.to_table(spark).coalesce(1)}
     if feature_set:
         parts[FEATURES_PART] = _describe(spark, feature_set)
-    return save_parts(spark, model_dir, parts)
+    return save_parts(spark, f"{model_dir}/{_LONE_SCALERS}", parts)
 
 
 def save_model(spark: SparkSession, model: RulModel, model_dir: str, **records: DataFrame) -> str:
@@ -81,11 +83,21 @@ def model_folder(spark: SparkSession, model_dir: str, version: int | None = None
     return folders.Versions(spark, model_dir).path(version) if version else model_dir
 
 
+def has_lone_scaler(spark: SparkSession, model_dir: str) -> bool:
+    """Whether `save_scaler` has ever finished in this folder."""
+    return current_version(spark, f"{model_dir}/{_LONE_SCALERS}") is not None
+
+
 def load_scaler(spark: SparkSession, model_dir: str) -> Scaler:
-    """Load only the current scaler."""
+    """Load only the scaler of the current model."""
     return Scaler.from_table(read_table(spark, model_folder(spark, model_dir), "saved_scaler"))
 
 
+def load_lone_scaler(spark: SparkSession, model_dir: str) -> Scaler:
+    """Load what `save_scaler` wrote last."""
+    return load_scaler(spark, f"{model_dir}/{_LONE_SCALERS}")
+
+
 def load_feature_set(spark: SparkSession, model_dir: str) -> FeatureSet:
     """Load only the current feature set."""
     path = f"{model_folder(spark, model_dir)}/{FEATURES_PART}"
@@ -108,6 +120,12 @@ def load_model(spark: SparkSession, model_dir: str, version: int | None = None)
     return RulModel(scaler, feature_set, forest)
 
 
+def load_record(spark: SparkSession, model_dir: str, name: str) -> DataFrame | None:
+    """A table that was saved beside the current model, if it has one of that name."""
+    path = f"{model_folder(spark, model_dir)}/{name}.parquet"
+    return spark.read.parquet(path) if folders.exists(spark, path) else None
+
+
 def _describe(spark: SparkSession, features: FeatureSet) -> DataFrame:
     row = (features.flat_sensors, features.roll_window, features.slope_window, features.names)
     return literal_table(spark, [row], _FEATURES)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.models.store import load_model, load_scaler, save_scaler
+from fleetlife.models.store import load_lone_scaler, load_model, load_scaler, save_scaler
 from fleetlife.operators import features, profiling
 from fleetlife.operators.cycles import current_cycles, distinct_cycles
 from fleetlife.operators.labels import with_rul, with_true_rul
@@ -31,7 +31,7 @@ def fit_scaler(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Fit mean and scale of all channels on failed engines, save them, and list them as reloaded."""
     model_dir = output_dir or new_folder(spark, "scaler")
     save_scaler(spark, Scaler.fit(_failures(spark, data_dir)), model_dir)
-    return load_scaler(spark, model_dir).to_table(spark).drop("is_flat")
+    return load_lone_scaler(spark, model_dir).to_table(spark).drop("is_flat")
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from fleetlife.models import store
 from fleetlife.operators.features import FeatureSet
+from fleetlife.queries import features
 from fleetlife.session import map_concurrently
 from fleetlife.sources import folders, keyed_table, scratch
 from fleetlife.sources.keyed_table import KeyedTable
@@ -84,6 +85,13 @@ def test_a_stopped_save_leaves_the_old_model_current(spark, deployed_model, tmp_
     assert store.load_model(spark, str(tmp_path)).feature_set == successor.feature_set
 
 
+def test_a_scaler_saved_on_its_own_does_not_displace_the_model(spark, deployed_model, awkward_fleet, tmp_path):
+    store.save_model(spark, deployed_model, str(tmp_path))
+    features.fit_scaler(spark, awkward_fleet, str(tmp_path))
+    assert store.load_model(spark, str(tmp_path)).scaler == deployed_model.scaler
+    assert store.load_lone_scaler(spark, str(tmp_path)) != deployed_model.scaler
+
+
 def test_a_forest_must_fit_its_features(deployed_model):
     with pytest.raises(ValueError, match="tests 90 features"):
         replace(deployed_model, feature_set=FeatureSet(selected=("s2", "s3")))
