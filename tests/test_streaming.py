@@ -84,6 +84,12 @@ def test_weekly_errors(survives, failure_log):
     survives(WeeklyErrors, "forecast_log", streams_sql.WEEKLY_ERRORS, failure_log=failure_log)
 
 
+def test_retraining_publishes_one_version_per_batch(spark, survives, tmp_path):
+    options = {"model_dir": f"{tmp_path}/model", "settings": ForestSettings(trees=4, max_depth=4)}
+    survives(Retraining, "failure_cycles", "SELECT unnest([1, 2]) AS model_version", **options)
+    assert store.current_version(spark, options["model_dir"]) == 2
+
+
 def test_the_scaler_takes_back_a_corrected_extreme(spark, tmp_path):
     job, scales = LiveScaler(spark, f"{tmp_path}/job"), []
     correction = log_of(spark, s2=[0.1, 0.1]).replace(2, 9, "reading_id")
