@@ -23,6 +23,13 @@ SLOPE_WINDOW = 3
 LOOKBACK = max(ROLL_WINDOW - 1, SLOPE_WINDOW)
 
 
+class WindowSizes(NamedTuple):
+    """The rows of the rolling statistics, and the rows that a slope spans."""
+
+    roll_window: int = ROLL_WINDOW
+    slope_window: int = SLOPE_WINDOW
+
+
 class Feature(NamedTuple):
     """A number made from one channel: the current reading if `is_level`, plus the SQL `change`.
 

@@ -9,7 +9,7 @@ from fleetlife.models.forest import Forest
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import save_scaler
 from fleetlife.operators.cycles import current_cycles
-from fleetlife.operators.features import FeatureSet, feature_table, feature_vectors, with_windows
+from fleetlife.operators.features import FeatureSet, WindowSizes, feature_table, feature_vectors, with_windows
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.scaling import Scaler
 from fleetlife.schema import CHANNELS, cycle_key
@@ -20,23 +20,22 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """A run-to-failure log, its windows, and the scaler that was fitted on it."""
+    """A run-to-failure log, its windows, and the scaler and feature set that were fitted on it."""
 
     log: DataFrame
     windows: DataFrame
     scaler: Scaler
+    feature_set: FeatureSet
 
     @classmethod
-    def of(cls, log: DataFrame) -> "TrainingSet":
-        """Fit the scaler, which also finds the flat sensors."""
-        windows, scaler = together(log.sparkSession, lambda: with_windows(log), lambda: Scaler.fit(log))
+    def of(cls, log: DataFrame, sizes: WindowSizes = WindowSizes()) -> "TrainingSet":
+        """Fit the scaler. The features leave out the readings and trends of the sensors it finds flat."""
+        lookback = FeatureSet((), *sizes).lookback
+        windows, scaler = together(
+            log.sparkSession, lambda: with_windows(log, lookback), lambda: Scaler.fit(log)
+        )
         logger.info("Flat sensors: %s", ", ".join(scaler.flat_sensors) or "none")
-        return cls(log, windows, scaler)
-
-    @property
-    def feature_set(self) -> FeatureSet:
-        """All features but the readings and trends of flat sensors."""
-        return FeatureSet(self.scaler.flat_sensors)
+        return cls(log, windows, scaler, FeatureSet(scaler.flat_sensors, *sizes))
 
     def vectors(self) -> DataFrame:
         """Key, `rul` and the array `features` of every complete cycle."""
@@ -59,7 +58,7 @@ def labelled_vectors(vectors: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def label_and_scale(log: DataFrame, model_dir: str) -> DataFrame:
-    """Every cycle with `rul` and z-scores. The fitted scaler becomes current in `model_dir`."""
+    """Every cycle with `rul` and z-scores. The fitted scaler is saved to `model_dir`."""
     scaler = Scaler.fit(log)
     save_scaler(log.sparkSession, scaler, model_dir)
     return with_rul(scaler.transform(current_cycles(log)), log).select(*cycle_key(log), "rul", *CHANNELS)

@@ -13,39 +13,38 @@ from fleetlife.operators.ordering import with_rank
 from fleetlife.plans import reports
 from fleetlife.schema import cycle_key, engine_key
 from fleetlife.session import together
-from fleetlife.sources import prediction_csv
-from fleetlife.sources.data_files import TEST
+from fleetlife.sources import folders, prediction_csv
+from fleetlife.sources.data_files import TEST, Input
 from fleetlife.sources.report_folder import ReportFolder
 from fleetlife.sources.scratch import materialize
 from fleetlife.sources.telemetry_text import read_telemetry_files
 from fleetlife.sources.truth_text import read_truth_files
 
 PREVIEW_ROWS = 5
-_MAX_SHOWN_ROWS = 500
 
 
-def run_scoring(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str) -> DataFrame:
+def run_scoring(spark: SparkSession, files: Input, model_dir: str, output_dir: str) -> DataFrame:
     """The whole scoring job: from `test` files to one CSV output per source.
 
     Every complete cycle is scored, not only each engine's last. Shows the first predictions and
     returns all of them, as read back.
     """
-    _score_files(spark, input_dir, model_dir, output_dir)
+    _score_files(spark, files, model_dir, output_dir)
     return prediction_csv.read_prediction_csv(spark, output_dir, "source")
 
 
 def run_scoring_with_truth(
-    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str
+    spark: SparkSession, files: Input, model_dir: str, output_dir: str, truth_files: Input | None = None
 ) -> DataFrame:
-    """Do as `run_scoring`, and write diagnostics if the folder's truth files label any cycle.
+    """Do as `run_scoring`, and write diagnostics if the truth files label any cycle.
 
-    Returns all predictions, with `true_rul` and `residual` where truth exists.
+    Those are looked for in the input folder, unless `truth_files` says where they are. Returns all
+    predictions, with `true_rul` and `residual` where truth exists.
     """
-    (log, predictions), truth = together(
-        spark,
-        lambda: _score_files(spark, input_dir, model_dir, output_dir),
-        lambda: read_truth_files(spark, input_dir),
-    )
+    if truth_files is None and not (isinstance(files, str) and folders.is_folder(spark, files)):
+        raise FileNotFoundError(f"{files} is no folder to look for truth in, and no truth file was named.")
+    truth = read_truth_files(spark, truth_files or files)
+    log, predictions = _score_files(spark, files, model_dir, output_dir)
     labelled = materialize(with_true_rul(predictions, log, truth))
     pairs = as_pairs(labelled, "saved")
     if not pairs.isEmpty():
@@ -63,7 +62,9 @@ def export_forecasts(forecast_log: DataFrame, output_dir: str) -> DataFrame:
     spark = forecast_log.sparkSession
     prediction_csv.write_prediction_csv(current_forecasts(forecast_log), output_dir, "model")
     written = prediction_csv.read_numbered_prediction_csv(spark, output_dir, "model")
-    written.where(F.col("row_no") <= PREVIEW_ROWS).orderBy("model", "row_no").show(_MAX_SHOWN_ROWS)
+    print(*written.columns, sep="\t")
+    for row in written.where(F.col("row_no") <= PREVIEW_ROWS).orderBy("model", "row_no").toLocalIterator():
+        print(*row, sep="\t")
     return written
 
 
@@ -131,11 +132,11 @@ def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> Data
 
 
 def _score_files(
-    spark: SparkSession, input_dir: str, model_dir: str, output_dir: str
+    spark: SparkSession, files: Input, model_dir: str, output_dir: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write the CSV and the model's top features; return the accepted lines and the predictions."""
     model = load_model(spark, model_dir)
-    log = read_telemetry_files(spark, input_dir, output_dir, TEST)
+    log = read_telemetry_files(spark, files, output_dir, TEST)
     predictions = materialize(model.predict(log))
     outputs = {"top_features": lambda: reports.top_features(model.importances())}
     together(

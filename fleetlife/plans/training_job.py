@@ -1,4 +1,4 @@
-"""The training job: from a folder of run-to-failure text files to a saved model and its report."""
+"""The training job: from run-to-failure text files to a saved model and its report."""
 
 from functools import partial
 
@@ -9,13 +9,14 @@ from fleetlife.models.forest_training import ForestSettings
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import save_model
 from fleetlife.operators.cycles import distinct_cycles
+from fleetlife.operators.features import WindowSizes
 from fleetlife.operators.profiling import sensor_traces
 from fleetlife.plans import reports
 from fleetlife.plans.preparation import TrainingSet
 from fleetlife.plans.training import train_forest
 from fleetlife.schema import engine_key
 from fleetlife.session import together
-from fleetlife.sources.data_files import TRAIN
+from fleetlife.sources.data_files import TRAIN, Input
 from fleetlife.sources.report_folder import ReportFolder
 from fleetlife.sources.scratch import literal_table, materialize
 from fleetlife.sources.telemetry_text import read_telemetry_files
@@ -41,25 +42,35 @@ _OVERVIEW = {
 
 
 def train_from_files(
-    spark: SparkSession, input_dir: str, model_dir: str, report_dir: str, settings: ForestSettings
+    spark: SparkSession,
+    files: Input,
+    model_dir: str,
+    report_dir: str,
+    settings: ForestSettings,
+    sizes: WindowSizes = WindowSizes(),
 ) -> RulModel:
-    """Train on a folder's `train` files and save the model. Only rejected lines are reported."""
-    log = read_telemetry_files(spark, input_dir, report_dir, TRAIN)
-    model, _ = train_forest(TrainingSet.of(log), settings)
-    save_model(spark, model, model_dir)
+    """Train on `train` files, and save the model with its metrics. Only rejected lines are reported."""
+    log = read_telemetry_files(spark, files, report_dir, TRAIN)
+    model, holdout = train_forest(TrainingSet.of(log, sizes), settings)
+    save_model(spark, model, model_dir, metrics=holdout.measure(holdout.predictions(model.forest)))
     return model
 
 
 def run_training(
-    spark: SparkSession, input_dir: str, model_dir: str, report_dir: str, settings: ForestSettings
+    spark: SparkSession,
+    files: Input,
+    model_dir: str,
+    report_dir: str,
+    settings: ForestSettings,
+    sizes: WindowSizes = WindowSizes(),
 ) -> DataFrame:
     """The whole training job: from `train` files to a saved model and a full report.
 
     The model replaces the current one. Report tables that are already finished are kept, so a
     stopped run resumes; a report on new data needs a new `report_dir`. Returns a one-row overview.
     """
-    log = read_telemetry_files(spark, input_dir, report_dir, TRAIN)
-    data, report = TrainingSet.of(log), ReportFolder(spark, report_dir)
+    log = read_telemetry_files(spark, files, report_dir, TRAIN)
+    data, report = TrainingSet.of(log, sizes), ReportFolder(spark, report_dir)
     on_model, on_data = together(
         spark,
         lambda: _train_and_report(data, settings, model_dir, report),

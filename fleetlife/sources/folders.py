@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def has_files(spark: SparkSession, folder: str) -> bool:
+    """Whether there is any file under a folder, at any depth."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount() > 0
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """The URI of a path, which means the same on every machine and in every working directory."""
     file_system, location = _resolve(spark, path)

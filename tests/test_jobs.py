@@ -2,6 +2,8 @@
 
 import math
 import re
+import shutil
+from collections import Counter
 from dataclasses import replace
 
 import pandas as pd
@@ -12,9 +14,11 @@ from fleetlife.cli import main
 from fleetlife.models import store
 from fleetlife.models.forest import Forest
 from fleetlife.models.forest_training import ForestSettings
+from fleetlife.operators.features import complete_cycles
 from fleetlife.plans import experiments, per_source, reports, training
 from fleetlife.plans.preparation import TrainingSet
 from fleetlife.plans.promotion import promote_if_better
+from fleetlife.plans.scoring import export_forecasts, run_scoring
 from fleetlife.plans.training_job import run_training
 from fleetlife.queries import common_sql, evaluation, features_sql, scoring, scoring_sql
 from fleetlife.schema import FLAT_SENSORS, SENSORS
@@ -51,6 +55,9 @@ def test_training_from_files_to_report(spark, input_dir, tmp_path):
     assert {name: report.read(name).count() for name in sizes} == sizes
     best = report.read("rul_timelines").where("role = 'low'").first()
     assert overview.best_engine == f"{best.source}:{best.unit}"
+    maes = report.read("row_errors").toPandas().groupby(["source", "unit"]).abs_error.mean()
+    assert overview.worst_engine == "{}:{}".format(*maes.idxmax())
+    assert overview.worst_mae == pytest.approx(maes.max())
 
     (tmp_path / "report" / "summary" / "_SUCCESS").unlink()
     finished = file_times(tmp_path / "report" / "row_errors")
@@ -81,6 +88,45 @@ def test_queries_from_the_command_line(spark, awkward_fleet, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows"), run_sql(features_sql.LABEL_RUL, awkward_fleet))
 
 
+def test_a_query_that_saves_needs_a_folder_that_lasts(awkward_fleet):
+    with pytest.raises(SystemExit, match="--output"):
+        main(["query", "train_evaluate", "--data", awkward_fleet])
+
+
+@pytest.mark.parametrize("wrong", ["", "absent.txt"])
+def test_a_misnamed_input_fails_and_leaves_earlier_output(spark, input_dir, sample_fleet, tmp_path, wrong):
+    inbox, output = tmp_path / "in", tmp_path / "out"
+    inbox.mkdir()
+    shutil.copy(f"{input_dir}/test_F000002.txt", inbox / "tset [1].dat")
+    scored = run_scoring(spark, f"{inbox}/tset [1].dat", sample_fleet, str(output))
+    assert scored.select("source").distinct().collect() == [("tset [1]",)]
+
+    written = file_times(output)
+    with pytest.raises(FileNotFoundError, match=re.escape(str(inbox / wrong))):
+        run_scoring(spark, str(inbox / wrong), sample_fleet, str(output))
+    with pytest.raises(FileNotFoundError):
+        run_training(spark, str(inbox / wrong), f"{output}/model", f"{output}/report", QUICK)
+    assert file_times(output) == written
+
+
+def test_training_with_chosen_windows(spark, input_dir, service_log, tmp_path):
+    folders = ["--model", f"{tmp_path}/model", "--report", f"{tmp_path}/report"]
+    files = [f"{input_dir}/train_F00000{number}.txt" for number in (2, 3)]
+    main(["train", "--input", *files, *folders, "--trees", "3", "--roll-window", "10", "--slope-window", "5"])
+    model = store.load_model(spark, f"{tmp_path}/model")
+    assert (model.feature_set.roll_window, model.feature_set.slope_window) == (10, 5)
+    assert_same_rows(model.predict(service_log).dropna().select("unit", "time"), complete_cycles(service_log, 9))
+
+
+def test_the_first_rows_of_every_model_are_shown(spark, tmp_path, capsys):
+    forecasts = spark.range(120 * 7).selectExpr(
+        "id AS forecast_id", "concat('m', id % 120) AS model", "1L AS unit", "id AS time", "1D AS predicted_rul"
+    )
+    export_forecasts(forecasts, str(tmp_path))
+    shown = Counter(line.split("\t")[0] for line in capsys.readouterr().out.splitlines()[1:])
+    assert shown == {f"m{number}": 5 for number in range(120)}
+
+
 def test_a_second_evaluation_changes_nothing(spark, awkward_fleet, empty_fleet, tmp_path):
     first = evaluation.evaluation_run(spark, awkward_fleet, str(tmp_path)).toArrow()
     written = file_times(tmp_path)
@@ -90,7 +136,7 @@ def test_a_second_evaluation_changes_nothing(spark, awkward_fleet, empty_fleet,
 
 def test_the_summary_is_written_once(spark, awkward_fleet, empty_fleet, tmp_path):
     pairs = """
-        SELECT final_rul + last_time - time AS true_rul, true_rul - predicted_rul AS residual
+        SELECT unit, final_rul + last_time - time AS true_rul, true_rul - predicted_rul AS residual
         FROM predictions JOIN service_truth USING (unit) WHERE final_rul IS NOT NULL"""
     statement = f"{scoring_sql.SERVICE_WALK} SELECT {common_sql.METRICS} FROM ({pairs})"
     (metrics,) = run_sql(statement, awkward_fleet).to_pylist()
@@ -98,6 +144,10 @@ def test_the_summary_is_written_once(spark, awkward_fleet, empty_fleet, tmp_path
     rows = scoring.report_summary(spark, awkward_fleet, str(tmp_path)).collect()
     assert len(rows) == 15
     assert {row.name: row.value for row in rows if row.section == "metric"} == pytest.approx(metrics)
+    by_unit = f"SELECT unit::text, avg(abs(residual)) FROM ({pairs}) GROUP BY unit ORDER BY 2"
+    units, maes = run_sql(f"{scoring_sql.SERVICE_WALK} {by_unit}", awkward_fleet).to_pydict().values()
+    extremes = {row.name: row.value for row in rows if "unit" in row.section}
+    assert extremes == pytest.approx({units[0]: maes[0], units[-1]: maes[-1]})
     assert all(row.display == f"{row.value:.2f}" for row in rows)
     assert sorted(scoring.report_summary(spark, empty_fleet, str(tmp_path)).collect()) == sorted(rows)
 
@@ -113,7 +163,9 @@ def test_training_records_the_errors_of_the_saved_model(spark, failure_log, labe
     tested = predictions.where("is_test").toPandas()
     assert metrics.test_rows == len(tested) == math.ceil(labelled_cycles.num_rows / 5)
     assert metrics.mae == pytest.approx((tested.true_rul - tested.pred_rul).abs().mean())
-    assert saved.forest.to_table().first().node_weight[0] == metrics.train_rows
+    (drawn,) = saved.forest.to_table().selectExpr("avg(node_weight[0])").first()
+    assert drawn == pytest.approx(metrics.train_rows, rel=0.05)
+    assert_same_rows(store.load_record(spark, str(tmp_path), "importances"), saved.importances())
 
 
 def test_training_on_nothing_does_not_replace_a_model(spark, deployed_model, failure_log, tmp_path):
@@ -123,6 +175,12 @@ def test_training_on_nothing_does_not_replace_a_model(spark, deployed_model, fai
     assert store.load_model(spark, str(tmp_path)).forest.size == 100
 
 
+def test_a_forest_without_trees_cannot_score(spark, failure_log, service_log, tmp_path):
+    training.train_and_evaluate(failure_log.where("time < 3"), str(tmp_path), QUICK)
+    with pytest.raises(Exception, match="no trees"):
+        store.load_model(spark, str(tmp_path)).predict(service_log).collect()
+
+
 def test_cross_validation_never_sees_the_fold_it_predicts(failure_log, labelled_cycles, tmp_path):
     first = experiments.cross_validate(failure_log, str(tmp_path), QUICK, folds=3)
     assert_same_rows(first.select("unit", "time", "true_rul"), labelled_cycles)

@@ -8,7 +8,7 @@ from fleetlife.sources.prediction_csv import write_prediction_csv
 from fleetlife.sources.scratch import literal_table
 from fleetlife.sources.telemetry_text import read_telemetry_files
 from fleetlife.sources.truth_text import read_truth_files
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.fleets import write_text_files
 
 
@@ -21,6 +21,7 @@ def test_lines_keep_their_numbers_when_files_are_split(spark, sample_fleet, tmp_
     configure("spark.sql.files.maxPartitionBytes", "40000")
     input_dir = write_text_files(tmp_path / "in", sample_fleet)
     lines = read_telemetry_files(spark, input_dir, str(tmp_path))
+    assert "Exchange hashpartitioning" not in physical_plan(lines)
     assert_same_rows(lines, run_sql(f"WITH {LINES} FROM accepted_lines", sample_fleet))
     assert_same_rows(read_truth_files(spark, input_dir), run_sql(f"WITH {TRUTH} FROM truth", sample_fleet))
 
@@ -40,6 +41,14 @@ def test_bad_lines_are_quarantined_with_their_reason(spark, tmp_path):
     ]
 
 
+def test_named_files_may_be_called_anything_and_lie_anywhere(spark, tmp_path):
+    paths = {"A": tmp_path / "x" / "log {1}+é%20*", "a": tmp_path / "y" / "log {1}+é%20*"}
+    for unit, path in enumerate([*paths.values(), tmp_path / "x" / "log 1+é%20 not named"]):
+        write(path, f"\n{unit} 1\n")
+    lines = read_telemetry_files(spark, {s: str(path) for s, path in paths.items()}, str(tmp_path), "test")
+    assert sorted(row[:4] for row in lines.collect()) == [("A", "test", 2, 0), ("a", "test", 2, 1)]
+
+
 def test_numbers_run_on_across_the_parts_of_a_file(spark, tmp_path):
     write(tmp_path / "kind=RUL" / "source=007" / "part-1.txt", "30\n40")
     write(tmp_path / "kind=RUL" / "source=007" / "part-0.txt", "10 \r\n\n")
