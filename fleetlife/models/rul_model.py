@@ -1,8 +1,10 @@
 """A scaler, a feature set and a forest that belong together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetlife.models.forest import Forest
 from fleetlife.models.importances import feature_importances
@@ -25,9 +27,11 @@ class RulModel:
         if needed > given:
             raise ValueError(f"The forest tests {needed} features, but there are only {given}.")
 
-    def predict(self, log: DataFrame) -> DataFrame:
-        """Key and `predicted_rul` of every complete cycle."""
-        return self._score(self.vectors(log))
+    def predict(self, log: DataFrame, shown: Sequence[str] = ()) -> DataFrame:
+        """Key, `shown` features and `predicted_rul` of every complete cycle. An unused feature is null."""
+        places = {name: place for place, name in enumerate(self.feature_set.names)}
+        features = [F.get("features", F.lit(places.get(name)).cast("int")).alias(name) for name in shown]
+        return self._score(self.vectors(log), *features)
 
     def predict_latest(self, log: DataFrame) -> DataFrame:
         """The same for each engine's last complete cycle. No other goes through the forest."""
@@ -55,5 +59,5 @@ class RulModel:
         """The features by name, with importance and rank."""
         return feature_importances(self.forest.to_table(), self.feature_set.names)
 
-    def _score(self, vectors: DataFrame) -> DataFrame:
-        return vectors.select(*cycle_key(vectors), self.forest.predict().alias("predicted_rul"))
+    def _score(self, vectors: DataFrame, *more: Column) -> DataFrame:
+        return vectors.select(*cycle_key(vectors), *more, self.forest.predict().alias("predicted_rul"))

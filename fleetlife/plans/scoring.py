@@ -1,22 +1,26 @@
 """Applying a saved model to engines that are still running."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions import errors
+from fleetlife.functions import errors, trailing
 from fleetlife.models.rul_model import RulModel
 from fleetlife.models.store import load_model
 from fleetlife.operators.evaluation import as_pairs, current_forecasts
+from fleetlife.operators.features import with_windows
 from fleetlife.operators.labels import last_times, with_rul, with_true_rul
 from fleetlife.operators.maintenance import with_safe_rul
 from fleetlife.operators.ordering import with_rank
+from fleetlife.operators.repair import fill_forward
 from fleetlife.plans import reports
-from fleetlife.schema import cycle_key, engine_key
+from fleetlife.schema import CHANNELS, SENSORS, cycle_key, engine_key
 from fleetlife.session import together
 from fleetlife.sources import folders, prediction_csv
 from fleetlife.sources.data_files import TEST, Input
 from fleetlife.sources.report_folder import ReportFolder
-from fleetlife.sources.scratch import materialize
+from fleetlife.sources.scratch import literal_table, materialize
 from fleetlife.sources.telemetry_text import read_telemetry_files
 from fleetlife.sources.truth_text import read_truth_files
 
@@ -29,7 +33,7 @@ def run_scoring(spark: SparkSession, files: Input, model_dir: str, output_dir: s
     Every complete cycle is scored, not only each engine's last. Shows the first predictions and
     returns all of them, as read back.
     """
-    _score_files(spark, files, model_dir, output_dir)
+    _score_files(spark, files, load_model(spark, model_dir), output_dir)
     return prediction_csv.read_prediction_csv(spark, output_dir, "source")
 
 
@@ -44,7 +48,7 @@ def run_scoring_with_truth(
     if truth_files is None and not (isinstance(files, str) and folders.is_folder(spark, files)):
         raise FileNotFoundError(f"{files} is no folder to look for truth in, and no truth file was named.")
     truth = read_truth_files(spark, truth_files or files)
-    log, predictions = _score_files(spark, files, model_dir, output_dir)
+    log, predictions = _score_files(spark, files, load_model(spark, model_dir), output_dir)
     labelled = materialize(with_true_rul(predictions, log, truth))
     pairs = as_pairs(labelled, "saved")
     if not pairs.isEmpty():
@@ -54,6 +58,61 @@ def run_scoring_with_truth(
     )
 
 
+def run_scoring_with_features(
+    spark: SparkSession, files: Input, model_dir: str, output_dir: str, shown: Sequence[str]
+) -> DataFrame:
+    """Do as `run_scoring`; return the predictions with the model's window sizes and `shown` features."""
+    model = load_model(spark, model_dir)
+    _, predictions = _score_files(spark, files, model, output_dir, shown)
+    return predictions.select(
+        *cycle_key(predictions),
+        F.lit(model.feature_set.roll_window).alias("roll_window"),
+        F.lit(model.feature_set.slope_window).alias("slope_window"),
+        *shown,
+        "predicted_rul",
+    )
+
+
+def describe_scores(spark: SparkSession, output_dir: str, sources: Iterable[str]) -> DataFrame:
+    """What a scoring job's folder holds for each source: rejected lines, and predictions with their range."""
+    quarantine = folders.Versions(spark, f"{output_dir}/quarantine").read()
+    scored = (
+        prediction_csv.read_prediction_csv(spark, output_dir, "source")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("predictions"),
+            F.count_distinct("unit").alias("engines"),
+            F.min("predicted_rul").alias("min_rul"),
+            F.avg("predicted_rul").alias("mean_rul"),
+            F.max("predicted_rul").alias("max_rul"),
+        )
+    )
+    return (
+        literal_table(spark, [(source,) for source in sources], "source string")
+        .join(quarantine.groupBy("source").agg(F.count("*").alias("rejected")), "source", "left")
+        .join(scored, "source", "left")
+        .fillna(0, ["rejected", "predictions", "engines"])
+    )
+
+
+def score_repaired(model: RulModel, log: DataFrame) -> DataFrame:
+    """Every cycle after `fill_forward`, with a prediction if it is then complete.
+
+    It is `recovered` if it owes that prediction to a filled reading, its own or one in its window.
+    """
+    lookback = model.feature_set.lookback
+    windows = with_windows(materialize(fill_forward(log)), lookback, carry=(*SENSORS, "sensors_filled"))
+    owes_to_repair = F.expr(f"filled > 0 OR {trailing.any_true('sensors_filled', lookback + 1)}")
+    return windows.select(
+        *cycle_key(log),
+        *CHANNELS,
+        "filled",
+        "oldest_fill",
+        F.when(F.col("is_complete"), model.prediction()).alias("predicted_rul"),
+        (F.col("is_complete") & owes_to_repair).alias("recovered"),
+    )
+
+
 def export_forecasts(forecast_log: DataFrame, output_dir: str) -> DataFrame:
     """Write each model's current forecasts as sorted CSV, and show how the outputs begin.
 
@@ -132,12 +191,11 @@ def grade_last_cycles(model: RulModel, log: DataFrame, truth: DataFrame) -> Data
 
 
 def _score_files(
-    spark: SparkSession, files: Input, model_dir: str, output_dir: str
+    spark: SparkSession, files: Input, model: RulModel, output_dir: str, shown: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Write the CSV and the model's top features; return the accepted lines and the predictions."""
-    model = load_model(spark, model_dir)
     log = read_telemetry_files(spark, files, output_dir, TEST)
-    predictions = materialize(model.predict(log))
+    predictions = materialize(model.predict(log, shown))
     outputs = {"top_features": lambda: reports.top_features(model.importances())}
     together(
         spark,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.models import diagnostics, importances
-from fleetlife.models.store import load_feature_set, load_model
+from fleetlife.models import diagnostics, importances, precedents
+from fleetlife.models.store import load_feature_set, load_model, load_scaler
+from fleetlife.operators.due_dates import due_dates
 from fleetlife.plans import scoring
 from fleetlife.sources.data_files import TEST
 from fleetlife.sources.scratch import materialize, new_folder
@@ -29,6 +30,23 @@ def safe_rul_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.safe_remaining_life(load_model(spark, data_dir), _service(spark, data_dir), failures)
 
 
+def maintenance_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each unit falls due at its own pace of use, and how many do so that week."""
+    log = _service(spark, data_dir)
+    return due_dates(load_model(spark, data_dir).predict_latest(log), log)
+
+
+def repair_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cycle with missing readings filled from its engine's past, and scored on those."""
+    return scoring.score_repaired(load_model(spark, data_dir), _service(spark, data_dir))
+
+
+def similar_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each running unit, the five failed ones that once looked most like it, and their life left."""
+    failures = read_table(spark, data_dir, "failure_cycles")
+    return precedents.similar_failures(_service(spark, data_dir), failures, load_scaler(spark, data_dir))
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed forest's features, ranked by impurity reduction."""
     trees = read_table(spark, data_dir, "saved_forest")

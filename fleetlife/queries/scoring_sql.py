@@ -2,6 +2,7 @@
 
 from fleetlife.queries import common_sql as sql
 from fleetlife.queries.features_sql import SCORING_FEATURES
+from fleetlife.schema import CHANNELS
 
 SERVICE_WALK = f"WITH RECURSIVE {SCORING_FEATURES}, {sql.forest_walk()}"
 
@@ -21,6 +22,39 @@ LATEST_RUL_RANKING = f"""
     LEFT JOIN (SELECT *, row_number() OVER (ORDER BY predicted_rul, unit) AS rank FROM latest)
     USING (unit)"""
 
+MAINTENANCE_CALENDAR = f"""
+    {SERVICE_WALK}, arrivals AS (
+        SELECT unit, time, min(epoch_us(received_at)) AS arrived FROM service_cycles
+        WHERE unit IS NOT NULL AND time IS NOT NULL GROUP BY ALL
+    ), steps AS (
+        SELECT unit, (arrived - lag(arrived) OVER history) / 1e6 / (time - lag(time) OVER history) AS pace
+        FROM arrivals {sql.windows()}
+    ), dated AS (
+        SELECT unit, time AS scored_time, predicted_rul, seconds_per_cycle,
+               CASE WHEN seconds_per_cycle > 0 THEN DATE '1970-01-01'
+                   + floor((arrived / 1e6 + predicted_rul * seconds_per_cycle) / 86400)::int END AS due_date,
+               date_trunc('week', due_date)::date AS week_start
+        FROM predictions JOIN arrivals USING (unit, time)
+        JOIN (SELECT unit, median(pace) AS seconds_per_cycle FROM steps GROUP BY unit) USING (unit)
+        QUALIFY time = max(time) OVER (PARTITION BY unit)
+    )
+    SELECT *, nullif(count(week_start) OVER (PARTITION BY week_start), 0) AS week_units FROM dated"""
+
+_AGES = sql.each("time - max(if(# IS NULL, NULL, time)) OVER history", CHANNELS)
+
+REPAIR_AND_SCORE = f"""
+    WITH RECURSIVE {sql.SERVICE}, repaired AS (
+        SELECT * REPLACE ({sql.each("last_value(# IGNORE NULLS) OVER history AS #", CHANNELS)}),
+               list_filter([{_AGES}], lambda age: age > 0) AS ages
+        FROM service {sql.windows()}
+    ), {sql.deployed_scaled("repaired")}, {sql.complete()}, {sql.forest_walk()}, unrepaired AS (
+        WITH scaled AS (FROM service), {sql.complete()} SELECT unit, time, true AS was_complete FROM complete
+    )
+    SELECT unit, time, {sql.each("#", CHANNELS)}, len(ages)::int AS filled,
+           coalesce(list_max(ages), 0) AS oldest_fill, predicted_rul,
+           predicted_rul IS NOT NULL AND was_complete IS NULL AS recovered
+    FROM repaired LEFT JOIN predictions USING (unit, time) LEFT JOIN unrepaired USING (unit, time)"""
+
 FEATURE_IMPORTANCES = f"""
     WITH {sql.NODES}, gains AS (
         SELECT n.tree_id, n.position, n.impurity - l.impurity - r.impurity AS gain,

@@ -21,7 +21,8 @@ def test_forecasts_are_joined_once_and_no_hash_table_is_forced(spark, awkward_fl
 
 
 def test_a_huge_error_gives_a_finite_score(spark):
-    rows = [("far", 1, 1, 0, 10_000.0), ("far", 2, 1, 5, 5.0), ("near", 1, 1, 13, 0.0), ("near", 1, 2, 12, 32.0)]
+    rows = [("far", 1, 1, 0, 10_000.0), ("far", 2, 1, 5, 5.0)]
+    rows += [("near", 1, 1, 13, 0.0), ("near", 1, 2, 12, 32.0)]
     pairs = literal_table(spark, rows, "model string, unit long, time long, true_rul long, pred_rul double")
     scores = dict(prognostic_scores(pairs).select("model", "log_asymmetric_score").collect())
     assert scores == pytest.approx({"far": 1000 - math.log(2), "near": math.log((math.e + math.e**2) / 2)})

@@ -77,7 +77,9 @@ def test_a_forest_does_not_depend_on_partitioning(rows):
 
 @pytest.mark.parametrize("size", [SIZE, 150_000])
 def test_every_tree_draws_from_all_rows_at_any_size(spark, size):
-    rows = spark.range(size).selectExpr("id AS unit", "1 AS time", "array(sin(id)) AS features", "id % 9 AS rul")
+    rows = spark.range(size).selectExpr(
+        "id AS unit", "1 AS time", "array(sin(id)) AS features", "id % 9 AS rul"
+    )
     weights = root_weights(fit_forest(rows, ForestSettings(max_depth=1)))
     assert weights == pytest.approx([size] * 100, rel=0.05)
     assert len(set(weights)) > 50

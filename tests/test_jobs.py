@@ -115,12 +115,13 @@ def test_training_with_chosen_windows(spark, input_dir, service_log, tmp_path):
     main(["train", "--input", *files, *folders, "--trees", "3", "--roll-window", "10", "--slope-window", "5"])
     model = store.load_model(spark, f"{tmp_path}/model")
     assert (model.feature_set.roll_window, model.feature_set.slope_window) == (10, 5)
-    assert_same_rows(model.predict(service_log).dropna().select("unit", "time"), complete_cycles(service_log, 9))
+    scored = model.predict(service_log).dropna()
+    assert_same_rows(scored.select("unit", "time"), complete_cycles(service_log, 9))
 
 
 def test_the_first_rows_of_every_model_are_shown(spark, tmp_path, capsys):
     forecasts = spark.range(120 * 7).selectExpr(
-        "id AS forecast_id", "concat('m', id % 120) AS model", "1L AS unit", "id AS time", "1D AS predicted_rul"
+        "id AS forecast_id", "'m' || id % 120 AS model", "1L AS unit", "id AS time", "1D AS predicted_rul"
     )
     export_forecasts(forecasts, str(tmp_path))
     shown = Counter(line.split("\t")[0] for line in capsys.readouterr().out.splitlines()[1:])

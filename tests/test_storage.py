@@ -85,7 +85,7 @@ def test_a_stopped_save_leaves_the_old_model_current(spark, deployed_model, tmp_
     assert store.load_model(spark, str(tmp_path)).feature_set == successor.feature_set
 
 
-def test_a_scaler_saved_on_its_own_does_not_displace_the_model(spark, deployed_model, awkward_fleet, tmp_path):
+def test_a_lone_scaler_does_not_displace_the_model(spark, deployed_model, awkward_fleet, tmp_path):
     store.save_model(spark, deployed_model, str(tmp_path))
     features.fit_scaler(spark, awkward_fleet, str(tmp_path))
     assert store.load_model(spark, str(tmp_path)).scaler == deployed_model.scaler
