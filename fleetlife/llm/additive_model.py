@@ -166,7 +166,8 @@ def _interval_tree(histogram: np.ndarray, depth: int, penalty: float) -> np.ndar
     if not depth or merits[cut - 1] <= merits[-1]:
         residual, curvature = histogram.sum(axis=1)
         return np.full(len(merits), residual / (curvature + penalty))
-    return np.concatenate([_interval_tree(side, depth - 1, penalty) for side in np.split(histogram, [cut], 1)])
+    sides = np.split(histogram, [cut], axis=1)
+    return np.concatenate([_interval_tree(side, depth - 1, penalty) for side in sides])
 
 
 def _quadrant_tree(histogram: np.ndarray, penalty: float) -> np.ndarray:

@@ -19,18 +19,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` that is not the smallest of its component, with that smallest one as `root`.
 
     `links` is a stored table with the same two columns, in either order and with repeats allowed.
-    They are dealt into shares of about `LINKS_PER_TASK`, and each share is contracted to stars.
+    They are dealt into shares of about `LINKS_PER_TASK`, and each share is reduced to stars.
     While stars of different shares still touch, the large-star and small-star steps of Kiveris et
     al. (2014) merge them, in a number of passes that grows with the logarithm of a component's size.
     """
     shares = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    stars = materialize(links.repartition(shares).mapInArrow(_contract, LINKS))
+    stars = materialize(links.repartition(shares).mapInArrow(_local_stars, LINKS))
     while shares > 1 and _stars_touch(stars):
         stars = _small_star(_large_star(stars))
     return stars
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if not ends:
         return

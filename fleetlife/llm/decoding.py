@@ -17,7 +17,7 @@ import zstandard
 INVISIBLE = "\\x00\u00ad\u200b-\u200f\u2060\ufeff"
 # Blocks with compatibility forms of ASCII: spaces, and circled, full-width and mathematical letters.
 LOOK_ALIKE = "\u00a0\u2000-\u200a\u202f\u2460-\u24ea\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
-# Percent codes, backslash escapes, HTML character references, and the characters above.
+# Percent codes, backslash escapes, HTML entities, and the characters above.
 ESCAPE = (
     r"(?:%[0-9A-Fa-f]{2})+|[%\\]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}"
     r"""|\\x[0-9A-Fa-f]{2}|\\["'/\\n]|&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&[A-Za-z]{2,8};"""

@@ -70,7 +70,7 @@ def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
         )
         .where("stray_blocks > 0")
     )
-    # Blocks of strays are numbered first. A tile pairs one of them with itself or a later block.
+    # Blocks of strays are numbered first. A tile pairs one of them with any later block.
     strays, others = F.col("stray_blocks"), F.col("main_blocks")
     is_stray = F.col("root") != F.col("main_root")
     own = F.when(is_stray, _block(strays, 3)).otherwise(strays + _block(others, 3))
