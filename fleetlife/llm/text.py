@@ -25,6 +25,11 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def corpus_size(documents: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes of their texts."""
+    return tuple(documents.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first())
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches of about `size` bytes of `text`. No text is cut."""
     for batch in batches:

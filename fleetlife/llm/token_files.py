@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm import direct_codes, shard_files, text
 from fleetlife.llm.arrays import offsets_of, run_starts
-from fleetlife.llm.tokens import Encoded, Vocabulary
+from fleetlife.llm.tokens import Encoded, Vocabulary, encoding_tasks
 from fleetlife.operators.ordering import with_running_totals
+from fleetlife.session import shuffle_width
 from fleetlife.sources import folders
 from fleetlife.sources.scratch import materialize
 
@@ -37,13 +38,15 @@ def write_token_files(
     has only the end id. Null ids come first, and rows with one id are all written, in the order of
     a hash of their texts. An empty table gives an empty manifest and no files.
     """
-    address = shard_files.claim(documents.sparkSession, folder)
+    spark = documents.sparkSession
+    address = shard_files.claim(spark, folder)
+    _, text_bytes = text.corpus_size(documents)
     # The last key only lets a pile of identical rows span several ranges.
     order = {"tie": F.xxhash64("text"), "origin": F.spark_partition_id()}
     ordered = (
         text.ids_and_texts(documents)
         .withColumns(order)
-        .repartitionByRange("doc_id", *order)
+        .repartitionByRange(min(encoding_tasks(spark, text_bytes), shuffle_width(spark)), "doc_id", *order)
         .sortWithinPartitions("doc_id", "tie")
         .select("doc_id", "text")
     )

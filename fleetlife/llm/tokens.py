@@ -1,15 +1,16 @@
 """Turning whole texts into token ids inside tasks, with a vocabulary of the `tokenizers` library."""
 
+import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fleetlife.llm import text
@@ -17,11 +18,21 @@ from fleetlife.llm.arrays import offsets_of
 
 # A task forgets the words it has encoded when they, and their ids, take more memory than this.
 MEMO_BYTES = 32 << 20
+# Every task encodes the common words anew, so it should get up to this much text to use them on.
+TASK_BYTES = 128 << 20
 
 _SLICE_BYTES = 6 << 20
 _WORDS_AT_ONCE = 256
-# Shows whether a tokenizer encodes white space, or lets it affect the ids of the words around it.
-_PROBE = " It's  a\ttest,\n\nof 12 3\r\nΣΑΣ \u0301é\x0b漢 字 !\x0c? 's new york "
+_ID_LISTS = pa.large_list(pa.uint32())
+# Shows whether white space, case or neighbouring words affect the ids that a tokenizer gives a word.
+_PROBE = " It's  a\tTest,\n\nof 12 3.5\r\nΣΑΣ \u0301é\x0b漢 字 !\x0c? 'S New York... e.g., so?! end. "
+_PUNCTUATION = ".,!?"
+
+
+def encoding_tasks(spark: SparkSession, text_bytes: int) -> int:
+    """The fewest whole waves of tasks in which none gets more than `TASK_BYTES`."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(text_bytes / TASK_BYTES / cores))
 
 
 class Encoded(NamedTuple):
@@ -46,58 +57,94 @@ class Vocabulary:
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """Encode the column `text`, a slice at a time. Only `end_id` is added, after every text."""
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        by_words = _encode_words(tokenizer, _PROBE.split()).flatten()
-        memo = _WordMemo(tokenizer) if by_words == _encode_texts(tokenizer, [_PROBE]).flatten() else None
+        memo, probe = _WordMemo(tokenizer), pa.array([_PROBE])
+        if memo.encode(probe) != _encode_texts(tokenizer, probe):
+            memo = None
 
         for batch in text.in_slices(batches, _SLICE_BYTES if memo else text.SLICE_BYTES):
             texts = batch["text"]
-            lists = memo.encode(texts) if memo else _encode_texts(tokenizer, texts.to_pylist())
+            lists = memo.encode(texts) if memo else _encode_texts(tokenizer, texts)
             sizes = pc.list_value_length(lists).to_numpy()
             ids = np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), self.end_id)
             yield Encoded(batch, ids.astype("<u4", copy=False), offsets_of(sizes + 1))
 
 
 class _WordMemo:
-    """For tokenizers that drop white space: each distinct word is encoded once, and then looked up."""
+    """For tokenizers that ignore case and white space: a word is encoded once, and then looked up."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
+        words, word_offsets = self._split(texts)
+        words = words.dictionary_encode()
 
         # Known words keep their numbers, because a dictionary is in order of first appearance.
         known = len(self._words)
         merged = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
         self._words = merged.dictionary
-        new_ids = _encode_words(self._tokenizer, self._words[known:].to_pylist())
-        self._ids = pa.concat_arrays([self._ids, new_ids])
-
-        per_word = self._ids.take(merged.indices[known:].take(words.indices))
-        return pa.LargeListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._words[known:])])
+
+        per_word = self._ids.take(merged.indices[known:]).take(words.indices)
+        return pa.LargeListArray.from_arrays(per_word.offsets.take(word_offsets), per_word.values)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All words, and where each text's words start.
+
+        Lower-casing them and parting them from their punctuation leaves far fewer distinct ones. That
+        could make or break a special token, so it is left out when there is anything like one.
+        """
+        data, text_offsets = text.utf8_bytes(pc.ascii_lower(texts))
+        parts_here = np.zeros(len(data), bool)
+        if any(token.encode().lower() in data.tobytes() for token in self._special):
+            data, _ = text.utf8_bytes(texts)
+        else:
+            parts_here[1:] = text.is_any_of(data[1:], _PUNCTUATION) & (data[:-1] - ord("a") < 26)
+        blank = text.is_blank(data)
+        # The data ends with a line feed, which the roll puts before the first word.
+        starts = np.flatnonzero((parts_here | np.roll(blank, 1))[~blank])
+        letters = data[~blank]
+        buffers = [pa.py_buffer(part) for part in (np.append(starts, len(letters)), letters)]
+        text_starts = offsets_of(np.add.reduceat(~blank, text_offsets[:-1], dtype=np.int32))
+        return pa.LargeStringArray.from_buffers(len(starts), *buffers), np.searchsorted(starts, text_starts)
+
+    def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        encoded = [pa.array([], _ID_LISTS)]
+        for chosen, encode in ((is_plain, self._encode_joined), (~is_plain, self._encode_apart)):
+            some = words.filter(chosen)
+            encoded += [encode(some[at : at + _WORDS_AT_ONCE]) for at in range(0, len(some), _WORDS_AT_ONCE)]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_joined(self, words: pa.Array) -> pa.LargeListArray:
+        """One call for many words, if the tokens that end a word show where each one's ids end."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))
+        ids = _encode_texts(self._tokenizer, joined).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_apart(self, words: pa.Array) -> pa.LargeListArray:
+        return _encode_texts(self._tokenizer, words)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.LargeListArray:
-    ids = [tokenizer.encode(one, add_special_tokens=False).ids for one in texts]
-    return pa.array(ids, pa.large_list(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.LargeListArray:
-    ids, sizes = [], np.zeros(len(words), np.int64)
-    for first in range(0, len(words), _WORDS_AT_ONCE):
-        some = words[first : first + _WORDS_AT_ONCE]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(encoding.ids)
-        sizes[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-    return pa.LargeListArray.from_arrays(offsets_of(sizes), np.fromiter(chain.from_iterable(ids), np.uint32))
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
