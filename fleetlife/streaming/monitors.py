@@ -6,17 +6,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions import errors
 from fleetlife.functions.dates import utc_date, utc_week_start
 from fleetlife.functions.numeric import is_finite
 from fleetlife.operators.cycles import channel_name, distinct_cycles, has_key, long_readings
 from fleetlife.operators.labels import with_rul
 from fleetlife.operators.maintenance import WARNING_RUL
 from fleetlife.operators.scaling import Scaler
-from fleetlife.sources.keyed_table import KeyedTable
+from fleetlife.sources.keyed_table import KeyedTable, ranges_covering
 from fleetlife.sources.scratch import materialize
 from fleetlife.streaming.job import StreamJob
 
+_ERROR_SUMS = (
+    "model string, week_start date, batch_id bigint, n bigint, absolute double, squared double, signed double"
+)
+
 
 class Monitor(StreamJob):
     """A streaming aggregate whose rows have `schema` and are unique on `key`."""
@@ -126,29 +129,45 @@ class LowRulAlerts(Monitor):
         )
 
 
-class WeeklyErrors(Monitor):
-    """From forecasts: each model's error per week, for cycles of engines known to have failed."""
+class WeeklyErrors(StreamJob):
+    """From forecasts: each model's error per week, for cycles of engines known to have failed.
 
-    schema = "model string, week_start date, n bigint, mae double, rmse double, bias double"
-    key = ("model", "week_start")
+    The labels are stored once, in ranges of units, and a batch reads only the ranges that it touches.
+    Each batch stores its own sums, so a replayed one replaces them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, failure_log: DataFrame):
         super().__init__(spark, folder)
-        self._failure_log = failure_log
+        self._sums = KeyedTable(spark, f"{folder}/sums", _ERROR_SUMS, ["model", "week_start", "batch_id"])
+        labels = with_rul(distinct_cycles(failure_log), failure_log).select("unit", "time", "rul")
+        self._labels = materialize(labels.orderBy("unit", "time"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        labels = with_rul(distinct_cycles(self._failure_log), self._failure_log)
-        return (
-            stream.where(has_key() & is_finite("predicted_rul"))
-            .dropDuplicates(["forecast_id"])
-            .join(materialize(labels.selectExpr("unit", "time", "rul AS true_rul")), ["unit", "time"])
-            .withColumnRenamed("predicted_rul", "pred_rul")
+        return stream.where(has_key() & is_finite("predicted_rul")).dropDuplicates(["forecast_id"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        forecasts, residual = materialize(batch), F.col("rul") - F.col("predicted_rul")
+        self._sums.upsert(
+            forecasts.join(self._labels.where(ranges_covering(forecasts, "unit")), ["unit", "time"])
             .groupBy("model", utc_week_start("scored_at").alias("week_start"))
             .agg(
+                F.lit(batch_id).alias("batch_id"),
                 F.count("*").alias("n"),
-                errors.mae().alias("mae"),
-                errors.rmse().alias("rmse"),
-                F.avg(errors.residual()).alias("bias"),
+                F.sum(F.abs(residual)).alias("absolute"),
+                F.sum(residual * residual).alias("squared"),
+                F.sum(residual).alias("signed"),
+            )
+        )
+
+    def result(self) -> DataFrame:
+        return (
+            self._sums.read()
+            .groupBy("model", "week_start")
+            .agg(
+                F.expr("sum(n) AS n"),
+                F.expr("sum(absolute) / sum(n) AS mae"),
+                F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+                F.expr("sum(signed) / sum(n) AS bias"),
             )
         )
 

@@ -64,7 +64,8 @@ def test_scoring(survives, awkward_fleet):
     survives(LiveScoring, "service_cycles", scoring_sql.PREDICT_RUL, model_dir=awkward_fleet)
 
 
-def test_scaler(survives):
+def test_scaler(survives, monkeypatch):
+    monkeypatch.setattr("fleetlife.streaming.learning._SECTION_BITS", 2)
     survives(LiveScaler, "failure_cycles", streams_sql.CURRENT_SCALER)
 
 
