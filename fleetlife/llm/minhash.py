@@ -20,6 +20,7 @@ from fleetlife.llm.arrays import owners_of, scramble, sorted_distinct
 from fleetlife.schema import SEED
 
 BITMAP_BITS = 2048
+MAX_HALVES = 64
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -41,6 +42,8 @@ class MinHashSettings:
     def __post_init__(self):
         if min(self.shingle_words, self.half_rows) < 1 or not 0 < self.percent <= 100 or self.miss_rate <= 0:
             raise ValueError(f"Impossible settings: {self}")
+        if self.halves > MAX_HALVES:
+            raise ValueError(f"This similarity would need {self.halves} half keys; give them fewer rows.")
 
     @property
     def halves(self) -> int:

@@ -74,11 +74,13 @@ def _search(documents: DataFrame, settings: MinHashSettings) -> tuple[DataFrame,
 
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").withColumnRenamed("doc_id", "node")
     distinct_sets = materialize(
-        linkable.groupBy("fingerprint").agg(
+        linkable.groupBy("fingerprint")
+        .agg(
             F.min("node").alias("node"),
             F.count("*").alias("copies"),
             *(F.first(name).alias(name) for name in ("n_shingles", "halves", "bitmap")),
         )
+        .withColumn("serial", F.monotonically_increasing_id())
     )
     originals = distinct_sets.where("copies > 1").select("fingerprint", F.col("node").alias("root"))
     copies = join_group_facts(linkable, originals, ["fingerprint"], spread=["node"]).select("node", "root")
@@ -106,11 +108,21 @@ def _buckets(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """A row per set and shared half key, with the keys of the tables that start with that half."""
     # The last half key starts no table.
     first_halves = F.posexplode(F.slice("halves", 1, settings.halves - 1)).alias("place", "group")
-    entries = sets.select("fingerprint", first_halves)
-    shared = entries.groupBy("group").count().where("count > 1")
-    blocks = shared.select("group", F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("blocks"))
-    members = sets.join(join_group_facts(entries, blocks, ["group"], spread=["fingerprint"]), "fingerprint")
-
+    buckets = materialize(
+        sets.select("serial", first_halves)
+        .groupBy("group", "place")
+        .agg(F.count("*").alias("size"), F.min("serial").alias("serial"))
+    )
+    # A bucket of one names its own member. So each set can be told, in a bit per place, where it is
+    # alone, and the entries need not be shuffled a second time to meet their buckets.
+    alone = buckets.where("size = 1").groupBy("serial").agg(F.expr("bit_or(shiftleft(1L, place)) AS alone"))
+    shared = sets.join(alone, "serial", "left").select("*", first_halves)
+    shared = shared.where("getbit(zeroifnull(alone), place) = 0")
+
+    large = buckets.where(F.col("size") > BLOCK_DOCUMENTS).select("group", "size")
+    members = join_group_facts(shared, large, ["group"], spread=["serial"], how="left").withColumn(
+        "blocks", F.ceil(F.coalesce("size", F.lit(1)) / BLOCK_DOCUMENTS)
+    )
     later_halves = F.slice("halves", F.col("place") + 2, settings.halves)
     table_keys = F.transform(later_halves, lambda second: F.hash("group", second)).alias("table_keys")
     return materialize(members.select("group", "node", "blocks", "n_shingles", "bitmap", table_keys))
