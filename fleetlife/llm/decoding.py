@@ -21,7 +21,7 @@ LOOK_ALIKE = "\u00a0\u2000-\u200a\u202f\u2460-\u24ea\u3000\uff01-\uff5e\U0001d40
 ESCAPE = (
     r"(?:%[0-9A-Fa-f]{2})+|[%\\]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}"
     r"""|\\x[0-9A-Fa-f]{2}|\\["'/\\n]|&#[0-9]{1,7};|&#[Xx][0-9A-Fa-f]{1,6};|&[A-Za-z]{2,8};"""
-    f"|[{INVISIBLE}{LOOK_ALIKE}]"
+    f"|[{INVISIBLE}]+|[{LOOK_ALIKE}]"
 )
 # Both base64 alphabets. Sixteen characters hold twelve bytes, the length of the shortest secret.
 BASE64 = "[A-Za-z0-9+/_-]{16,}"
@@ -104,8 +104,10 @@ def _decode_escape(escape: str) -> tuple[str, np.ndarray, str]:
 
     if escape[0] == "&":
         decoded = html.unescape(escape)
+    elif _INVISIBLE.match(escape):
+        decoded = ""
     elif len(escape) == 1:
-        decoded = "" if _INVISIBLE.match(escape) else unicodedata.normalize("NFKC", escape)
+        decoded = unicodedata.normalize("NFKC", escape)
     elif len(escape) == 2:
         decoded = escape[1].replace("n", "\n")
     elif escape[1] == "x":

@@ -70,6 +70,8 @@ def find_secrets(text: str, budget: int = BUDGET_CHARACTERS) -> list[Finding]:
             seen.add(identity)
             if len(inner.text) > budget:
                 found.setdefault((OPAQUE, *span), inner.encodings)
+                # Halving bounds the work on any number of bombs, and leaves room for ordinary layers.
+                budget //= 2
             else:
                 budget -= len(inner.text)
                 worklist.append(inner)
