@@ -5,8 +5,12 @@ the size of two blocks at most, and emits only a spanning forest of the links it
 
 1. Each member goes to two random tiles of its group. This costs time in proportion to the group,
    and connects nearly all of a large group of similar members.
-2. In a group of several blocks, members outside the largest component so far are *strays*. Every
-   block of strays then meets every block of the group, so no link is lost.
+2. In a group of several blocks, members outside the largest component so far are *strays*, and
+   every missing link has one at an end. So every block of strays meets every block of the group.
+3. That would take quadratic time for a crowd of strays, such as pages around one shared passage.
+   Such groups are first *screened*, in linear time: members that can be linked with nothing leave,
+   and some are marked such that every link has one at an end. If those are fewer, they take the
+   place of the strays.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -25,16 +29,24 @@ from fleetlife.sources.scratch import materialize
 
 # From the rows of a tile, makes a test of which of some rows are linked to one row.
 Comparison = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
+# Drops members that can be linked with no other, and sets `is_marked` on the rest.
+Screen = Callable[[DataFrame], DataFrame]
+
+# Up to this many blocks of strays cost less to compare than to screen.
+FEW_BLOCKS = 4
 
 _TILE = ("group", "block", "other_block")
 _LINKS_PER_BATCH = 100_000
 
 
-def link_within_groups(members: DataFrame, compare: Comparison, known: DataFrame | None = None) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, compare: Comparison, screen: Screen, known: DataFrame | None = None
+) -> DataFrame:
     """The components (node, root) that the `known` links and all links within groups make.
 
-    `members` is a stored table of `group`, `node`, the number of `blocks` that the group needs, and
-    whatever `compare` reads. A node may be in many groups.
+    `members` is a stored table of `group`, `node`, the share of a block that the member takes as
+    `load`, the number of `blocks` of its group, and whatever `compare` and `screen` read. A node may
+    be in many groups.
     """
     homes = F.array_distinct(F.array(*(_block(F.col("blocks"), deal) for deal in (1, 2))))
     tiles = members.select("*", F.explode(homes).alias("block")).withColumns(
@@ -46,7 +58,14 @@ def link_within_groups(members: DataFrame, compare: Comparison, known: DataFrame
     split = members.where("blocks > 1")
     if split.isEmpty():
         return components
-    more_links = materialize(_forests(_stray_tiles(split, components), compare))
+    root = F.coalesce("root", "node")
+    placed = materialize(split.join(components, "node", "left").withColumn("root", root))
+    marked = placed.withColumn("is_marked", F.lit(True))
+    unsettled = _unsettled_groups(marked)
+    if not unsettled.where(F.col("probe_blocks") > FEW_BLOCKS).isEmpty():
+        marked = materialize(screen(placed))
+        unsettled = _unsettled_groups(marked)
+    more_links = materialize(_forests(_probing_tiles(marked, unsettled), compare))
     return components if more_links.isEmpty() else connected_components(components.unionByName(more_links))
 
 
@@ -54,33 +73,37 @@ def _block(blocks: Column, deal: int) -> Column:
     return F.pmod(F.xxhash64("group", "node", F.lit(deal)), blocks)
 
 
-def _stray_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    placed = materialize(
-        members.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _unsettled_groups(members: DataFrame) -> DataFrame:
+    """The groups that may still lack a link: which members must meet all others, and in what blocks."""
+    components = members.groupBy("group", "root").agg(
+        F.sum("load").alias("load"), F.expr("sum(if(is_marked, load, 0)) AS marked")
     )
-    main_share = F.max("count") / F.sum("count")
-    unsettled = (
-        placed.groupBy("group", "blocks", "root")
-        .count()
-        .groupBy("group")
+    strays, marked = F.sum("load") - F.max("load"), F.sum("marked")
+    probes = F.least(strays, marked)
+    return materialize(
+        components.groupBy("group")
         .agg(
-            F.max(F.struct("count", "root"))["root"].alias("main_root"),
-            F.ceil(F.max("blocks") * (1 - main_share)).alias("stray_blocks"),
-            F.ceil(F.max("blocks") * main_share).alias("main_blocks"),
+            F.max(F.struct("load", "root"))["root"].alias("main_root"),
+            (marked < strays).alias("by_mark"),
+            F.ceil(probes).alias("probe_blocks"),
+            F.ceil(F.sum("load") - probes).alias("other_blocks"),
         )
-        .where("stray_blocks > 0")
+        .where("probe_blocks > 0")
     )
-    # Blocks of strays are numbered first. A tile pairs one of them with any later block.
-    strays, others = F.col("stray_blocks"), F.col("main_blocks")
-    is_stray = F.col("root") != F.col("main_root")
-    own = F.when(is_stray, _block(strays, 3)).otherwise(strays + _block(others, 3))
-    partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
+
+
+def _probing_tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Blocks of probing members are numbered first. A tile pairs one of them with any later block."""
+    probes, others = F.col("probe_blocks"), F.col("other_blocks")
+    is_probe = F.expr("if(by_mark, is_marked, root != main_root)")
+    own = F.when(is_probe, _block(probes, 3)).otherwise(probes + _block(others, 3))
+    partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
     return (
-        join_group_facts(placed, unsettled, ["group"], spread=["node"])
+        join_group_facts(members, unsettled, ["group"], spread=["node"])
         .withColumn("partner", F.explode(partners))
         .withColumns({"block": F.least(own, "partner"), "other_block": F.greatest(own, "partner")})
         .where("block < other_block")
-        .drop("main_root", "stray_blocks", "main_blocks", "partner")
+        .select(*members.columns, "block", "other_block")
     )
 
 
@@ -94,7 +117,7 @@ def _forests(tiles: DataFrame, compare: Comparison) -> DataFrame:
                 found.clear()
         yield _as_batch(found)
 
-    dealt = tiles.drop("blocks").repartition(shuffle_width(tiles.sparkSession), *_TILE)
+    dealt = tiles.drop("blocks", "load").repartition(shuffle_width(tiles.sparkSession), *_TILE)
     return dealt.sortWithinPartitions(*_TILE, "node").mapInArrow(link, LINKS)
 
 

@@ -85,8 +85,11 @@ def _search(documents: DataFrame, settings: MinHashSettings) -> tuple[DataFrame,
     originals = distinct_sets.where("copies > 1").select("fingerprint", F.col("node").alias("root"))
     copies = join_group_facts(linkable, originals, ["fingerprint"], spread=["node"]).select("node", "root")
 
-    clusters = link_within_groups(_buckets(distinct_sets, settings), partial(_candidates, settings))
-    components = link_within_groups(_cluster_texts(texts, clusters), partial(_confirmed, settings), copies)
+    texts = texts.withColumnRenamed("doc_id", "node")
+    screen = partial(_screen, texts, settings)
+    clusters = link_within_groups(_buckets(distinct_sets, settings), partial(_candidates, settings), screen)
+    members = _cluster_texts(texts, clusters)
+    components = link_within_groups(members, partial(_confirmed, settings), screen, copies)
     return sketches, components.withColumnRenamed("node", "doc_id")
 
 
@@ -125,7 +128,8 @@ def _buckets(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     )
     later_halves = F.slice("halves", F.col("place") + 2, settings.halves)
     table_keys = F.transform(later_halves, lambda second: F.hash("group", second)).alias("table_keys")
-    return materialize(members.select("group", "node", "blocks", "n_shingles", "bitmap", table_keys))
+    load = F.lit(1 / BLOCK_DOCUMENTS).alias("load")
+    return materialize(members.select("group", "node", load, "blocks", "n_shingles", "bitmap", table_keys))
 
 
 def _candidates(settings: MinHashSettings, tile: pa.RecordBatch):
@@ -146,13 +150,47 @@ def _cluster_texts(texts: DataFrame, clusters: DataFrame) -> DataFrame:
     """The text of every member of a cluster of candidates."""
     roots = clusters.select(F.col("root").alias("node"), "root").distinct()
     membership = clusters.unionByName(roots).withColumnRenamed("root", "group")
-    fetched = join_facts(texts.withColumnRenamed("doc_id", "node"), membership, ["node"])
-    members = materialize(fetched.distinct())
-    blocks = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-    sizes = members.groupBy("group").agg(F.ceil(blocks).alias("blocks"))
+    load = F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.octet_length("text") / BLOCK_BYTES)
+    members = materialize(join_facts(texts, membership, ["node"]).distinct().withColumn("load", load))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"))
     return join_group_facts(members, sizes, ["group"], spread=["node"])
 
 
+def _screen(texts: DataFrame, settings: MinHashSettings, members: DataFrame) -> DataFrame:
+    """Judge members by their *own* shingles, those that no other member has.
+
+    Two sets differ in the own shingles of both. So a set that is not even similar enough to itself
+    without them is linked with nothing. And of two linked sets, one would reach the threshold with
+    a twin that has as many own shingles; such sets are marked.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.in_slices(batches):
+            sets = minhash.shingle_sets(batch["text"], settings.shingle_words)
+            sizes = np.array([len(shingles) for shingles in sets])
+            nodes, shingles = batch["node"].to_numpy().repeat(sizes), np.concatenate(sets).view(np.int64)
+            yield pa.record_batch({"node": nodes, "size": sizes.repeat(sizes), "shingle": shingles})
+
+    fetched = materialize(join_facts(texts, members.select("node").distinct(), ["node"]).distinct())
+    # An id with several texts is not judged, which leaves it in and marked.
+    judged = fetched.groupBy("node").count().where("count = 1").select("node")
+    own_shingles = (
+        fetched.mapInArrow(shingle, "node long, size long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"), F.min("size").alias("size"))
+        .join(judged, "node")
+    )
+    own, size = F.zeroifnull("own"), F.zeroifnull("size")
+    return (
+        members.join(own_shingles, "node", "left")
+        .where(settings.reached(own, 2 * size - own))
+        .select(*members.columns, settings.reached(2 * own, 2 * size).alias("is_marked"))
+    )
+
+
 def _confirmed(settings: MinHashSettings, tile: pa.RecordBatch):
     parts = text.in_slices([tile])
     sets = [found for part in parts for found in minhash.shingle_sets(part["text"], settings.shingle_words)]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlife.llm import components, minhash, near_duplicates
+from fleetlife.llm import components, linking, minhash, near_duplicates
 from fleetlife.llm.minhash import MinHashSettings
 from fleetlife.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from fleetlife.sources.scratch import literal_table
@@ -70,6 +70,20 @@ def test_no_link_is_lost_when_groups_outgrow_their_blocks(spark, rows, monkeypat
     assert sorted(found.collect()) == brute_force(rows, 4)
 
 
+def test_a_crowd_around_one_passage_is_not_compared_pair_by_pair(spark, generator, monkeypatch):
+    passage = words(generator, 84)
+    # The pages with twenty more words just reach the bare passage, but never each other.
+    pages = [passage + [f"own{key}.{at}" for at in range(20 + key % 2)] for key in range(600)]
+    rows = [(key, " ".join(page)) for key, page in enumerate([*pages, passage])]
+
+    dealt, forests = [], linking._forests
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(linking, "_forests", lambda tiles, test: dealt.append(tiles) or forests(tiles, test))
+    assert sorted(near_duplicate_groups(documents_of(spark, rows)).collect()) == brute_force(rows, 5)
+    at_random, probing = (tiles.count() for tiles in dealt[:2])
+    assert probing < at_random
+
+
 def test_components_that_span_many_tasks(spark, generator, monkeypatch):
     monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     nodes = generator.sample(range(-500, 500), 200)
