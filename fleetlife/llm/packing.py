@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from fleetlife.llm import text
 from fleetlife.llm.arrays import expand_ranges
-from fleetlife.llm.tokens import Vocabulary
+from fleetlife.llm.tokens import Vocabulary, encoding_tasks
 from fleetlife.session import shuffle_width
 
 # A lot has about this many bytes of text, where each document counts for this much more.
@@ -75,15 +75,16 @@ def pack_documents(
     Every row is packed, also a repeated one or one with a null id. A null or empty text is a piece
     with only the end id. An empty table gives no pieces. The same input splits give the same layout.
     """
-    texts = text.ids_and_texts(documents)
-    size = texts.agg(F.sum(F.octet_length("text").cast("long") + DOCUMENT_BYTES)).first()[0] or 1
-    lots = math.ceil(size / lot_bytes)
+    rows, text_bytes = text.corpus_size(documents)
+    texts = text.ids_and_texts(documents).coalesce(encoding_tasks(documents.sparkSession, text_bytes))
+    lots = max(1, math.ceil((text_bytes + rows * DOCUMENT_BYTES) / lot_bytes))
 
     schema = "doc_id long, piece int, start long, length long, ids binary, checksum long, repeat long"
     cut = texts.mapInArrow(partial(_cut, vocabulary, capacity.longest_piece), schema)
     # Identical pieces differ in task or in `repeat`, whatever the order of a retried task's rows.
     lot = F.pmod(F.xxhash64("doc_id", "piece", "checksum", "repeat", F.spark_partition_id()), F.lit(lots))
-    pieces = cut.select("doc_id", "piece", "start", "length", payload, "checksum", lot.cast("int").alias("lot"))
+    lot = lot.cast("int").alias("lot")
+    pieces = cut.select("doc_id", "piece", "start", "length", payload, "checksum", lot)
 
     placed = StructType(pieces.schema.fields[:-2]).add("sequence_id", "long").add("offset", "long")
     dealt = pieces.repartitionById(min(lots, shuffle_width(documents.sparkSession)), "lot")
