@@ -40,11 +40,17 @@ _COPIES = minhash.MinHashSettings(shingle_words=3, half_rows=4, miss_rate=0.1)
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Bounds on what the fit holds in memory, and its penalties."""
+    """Bounds on what the fit holds in memory, which terms it considers, and its penalties.
+
+    A term is considered if it multiplies the odds of a toxic label by more than `min_odds_ratio`, with
+    a log-likelihood ratio of at least `min_evidence`. Weights cost `sparsity` each, and `shrinkage`
+    times half their square.
+    """
 
     max_labels: int = 50_000
     max_terms: int = 100_000
     max_occurrences: int = 2_000_000
+    min_odds_ratio: float = 3.0
     min_evidence: float = 7.0
     sparsity: float = 0.1
     shrinkage: float = 0.02
@@ -218,7 +224,7 @@ def _suspect_terms(examples: DataFrame, toxic_share: float, settings: ToxicitySe
         examples.mapInArrow(count_terms, "term long, occurrences long, documents long, toxic long")
         .groupBy("term")
         .agg(*(F.sum(name).alias(name) for name in ("occurrences", "documents", "toxic")))
-        .where(toxic > toxic_share * F.col("documents"))
+        .where(toxic * (1 - toxic_share) > settings.min_odds_ratio * clean * toxic_share)
         .withColumn("evidence", surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
         .where(F.col("evidence") >= settings.min_evidence)
         .where(F.col("occurrences") <= settings.max_occurrences)
