@@ -85,6 +85,11 @@ def test_every_tree_draws_from_all_rows_at_any_size(spark, size):
     assert len(set(weights)) > 50
 
 
+def test_a_single_training_row_is_enough(rows):
+    one = rows.where("unit = 0 AND time = 7")
+    assert one.select(fit_forest(one, ForestSettings()).predict()).collect() == [(7,)]
+
+
 def test_groups_are_scored_by_their_own_forests(rows, monkeypatch, either_join):
     monkeypatch.setattr("fleetlife.models.forest._PART_ROWS", 700)
     shifted = rows.withColumn("rul", F.expr("rul + if(source = 'small', 1000, 0)"))
