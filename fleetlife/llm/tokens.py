@@ -21,7 +21,7 @@ MEMO_BYTES = 32 << 20
 # Every task encodes the common words anew, so it should get up to this much text to use them on.
 TASK_BYTES = 128 << 20
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _WORDS_AT_ONCE = 256
 _ID_LISTS = pa.large_list(pa.uint32())
 # Shows whether white space, case or neighbouring words affect the ids that a tokenizer gives a word.
@@ -71,6 +71,8 @@ class Vocabulary:
             lists = memo.encode(texts) if memo else _encode_texts(tokenizer, texts)
             sizes = pc.list_value_length(lists).to_numpy()
             ids = np.insert(lists.flatten().to_numpy(), np.cumsum(sizes), self.end_id)
+            # Arrow would otherwise hold on to the hash tables of every slice.
+            pa.default_memory_pool().release_unused()
             yield Encoded(batch, ids.astype("<u4", copy=False), offsets_of(sizes + 1))
 
 
