@@ -7,6 +7,7 @@ import lzma
 import re
 import unicodedata
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -134,7 +135,12 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
     data = layer.text.encode("utf-8", "surrogateescape")
     for magic in _MAGIC.finditer(data):
-        if inflated := _inflate(magic.lastgroup, memoryview(data)[magic.start() :], limit):
+        stream = memoryview(data)[magic.start() :]
+        inflated = _inflate(magic.lastgroup, stream, limit)
+        # Amid other bytes, zlib's two occur by chance far more often than in a damaged stream.
+        if inflated is None and (len(magic[0]) > 2 or magic.start() == 0):
+            inflated = _salvage(magic.lastgroup, stream, limit)
+        if inflated:
             # No part of a compressed stream stands for a part of its content, so all stands for all.
             first = len(data[: magic.start()].decode("utf-8", "surrogateescape"))
             span = np.array(layer.locate(first, len(layer.text)), np.int32)
@@ -144,8 +150,8 @@ def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
             yield Layer(text, starts, ends, (*layer.encodings, magic.lastgroup))
 
 
-def _inflate(codec: str, data: memoryview, limit: int) -> bytes:
-    """Up to `limit` bytes of a stream's content, or none if it only looked like a stream."""
+def _inflate(codec: str, data: memoryview, limit: int) -> bytes | None:
+    """Up to `limit` bytes of the content of a stream, which may be cut short, or None if it is damaged."""
     try:
         if codec == "zstd":
             return zstandard.ZstdDecompressor().stream_reader(data).read(limit)
@@ -154,7 +160,13 @@ def _inflate(codec: str, data: memoryview, limit: int) -> bytes:
         stream = bz2.BZ2Decompressor() if codec == "bzip2" else lzma.LZMADecompressor()
         return stream.decompress(data, limit)
     except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return b""
+        return None
+
+
+def _salvage(codec: str, data: memoryview, limit: int) -> bytes | None:
+    """What a damaged stream holds before its first bad byte. A wrong checksum thus hides nothing."""
+    sound = bisect_left(range(len(data)), True, key=lambda at: _inflate(codec, data[: at + 1], limit) is None)
+    return _inflate(codec, data[:sound], limit)
 
 
 def _as_text(data: bytes) -> tuple[str, np.ndarray]:

@@ -121,3 +121,27 @@ def test_odd_rows_are_left_alone(odd_documents, odd_rows, no_documents):
     assert scan_secrets(odd_documents).collect() == [(key, []) for key, _ in odd_rows]
     assert redact_secrets(odd_documents, length_column="n_chars").collect() == odd_documents.collect()
     assert scan_secrets(no_documents).collect() == []
+
+
+@pytest.mark.parametrize(
+    "compress",
+    [
+        gzip.compress,
+        zlib.compress,
+        bz2.compress,
+        lzma.compress,
+        zstandard.ZstdCompressor(write_checksum=True).compress,
+    ],
+    ids=["gzip", "zlib", "bzip2", "xz", "zstd"],
+)
+def test_a_damaged_trailer_does_not_hide_a_secret(compress):
+    # The stream is corrupted on purpose, for the test.
+    stream = bytearray(compress(SECRET.encode()))
+    stream[-2] ^= 0xFF
+    hidden = in_base64(stream)
+    assert ("assign", 4, 4 + len(hidden)) in [finding[:3] for finding in find_secrets(f"see {hidden} end")]
+
+
+def test_noise_that_starts_like_a_stream_has_no_secrets(generator):
+    runs = [in_base64(magic + generator.randbytes(60)) for magic in (b"\x78\x9c", b"\x1f\x8b\x08") * 300]
+    assert find_secrets(" ".join(runs)) == []
