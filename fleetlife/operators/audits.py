@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.operators.cycles import has_key
+from fleetlife.operators.groups import join_group_facts
 from fleetlife.operators.ordering import with_running_totals
 from fleetlife.sources.data_files import FILE
+from fleetlife.sources.scratch import materialize
 from fleetlife.sources.telemetry_text import ACCEPTED, BLANK, FIELDS, REJECTIONS
 
 
@@ -90,3 +92,37 @@ def audit_unit_histories(deliveries: DataFrame) -> DataFrame:
         F.expr("coalesce(max(time_before - time - 1), 0) AS longest_gap"),
         F.expr("count_if(arrival > arrival_before) AS late_cycles"),
     )
+
+
+def audit_failure_logs(deliveries: DataFrame, events: DataFrame) -> DataFrame:
+    """Per failed unit, whether its labels are final, and how wrong they were when it failed.
+
+    Labels count down to the last cycle, so all of them move while the end of a log is still on its way.
+    `status` is closed or open by the unit's event, else no_event or no_log. `late_cycles` first came
+    after the failure, and they raised every label by `label_shift`, which is null if no cycle is known
+    to have come before. `changed_after_close` counts the cycles delivered after the log was closed.
+    """
+    events = materialize(events.select("unit", "failed_at", "closed_at").distinct())
+    cycles = (
+        deliveries.where(has_key())
+        .groupBy("unit", "time")
+        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"))
+    )
+    logs = (
+        join_group_facts(cycles, events, ["unit"], how="left")
+        .groupBy("unit")
+        .agg(
+            F.expr("count(*) AS cycles"),
+            F.expr("count_if(first_at > failed_at) AS late_cycles"),
+            F.expr("count_if(last_at > closed_at) AS changed_after_close"),
+            F.expr("max(time) - max(if(first_at <= failed_at, time, NULL)) AS label_shift"),
+        )
+    )
+    status = (
+        F.when(F.isnull("failed_at"), "no_event")
+        .when(F.isnull("cycles"), "no_log")
+        .when(F.isnull("closed_at"), "open")
+        .otherwise("closed")
+    )
+    counts = [F.zeroifnull(name).alias(name) for name in ("cycles", "late_cycles", "changed_after_close")]
+    return logs.join(events, "unit", "full").select("unit", status.alias("status"), *counts, "label_shift")

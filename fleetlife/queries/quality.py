@@ -29,6 +29,12 @@ def audit_unit_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_unit_histories(read_table(spark, data_dir, "service_cycles"))
 
 
+def audit_failure_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which failed engines' logs are closed, and how far late cycles moved their labels."""
+    deliveries = read_table(spark, data_dir, "failure_cycles")
+    return audits.audit_failure_logs(deliveries, read_table(spark, data_dir, "failure_events"))
+
+
 def dataset_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, missing readings, range and spread of each channel, for failed and running engines."""
     return profiling.dataset_statistics(

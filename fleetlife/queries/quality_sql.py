@@ -55,6 +55,18 @@ AUDIT_UNIT_HISTORIES = """
            count(*) FILTER (late) AS late_cycles
     FROM marked GROUP BY unit"""
 
+AUDIT_FAILURE_LOGS = """
+    SELECT unit,
+           CASE WHEN failed_at IS NULL THEN 'no_event' WHEN count(time) = 0 THEN 'no_log'
+                WHEN closed_at IS NULL THEN 'open' ELSE 'closed' END AS status,
+           count(DISTINCT time) AS cycles,
+           cycles - count(DISTINCT time) FILTER (coalesce(received_at <= failed_at, true)) AS late_cycles,
+           count(DISTINCT time) FILTER (received_at > closed_at) AS changed_after_close,
+           max(time) - max(time) FILTER (received_at <= failed_at) AS label_shift
+    FROM (FROM failure_cycles WHERE unit IS NOT NULL AND time IS NOT NULL)
+    FULL JOIN (SELECT DISTINCT * FROM failure_events) USING (unit)
+    GROUP BY unit, failed_at, closed_at"""
+
 DATASET_STATISTICS = f"""
     WITH {FAILURE}, {SERVICE}
     SELECT dataset, channel, count(DISTINCT unit) AS units, count(*) AS cycles,

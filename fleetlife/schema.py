@@ -24,6 +24,7 @@ FORECASTS = (
     "scored_at timestamp"
 )
 TRUTH = "unit bigint, final_rul bigint"
+FAILURE_EVENTS = "unit bigint, failed_at timestamp, closed_at timestamp"
 TEXT_LINES = "source string, kind string, line_no bigint, line string"
 TRUTH_TEXTS = "source string, content string"
 # A deployed scaler needs only channel, mean and scale; its other columns then read as null.

@@ -6,6 +6,7 @@ from fleetlife import schema
 
 SCHEMAS = {
     "failure_cycles": schema.DELIVERIES,
+    "failure_events": schema.FAILURE_EVENTS,
     "service_cycles": schema.DELIVERIES,
     "service_truth": schema.TRUTH,
     "forecast_log": schema.FORECASTS,

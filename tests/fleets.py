@@ -19,6 +19,7 @@ START = datetime(2025, 1, 1, 23, tzinfo=UTC)
 _MODEL_TABLES = ("saved_scaler", "saved_forest")
 _DATA_TABLES = (
     "failure_cycles",
+    "failure_events",
     "service_cycles",
     "service_truth",
     "forecast_log",
@@ -95,6 +96,14 @@ def write_awkward_fleet(folder: Path, template_dir: str) -> str:
     service = builder.deliveries(dict(enumerate([*lives[:8], *_AWKWARD_TIMES, bench], 15)))
     tables = {
         "failure_cycles": failures,
+        "failure_events": [
+            {
+                "unit": unit,
+                "failed_at": START + timedelta(days=3 * (unit - 3)),
+                "closed_at": START + timedelta(days=3 * unit) if unit % 4 else None,
+            }
+            for unit in (*range(2, 21), 5, 999)
+        ],
         "service_cycles": service,
         "service_truth": [
             {"unit": unit, "final_rul": None if unit == 16 else unit % 7} for unit in (*range(15, 27), 999)
