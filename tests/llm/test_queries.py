@@ -73,13 +73,25 @@ def test_source_mixture(spark, sample_fleet, tables):
 def test_secret_spans(spark, sample_fleet, tables):
     found = queries.secret_spans(spark, sample_fleet).orderBy("doc_id").collect()
     assert any(row.spans for row in found)
-    for row, matches in zip(found, map(plain_matches, tables["documents"].text), strict=True):
+    expected = [plain_matches(text, group=0) for text in tables["documents"].text]
+    for row, matches in zip(found, expected, strict=True):
         spans, kinds = [":".join(map(str, match)) for match in matches], [match[0] for match in matches]
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_secret_spans_begin_at_the_name_of_an_assignment(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"😀 Token = '{'0a' * 12}' passwd=short AKIA{'X' * 16}"
+    pd.DataFrame({"doc_id": [1, 2], "text": [text, None]}).to_parquet(tmp_path / "documents.parquet")
+    spans = "assign:2:35,hex:11:35,access:50:70"
+    assert queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect() == [
+        (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+
+
 def test_nearest_neighbours(spark, sample_fleet, tables):
     expected = {row[::2] for row in brute_force(np.stack(tables["embeddings"].embedding).astype(float), 20)}
     found = {row[::2] for row in queries.nearest_neighbours(spark, sample_fleet).collect()}
