@@ -147,8 +147,10 @@ class WeeklyErrors(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         forecasts, residual = materialize(batch), F.col("rul") - F.col("predicted_rul")
+        # Sorted labels compress so well that, going by their files, Spark would broadcast millions.
+        labels = self._labels.where(ranges_covering(forecasts, "unit")).hint("merge")
         self._sums.upsert(
-            forecasts.join(self._labels.where(ranges_covering(forecasts, "unit")), ["unit", "time"])
+            forecasts.join(labels, ["unit", "time"])
             .groupBy("model", utc_week_start("scored_at").alias("week_start"))
             .agg(
                 F.lit(batch_id).alias("batch_id"),

@@ -10,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 from fleetlife.models import store
 from fleetlife.models.forest_training import ForestSettings
 from fleetlife.queries import common_sql, scoring_sql, streams_sql
-from fleetlife.sources.tables import stream_table
+from fleetlife.sources.keyed_table import KeyedTable
+from fleetlife.sources.tables import read_table, stream_table
 from fleetlife.streaming.ingest import TextIngest
 from fleetlife.streaming.learning import LiveScaler, LiveScoring, Retraining
 from fleetlife.streaming.monitors import DailyDrift, LowRulAlerts, UnitStatus, WeeklyErrors
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 from tests.fleets import log_of
 
 
@@ -85,6 +86,17 @@ def test_weekly_errors(survives, failure_log):
     survives(WeeklyErrors, "forecast_log", streams_sql.WEEKLY_ERRORS, failure_log=failure_log)
 
 
+def test_weekly_errors_broadcast_neither_labels_nor_forecasts(
+    spark, awkward_fleet, failure_log, tmp_path, monkeypatch
+):
+    stored = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: stored.append(rows))
+    WeeklyErrors(spark, str(tmp_path), failure_log).apply(read_table(spark, awkward_fleet, "forecast_log"), 0)
+    (sums,) = stored
+    assert sums.collect()
+    assert "Broadcast" not in physical_plan(sums)
+
+
 def test_retraining_publishes_one_version_per_batch(spark, survives, tmp_path):
     options = {"model_dir": f"{tmp_path}/model", "settings": ForestSettings(trees=4, max_depth=4)}
     survives(Retraining, "failure_cycles", "SELECT unnest([1, 2]) AS model_version", **options)
