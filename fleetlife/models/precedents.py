@@ -7,6 +7,7 @@ one part and one block.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,10 @@ MAX_PIVOTS = 20_000
 PROBES = 16
 
 _TILE_ROWS = 4096
-_DISTANCES_AT_ONCE = 1 << 20
+_DISTANCES_AT_ONCE = 1 << 17
+_GROUPS_PER_MATCH = 4
+# Far more than the rounding error of a product of two signatures, relative to their squared lengths.
+_ROUNDING = 1e-12
 _MATCHES = (
     "unit bigint, time bigint, failed_unit bigint, failed_time bigint, matched_rul bigint, distance double"
 )
@@ -55,7 +59,8 @@ def similar_failures(service_log: DataFrame, failure_log: DataFrame, scaler: Sca
     wanted = min(MAX_PIVOTS, math.isqrt(precedents.count()))
     if not wanted:
         return _ranked(service_log.sparkSession.createDataFrame([], _MATCHES), k)
-    pivots = to_matrix(precedents.orderBy(ticket(["unit", "time"])).limit(wanted).toArrow()["features"])
+    drawn = precedents.select(ticket(["unit", "time"]).alias("ticket"), "features")
+    pivots = to_matrix(drawn.orderBy("ticket").limit(wanted).toArrow()["features"])
     filed = materialize(precedents.withColumn("cell", _nearest_cells(pivots, 1)[0]))
     return _widening_search(seekers, filed, pivots, k, PROBES)
 
@@ -74,32 +79,64 @@ def _widening_search(
 
 
 def _nearest_cells(pivots: np.ndarray, count: int) -> Column:
-    half_squares, count = (pivots**2).sum(axis=1) / 2, min(count, len(pivots))
+    count = min(count, len(pivots))
+
+    def least(scores: np.ndarray) -> np.ndarray:
+        if count == 1:
+            return scores.argmin(axis=1, keepdims=True)
+        return np.argpartition(scores, count - 1)[:, :count].copy()
 
     @F.arrow_udf("array<bigint>")
     def nearest(features: pa.Array) -> pa.Array:
-        parts = np.array_split(to_matrix(features), len(features) * len(pivots) // _DISTANCES_AT_ONCE + 1)
-        orders = (np.argpartition(half_squares - part @ pivots.T, count - 1) for part in parts)
-        return to_lists(np.concatenate([order[:, :count].copy() for order in orders]))
+        return to_lists(np.concatenate([least(scores) for _, scores in _scores(to_matrix(features), pivots)]))
 
     return nearest("features")
 
 
+def _scores(asked: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pieces of `asked`, each with one score per `known` row that grows with the distance between them."""
+    weights = np.vstack([-known.T, (known**2).sum(axis=1) / 2])
+    padded, step = np.column_stack([asked, np.ones(len(asked))]), _DISTANCES_AT_ONCE // len(known) + 1
+    for start in range(0, len(asked), step):
+        yield asked[start : start + step], padded[start : start + step] @ weights
+
+
+def _nearest_units(
+    asked: np.ndarray, known: np.ndarray, units: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per `asked` row, place and distance of the nearest `known` row of its `k` nearest sorted `units`.
+
+    The units are cut into groups. The k groups with the best scores hold k different units, so a row that
+    scores worse than those bests is no match. Only the few others are measured and sorted.
+    """
+    firsts = np.unique(units, return_index=True)[1]
+    k, longest = min(k, len(firsts)), (known**2).sum(axis=1).max()
+    groups = firsts[:: max(1, len(firsts) // (_GROUPS_PER_MATCH * k))]
+    owners, places, distances = firsts.searchsorted(np.arange(len(units)), "right") - 1, [], []
+    for piece, scores in _scores(asked, known):
+        bounds = np.partition(np.minimum.reduceat(scores, groups, axis=1), k - 1)[:, k - 1]
+        bounds += _ROUNDING * (longest + (piece**2).sum(axis=1))
+        row, place = np.divmod(np.flatnonzero(~(scores > bounds[:, None])), len(known))
+        distance = np.linalg.norm(known[place] - piece[row], axis=1)
+        order = np.lexsort((distance, row))
+        order = order[np.sort(np.unique((row * len(firsts) + owners[place])[order], return_index=True)[1])]
+        best = order[row[order].searchsorted(np.arange(len(piece)))[:, None] + np.arange(k)]
+        places.append(place[best])
+        distances.append(distance[best])
+    return np.concatenate(places), np.concatenate(distances)
+
+
 def _search_cells(visits: DataFrame, filed: DataFrame, k: int) -> DataFrame:
     """Per visit and part of a cell, the nearest cycle of each of the `k` nearest failed units there."""
 
     def search(tile: pa.Table) -> pa.Table:
         askers = tile.filter(pc.is_null(tile["rul"]))
         known = tile.filter(pc.is_valid(tile["rul"])).sort_by([("unit", "ascending"), ("time", "ascending")])
-        matrix, units = to_matrix(known["features"]), known["unit"].to_numpy()
-        shape = (len(askers), min(k, len(np.unique(units))))
-        chosen, distances = np.empty(shape, np.int64), np.empty(shape)
-        for place, signature in enumerate(to_matrix(askers["features"]) if len(known) else ()):
-            to_all = np.linalg.norm(matrix - signature, axis=1)
-            order = np.argsort(to_all, kind="stable")
-            chosen[place] = order[np.sort(np.unique(units[order], return_index=True)[1])[:k]]
-            distances[place] = to_all[chosen[place]]
-        left = askers.select(["unit", "time"]).take(np.arange(len(askers)).repeat(shape[1]))
+        chosen = distances = np.empty((len(askers), 0), np.int64)
+        if len(askers) and len(known):
+            matrices = to_matrix(askers["features"]), to_matrix(known["features"])
+            chosen, distances = _nearest_units(*matrices, known["unit"].to_numpy(), k)
+        left = askers.select(["unit", "time"]).take(np.arange(len(askers)).repeat(chosen.shape[1]))
         right = known.select(["unit", "time", "rul"]).take(chosen.ravel())
         names = [column.split()[0] for column in _MATCHES.split(",")]
         return pa.table([*left.columns, *right.columns, distances.ravel()], names)

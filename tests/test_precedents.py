@@ -48,3 +48,25 @@ def test_the_search_widens_until_every_failed_unit_is_found(
     monkeypatch.setattr(precedents, "_TILE_ROWS", 9)
     matches = precedents.similar_failures(service_log, failure_log, deployed_model.scaler, k=100)
     assert distance_ratios(matches, awkward_fleet, 100) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("k", [1, 5, 500])
+@pytest.mark.parametrize("offset", [0, 1e9])
+def test_screening_keeps_the_nearest_cycles_and_breaks_ties_by_key(k, offset):
+    generator = np.random.default_rng(0)
+    asked, known = (offset + generator.integers(3, size=(rows, 4)) / 3 for rows in (150, 2000))
+    units = np.sort(generator.integers(-100, 100, len(known)))
+    places, distances = precedents._nearest_units(asked, known, units, k)
+    for signature, found, measured in zip(asked, places, distances, strict=True):
+        to_all = np.linalg.norm(known - signature, axis=1)
+        order = np.argsort(to_all, kind="stable")
+        expected = order[np.sort(np.unique(units[order], return_index=True)[1])[:k]]
+        assert (list(found), list(measured)) == (list(expected), list(to_all[expected]))
+
+
+def test_only_a_few_cycles_of_a_cell_are_measured(monkeypatch):
+    generator, norm, measured = np.random.default_rng(0), np.linalg.norm, []
+    asked, known = generator.normal(size=(100, 15)), generator.normal(size=(4000, 15))
+    monkeypatch.setattr(np.linalg, "norm", lambda x, axis: measured.append(len(x)) or norm(x, axis=axis))
+    precedents._nearest_units(asked, known, np.arange(len(known)) // 4, 5)
+    assert 5 * len(asked) <= sum(measured) <= 10 * len(asked)
