@@ -45,7 +45,7 @@ def overlapping_blocks(rows: DataFrame, series: Sequence[str], depth: int) -> Da
         thinned = newest_rows(rows.where(is_overfull), [*series, "time"], *version)
         own = rows.where(~is_overfull).union(thinned)
     placed = own.withColumn(BLOCK, own_block())
-    if is_long is not None:
+    if depth and is_long is not None:
         lent = join_facts(own.where(is_long), _loans(rows.where(is_long), series, depth), [*series, "time"])
         placed = placed.unionByName(lent.withColumn(BLOCK, F.explode("_borrowers")).drop("_borrowers"))
 

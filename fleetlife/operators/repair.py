@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from fleetlife.operators.cycles import current_cycles
+from fleetlife.functions.numeric import finite_or_null
+from fleetlife.operators.cycles import has_key
+from fleetlife.operators.groups import join_facts
+from fleetlife.operators.history import BLOCK, LANE, overlapping_blocks
 from fleetlife.operators.ordering import with_running_totals
 from fleetlife.schema import CHANNELS, SENSORS, cycle_key, engine_key
+from fleetlife.sources.scratch import materialize
 
 
 def fill_forward(log: DataFrame) -> DataFrame:
@@ -12,18 +16,53 @@ def fill_forward(log: DataFrame) -> DataFrame:
 
     `filled` counts the replaced channels, `sensors_filled` says whether a sensor is among them, and
     `oldest_fill` is the greatest age, in cycles, of a reading that was taken. No task needs a whole
-    history: the latest reading is a running maximum over (time, reading), which is carried across ranges.
+    history: each block of time is filled from its own rows, and then from the ends of earlier blocks.
     """
-    key = cycle_key(log)
-    stamped = current_cycles(log).selectExpr(
-        *key, *(f"if({c} IS NULL, NULL, struct(time, {c} AS value)) AS {c}" for c in CHANNELS)
+    key, blocks = cycle_key(log), materialize(_fill_within_blocks(log))
+    all_ages = "zip_with(ages, earlier, (age, reading) -> coalesce(age, time - reading.time))"
+    repaired = join_facts(blocks, _earlier_readings(blocks), [*engine_key(log), BLOCK], "left").selectExpr(
+        *key,
+        *(f"coalesce({c}, earlier[{place}].value) AS {c}" for place, c in enumerate(CHANNELS)),
+        f"if(earlier IS NULL, ages, {all_ages}) AS ages",
     )
-    carried = with_running_totals(stamped, engine_key(log), ["time"], dict.fromkeys(CHANNELS, "max"))
-    ages = {c: f"if({c} IS NULL, time - {c}_before.time, NULL)" for c in CHANNELS}
-    return carried.selectExpr(
+    sensor_ages = ", ".join(f"ages[{CHANNELS.index(sensor)}]" for sensor in SENSORS)
+    return repaired.selectExpr(
         *key,
-        *(f"coalesce({c}, {c}_before).value AS {c}" for c in CHANNELS),
-        " + ".join(f"int({age} IS NOT NULL)" for age in ages.values()) + " AS filled",
-        f"coalesce({', '.join(ages[sensor] for sensor in SENSORS)}) IS NOT NULL AS sensors_filled",
-        f"greatest(0, {', '.join(ages.values())}) AS oldest_fill",
+        *CHANNELS,
+        "size(filter(ages, age -> age > 0)) AS filled",
+        f"greatest(0, {sensor_ages}) > 0 AS sensors_filled",
+        "greatest(0, array_max(ages)) AS oldest_fill",
+    )
+
+
+def _fill_within_blocks(log: DataFrame) -> DataFrame:
+    """Per current cycle, the block's latest readings so far, and their `ages` in channel order."""
+    engine = engine_key(log)
+    in_order = f"PARTITION BY {', '.join(engine)}, {LANE}, {BLOCK} ORDER BY time"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    ages = ", ".join(f"time - last(if({c} IS NULL, NULL, time), true) {so_far}" for c in CHANNELS)
+    return (
+        overlapping_blocks(log.where(has_key()), engine, depth=0)
+        .selectExpr(*cycle_key(log), LANE, BLOCK, *(f"{finite_or_null(c)} AS {c}" for c in CHANNELS))
+        .selectExpr(
+            *cycle_key(log),
+            BLOCK,
+            f"lead(time) OVER ({in_order}) IS NULL AS is_last",
+            f"array({ages}) AS ages",
+            *(f"last({c}, true) {so_far} AS {c}" for c in CHANNELS),
+        )
     )
+
+
+def _earlier_readings(blocks: DataFrame) -> DataFrame:
+    """Per block of an engine that has several: time and value of the latest readings before that block."""
+    engine, ends = engine_key(blocks), blocks.where("is_last")
+    long_lived = ends.groupBy(engine).count().where("count > 1").select(engine)
+    readings = [
+        f"if({c} IS NULL, NULL, struct(time - ages[{place}] AS time, {c} AS value)) AS {c}"
+        for place, c in enumerate(CHANNELS)
+    ]
+    stamped = materialize(join_facts(ends, long_lived, engine).selectExpr(*engine, BLOCK, *readings))
+    carried = with_running_totals(stamped, engine, [BLOCK], dict.fromkeys(CHANNELS, "max"))
+    earlier = ", ".join(f"{c}_before" for c in CHANNELS)
+    return carried.selectExpr(*engine, BLOCK, f"array({earlier}) AS earlier")

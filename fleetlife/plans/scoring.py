@@ -101,7 +101,7 @@ def score_repaired(model: RulModel, log: DataFrame) -> DataFrame:
     It is `recovered` if it owes that prediction to a filled reading, its own or one in its window.
     """
     lookback = model.feature_set.lookback
-    windows = with_windows(materialize(fill_forward(log)), lookback, carry=(*SENSORS, "sensors_filled"))
+    windows = with_windows(fill_forward(log), lookback, carry=(*SENSORS, "sensors_filled"))
     owes_to_repair = F.expr(f"filled > 0 OR {trailing.any_true('sensors_filled', lookback + 1)}")
     return windows.select(
         *cycle_key(log),
