@@ -1,15 +1,17 @@
 """Helpers that compare results, plans and files with what is expected."""
 
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from functools import cache
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.sources.tables import SCHEMAS
 
@@ -69,6 +71,20 @@ def scanned_rows(rows: DataFrame) -> int:
     return _metric_total(rows, "Scan parquet", "numOutputRows")
 
 
+def widest_stage(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action, and count the tasks of the stage that had most."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    return max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds)
+
+
 def _metric_total(rows: DataFrame, node_name: str, metric: str) -> int:
     rows.collect()
     total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
