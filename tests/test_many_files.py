@@ -4,6 +4,7 @@ import pytest
 
 from fleetlife.session import shuffle_width
 from fleetlife.sources.data_files import scan_data_files
+from fleetlife.sources.prediction_csv import HEADER, read_numbered_prediction_csv, read_prediction_csv
 from tests.comparison import widest_stage
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -35,3 +36,16 @@ def test_a_configured_number_of_listing_tasks_is_kept(spark, tmp_path):
 def test_a_folder_is_not_taken_for_a_named_file(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="There is no file"):
         scan_data_files(spark, {"a": str(tmp_path)})
+
+
+def test_folders_of_sources_are_listed_in_few_tasks(spark, tmp_path):
+    paths = write_files(spark, tmp_path / "kind=train", "1 1\n")
+    assert widest_stage(spark, lambda: scan_data_files(spark, str(tmp_path))) == shuffle_width(spark)
+    assert sorted(row.source for row in scan_data_files(spark, str(tmp_path)).collect()) == sorted(paths)
+
+
+@pytest.mark.parametrize("read", [read_prediction_csv, read_numbered_prediction_csv])
+def test_predictions_of_many_sources_are_listed_in_few_tasks(spark, tmp_path, read):
+    paths = write_files(spark, tmp_path / "predictions", f"{HEADER}\n1,1,0.5\n")
+    assert widest_stage(spark, lambda: read(spark, str(tmp_path), "source")) == shuffle_width(spark)
+    assert sorted(row.source for row in read(spark, str(tmp_path), "source").collect()) == sorted(paths)
